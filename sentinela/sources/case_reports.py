@@ -36,7 +36,7 @@ DISEASES = ("dengue", "chikungunya", "zika", "yellow_fever", "other")
 def canonical_disease(c: Column | str) -> Column:
     """Free-text disease to one of :data:`DISEASES`; unknown or null gives 'other'."""
     c = F.col(c) if isinstance(c, str) else c
-    t = F.lower(F.translate(F.trim(c), "_", " "))
+    t = F.lower(F.translate(trim_ws(c), "_", " "))
     expr = F.lit("other")
     for spelling, name in reversed(list(DISEASE_SPELLINGS.items())):
         expr = F.when(t == spelling, name).otherwise(expr)
@@ -64,7 +64,7 @@ def latest_versions(reports: DataFrame) -> DataFrame:
 def city_lookup(municipalities: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Two small lookup tables: code -> city_id, and name key -> city_id for keys
     held by exactly one municipality."""
-    by_code = municipalities.select(F.col("ibge_code").alias("_code"), F.col("city_id").alias("_code_city"))
+    by_code = municipalities.groupBy(F.col("ibge_code").alias("_code")).agg(F.min("city_id").alias("_code_city"))
     by_name = (
         municipalities.select(canon_key("name").alias("_key"), "city_id")
         .groupBy("_key")
