@@ -15,6 +15,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Any run of Unicode white space, no-break spaces included.
 WS_RUN = r"(?U)\s+"
@@ -103,7 +104,7 @@ def title_letter_runs(c: Column | str) -> Column:
     return F.when(_col(c).isNotNull(), F.array_join(cased, ""))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Canonical composition (NFC).  Apply to distinct values only."""
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)

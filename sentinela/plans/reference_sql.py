@@ -25,6 +25,11 @@ def _pad7(x: str) -> str:
 
 
 _VALUE = "coalesce(cases, total_cases)"
+_VERSION_ORDER = (
+    "ingested_at DESC, coalesce(cases, 0) DESC, disease ASC NULLS LAST, onset_date ASC NULLS LAST, "
+    "municipality ASC NULLS LAST, ibge_code ASC NULLS LAST, epi_year ASC NULLS LAST, epi_week ASC NULLS LAST, "
+    "source_id ASC NULLS LAST, cases ASC NULLS LAST"
+)
 _MONDAY = "CAST(date_trunc('week', {d}) AS DATE)"
 
 def _clean_records(sfx: str = "", where: str = "") -> str:
@@ -34,7 +39,7 @@ def _clean_records(sfx: str = "", where: str = "") -> str:
 lv{sfx} AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY report_id
-        ORDER BY ingested_at DESC, coalesce(cases, 0) DESC, disease ASC NULLS LAST) AS rn
+        ORDER BY {_VERSION_ORDER}) AS rn
     FROM case_reports {where}) WHERE rn = 1),
 bycode{sfx} AS (SELECT ibge_code AS code, min(city_id) AS city_id FROM municipalities GROUP BY 1),
 byname{sfx} AS (SELECT {_canon('name')} AS k, min(city_id) AS city_id FROM municipalities GROUP BY 1
@@ -104,7 +109,7 @@ CODED_EXTRACT_WEEKLY_UPSERT_SQL = f"""WITH
 lv AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY report_id
-        ORDER BY ingested_at DESC, coalesce(cases, 0) DESC, disease ASC NULLS LAST) AS rn
+        ORDER BY {_VERSION_ORDER}) AS rn
     FROM case_reports) WHERE rn = 1),
 bycode AS (SELECT ibge_code AS code, min(city_id) AS city_id FROM municipalities GROUP BY 1),
 batch AS (
@@ -121,7 +126,8 @@ FEED_WEEKLY_TOTALS_UPSERT_SQL = """WITH
 latest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY geocode, disease, se
-        ORDER BY fetched_at DESC, coalesce(casos, 0) DESC) AS rn
+        ORDER BY fetched_at DESC, coalesce(casos, 0) DESC, year ASC NULLS LAST, data_ini_se ASC NULLS LAST,
+                 casos_est ASC NULLS LAST) AS rn
     FROM disease_feed) WHERE rn = 1),
 dated AS (
   SELECT *, se // 100 AS y, se % 100 AS w,
@@ -142,7 +148,8 @@ FROM weekly_cases s FULL OUTER JOIN batch b ON s.city_id = b.city_id AND s.date
 _FEED_LATEST = """latest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY geocode, disease, data_ini_se
-        ORDER BY fetched_at DESC, coalesce(casos, 0) DESC) AS rn
+        ORDER BY fetched_at DESC, coalesce(casos, 0) DESC, se ASC NULLS LAST, year ASC NULLS LAST,
+                 casos_est ASC NULLS LAST) AS rn
     FROM disease_feed) WHERE rn = 1),
 pv AS (
   SELECT geocode, data_ini_se, min(se) AS se,

@@ -49,15 +49,29 @@ def delivered_code(c: Column | str) -> Column:
     return pad_code(F.regexp_replace(trim_ws(c), r"\.0$", ""))
 
 
+# Order of a record's versions, best first: latest arrival, then the larger count
+# (null as 0), then the smaller disease text; remaining ties prefer filled values
+# so the pick never depends on partitioning.
+def version_order() -> list[Column]:
+    return [
+        F.col("ingested_at").desc(),
+        F.coalesce("cases", F.lit(0)).desc(),
+        F.col("disease").asc_nulls_last(),
+        F.col("onset_date").asc_nulls_last(),
+        F.col("municipality").asc_nulls_last(),
+        F.col("ibge_code").asc_nulls_last(),
+        F.col("epi_year").asc_nulls_last(),
+        F.col("epi_week").asc_nulls_last(),
+        F.col("source_id").asc_nulls_last(),
+        F.col("cases").asc_nulls_last(),
+    ]
+
+
 def latest_versions(reports: DataFrame) -> DataFrame:
     """One row per report_id: the version with the latest ``ingested_at``; ties keep
     the larger ``cases`` (null as 0), then the smaller disease text (null last).
     Exact repeats collapse because any one of them is the same row."""
-    w = Window.partitionBy("report_id").orderBy(
-        F.col("ingested_at").desc(),
-        F.coalesce("cases", F.lit(0)).desc(),
-        F.col("disease").asc_nulls_last(),
-    )
+    w = Window.partitionBy("report_id").orderBy(*version_order())
     return reports.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 

@@ -20,7 +20,11 @@ def pick_version(feed: DataFrame, keys: list[str], latest: bool = True) -> DataF
     """One row per ``keys``: the latest (or earliest) ``fetched_at``; ties keep the
     larger ``casos`` (null as 0).  ``casos`` becomes 0 when null."""
     order_time = F.col("fetched_at").desc() if latest else F.col("fetched_at").asc()
-    w = Window.partitionBy(*keys).orderBy(order_time, F.coalesce("casos", F.lit(0)).desc())
+    w = Window.partitionBy(*keys).orderBy(
+        order_time,
+        F.coalesce("casos", F.lit(0)).desc(),
+        *[F.col(c).asc_nulls_last() for c in ("se", "year", "data_ini_se", "casos_est") if c not in keys],
+    )
     return (
         feed.withColumn("_rn", F.row_number().over(w))
         .filter("_rn = 1")

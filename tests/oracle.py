@@ -62,6 +62,7 @@ def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str, digits: int = 6)
         return False, f"columns differ: {spark_df.columns} vs {duck_cols}"
     if spark_rows == duck_rows:
         return True, f"{len(spark_rows)} rows equal"
-    only_s = [r for r in spark_rows if r not in set(duck_rows)][:3]
-    only_d = [r for r in duck_rows if r not in set(spark_rows)][:3]
+    duck_set, spark_set = set(duck_rows), set(spark_rows)
+    only_s = [r for r in spark_rows if r not in duck_set][:3]
+    only_d = [r for r in duck_rows if r not in spark_set][:3]
     return False, f"{len(spark_rows)} vs {len(duck_rows)} rows; spark-only {only_s}; sql-only {only_d}"
