@@ -166,13 +166,15 @@ def city_parts(file_name: Column) -> Column:
 
 def daily_readings(lines: DataFrame) -> DataFrame:
     """Typed daily readings, one row per (station, date); repeated days keep the
-    first file in name order.
+    first file in name order.  Files without a header or without any measure
+    give no readings.
 
     Columns: station, city, date, the ten measures, file_name.
     """
     lines = distinct_lines(lines)
     profiles = file_profiles(lines)
-    layouts = file_layouts(profiles, header_mapping(profiles))
+    # Files whose header names no measure are quarantined, not loaded.
+    layouts = file_layouts(profiles, header_mapping(profiles)).filter("n_measures > 0")
     data = _data_lines(lines, layouts).filter(F.col("_day").isNotNull())
     values = [
         lenient_double(F.try_element_at(F.col("_fields"), F.col(f"pos_{m}")), F.col("decimal_comma")).alias(m)
