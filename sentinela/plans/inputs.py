@@ -47,8 +47,7 @@ def station_file_dialect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical measure name and field position of each header field."""
-    lines = stations.distinct_lines(_lines(spark, data_dir))
-    return stations.header_mapping(stations.file_profiles(lines))
+    return stations.header_mapping(stations.file_profiles(_lines(spark, data_dir), all_files=False))
 
 
 def station_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

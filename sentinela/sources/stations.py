@@ -5,10 +5,12 @@ starting ``Data Medicao``, then one line per day, possibly followed by a blank
 line and a free-text footer.  Files are ``;``-separated with decimal commas, or
 ``,``-separated with decimal points and quoted headers.
 
-Everything here is keyed by file: the lines are hash-partitioned by
-``file_name`` once, and the de-duplication, the per-file header aggregation and
-the join of data lines back to their file's layout all reuse that partitioning.
-Fields are split by Spark's CSV parser (``from_csv``), which honors quotes.
+Each file's layout (header position, separator, measure positions) comes from
+an aggregation over header lines only, so it is one small row per file; data
+lines are joined to it (a broadcast once Spark measures it) without shuffling
+the lines.  Copied lines are removed after parsing, where the rows are keyed by
+(station, date).  Fields are split by Spark's CSV parser (``from_csv``), which
+honors quotes.
 """
 
 from __future__ import annotations
@@ -73,27 +75,32 @@ def day_style(text: Column) -> Column:
     return F.when(t.rlike(r"^\d{4}-"), "iso").otherwise("day_first")
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Drop copied lines, partitioned by file for all later per-file work."""
-    return lines.repartition("file_name").dropDuplicates(["file_name", "line_no"])
+def _is_header(line: Column) -> Column:
+    return F.regexp_replace(line, '"', "").startswith(HEADER_START)
 
 
-def file_profiles(lines: DataFrame) -> DataFrame:
+def file_profiles(lines: DataFrame, all_files: bool = True) -> DataFrame:
     """Per file: header line number and text, separator and decimal mark.
 
-    Columns: file_name, header_line_no, header, separator, decimal_comma.
-    Files without a header have nulls.
+    Columns: file_name, header_line_no, header, separator, decimal_comma.  Only
+    header lines are aggregated (one or a few per file); with ``all_files`` the
+    files without a header are added with nulls.
     """
-    is_header = F.regexp_replace("line", '"', "").startswith(HEADER_START)
-    hdr = lines.groupBy("file_name").agg(F.min(F.when(is_header, F.struct("line_no", "line"))).alias("_h"))
-    header = F.col("_h.line")
+    hdr = (
+        lines.filter(_is_header(F.col("line")))
+        .groupBy("file_name")
+        .agg(F.min("line_no").alias("header_line_no"), F.min_by("line", "line_no").alias("header"))
+    )
+    if all_files:
+        hdr = lines.select("file_name").distinct().join(hdr, "file_name", "left")
+    header = F.col("header")
     semi = count_outside_quotes(header, ";")
     comma = count_outside_quotes(header, ",")
     separator = F.when(header.isNotNull(), F.when(semi > comma, ";").otherwise(","))
     return hdr.select(
         "file_name",
-        F.col("_h.line_no").alias("header_line_no"),
-        header.alias("header"),
+        "header_line_no",
+        "header",
         separator.alias("separator"),
         (separator == ";").alias("decimal_comma"),
     )
@@ -171,8 +178,7 @@ def daily_readings(lines: DataFrame) -> DataFrame:
 
     Columns: station, city, date, the ten measures, file_name.
     """
-    lines = distinct_lines(lines)
-    profiles = file_profiles(lines)
+    profiles = file_profiles(lines, all_files=False)
     # Files whose header names no measure are quarantined, not loaded.
     layouts = file_layouts(profiles, header_mapping(profiles)).filter("n_measures > 0")
     data = _data_lines(lines, layouts).filter(F.col("_day").isNotNull())
@@ -186,19 +192,23 @@ def daily_readings(lines: DataFrame) -> DataFrame:
         F.col("_day").alias("date"),
         *values,
         "file_name",
+        "line_no",
+    )
+    # Copied lines and repeated files collapse here: the first file in name order
+    # (then the first line) wins each (station, date).
+    first_file = Window.partitionBy("station", "date").orderBy("file_name", "line_no")
+    return (
+        readings.withColumn("_rn", F.row_number().over(first_file)).filter("_rn = 1").drop("_rn", "line_no")
     )
-    first_file = Window.partitionBy("station", "date").orderBy("file_name")
-    return readings.withColumn("_rn", F.row_number().over(first_file)).filter("_rn = 1").drop("_rn")
 
 
 def dialects(lines: DataFrame) -> DataFrame:
     """Per file: header_line_no, separator, decimal_comma, preamble_lines,
     data_lines and date_style ('iso', 'day_first' or 'mixed')."""
-    lines = distinct_lines(lines)
     profiles = file_profiles(lines)
     data = _data_lines(lines, profiles.filter("header IS NOT NULL")).filter(F.col("_day").isNotNull())
     counts = data.groupBy("file_name").agg(
-        F.count("*").alias("data_lines"),
+        F.count_distinct("line_no").alias("data_lines"),
         F.collect_set(day_style(F.col("_day_text"))).alias("_styles"),
     )
     style = F.when(F.size("_styles") == 1, F.col("_styles")[0]).when(F.size("_styles") > 1, "mixed")
@@ -216,7 +226,6 @@ def dialects(lines: DataFrame) -> DataFrame:
 def rejects(lines: DataFrame) -> DataFrame:
     """Unreadable content: files without a header ('no_header') or without any
     measure ('no_measure'), and data lines whose date fails ('bad_date')."""
-    lines = distinct_lines(lines)
     profiles = file_profiles(lines)
     layouts = file_layouts(profiles, header_mapping(profiles))
     no_header = profiles.filter("header IS NULL").select(
@@ -231,6 +240,7 @@ def rejects(lines: DataFrame) -> DataFrame:
         _data_lines(lines, layouts.filter("n_measures > 0"))
         .filter(F.col("_day").isNull())
         .select("file_name", "line_no", F.lit("bad_date").alias("reason"), "line")
+        .dropDuplicates(["file_name", "line_no"])
     )
     return no_header.unionByName(no_measure).unionByName(bad)
 
@@ -243,7 +253,6 @@ def _name_has_any(name: Column, words: tuple[str, ...]) -> Column:
 def discover_files(lines: DataFrame) -> DataFrame:
     """Classify files by name as weather or case inputs, and flag whether the
     file's header names any measure."""
-    lines = distinct_lines(lines)
     profiles = file_profiles(lines)
     layouts = file_layouts(profiles, header_mapping(profiles)).select("file_name", "n_measures")
     return profiles.join(layouts, "file_name", "left").select(

@@ -168,7 +168,7 @@ def test_made_up_station_files(spark, made_up_lines):
         ("METEO_MG_X4_SO_DATA_2024.csv", None, "no_measure"),
     }
     hm = {(x.file_name, x.measure): x.header for x in stations.header_mapping(
-        stations.file_profiles(stations.distinct_lines(made_up_lines))).collect()}
+        stations.file_profiles(made_up_lines)).collect()}
     assert hm[("METEO_MG_X1_VILA_NOVA_2024.csv", "temp_mean")] == "TEMPERATURA MEDIA, DIARIA (AUT)(°C)"
     assert ("METEO_MG_X1_VILA_NOVA_2024.csv", "temp_max") not in hm
 
