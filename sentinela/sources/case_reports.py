@@ -94,7 +94,10 @@ def resolve_city(records: DataFrame, municipalities: DataFrame, name_fallback: b
     by_code, by_name = city_lookup(municipalities)
     out = records.withColumn("_code", delivered_code("ibge_code")).join(by_code, "_code", "left")
     if name_fallback:
-        out = out.withColumn("_key", canon_key("municipality")).join(by_name, "_key", "left")
+        # The name key (several regular expressions) is only needed where the code failed.
+        out = out.withColumn("_key", F.when(F.col("_code_city").isNull(), canon_key("municipality"))).join(
+            by_name, "_key", "left"
+        )
         city = F.coalesce("_code_city", "_name_city")
         drop = ["_code", "_code_city", "_key", "_name_city"]
     else:
