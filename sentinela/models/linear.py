@@ -20,9 +20,11 @@ import random
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,6 +91,44 @@ def fit_window_model(
                        {"reg_param": reg_param, "elastic_net": elastic_net})
 
 
+def fit_multi_output(
+    train: DataFrame,
+    x: Column,
+    y: Column,
+    horizon: int,
+    name: str,
+    lookback: int,
+    features: Sequence[str],
+    reg_param: float = 1e-2,
+) -> WindowModel:
+    """Ridge regression of all ``horizon`` targets at once.
+
+    The first and second moments of [x, y] come from MLlib's distributed
+    summarizer and correlation (tree aggregations over the executors); the
+    driver receives a (d+h)² matrix, bounded by the feature count, and solves
+    (Σxx + λI) β = Σxy.  One set of passes serves every horizon step.
+    """
+    data = train.select(array_to_vector(F.concat(x, y)).alias("z")).persist(StorageLevel.MEMORY_AND_DISK)
+    summary = data.select(Summarizer.metrics("mean", "variance", "count").summary(F.col("z")).alias("s")).first().s
+    n = int(summary["count"])
+    mean = summary["mean"].toArray()
+    d = len(mean) - horizon
+    if n < 2:
+        data.unpersist()
+        return WindowModel(name, lookback, horizon, list(features), [float(v) for v in mean[d:]],
+                           [[0.0] * d for _ in range(horizon)], {"reg_param": reg_param, "solver": "moments"})
+    sd = np.sqrt(summary["variance"].toArray() * (n - 1) / n)
+    corr = np.nan_to_num(Correlation.corr(data, "z").first()[0].toArray())
+    data.unpersist()
+    cov = corr * np.outer(sd, sd)
+    sxx, sxy = cov[:d, :d], cov[:d, d:]
+    beta = np.linalg.solve(sxx + reg_param * np.eye(d), sxy)
+    intercepts = mean[d:] - mean[:d] @ beta
+    return WindowModel(name, lookback, horizon, list(features), [float(b) for b in intercepts],
+                       [[float(v) for v in beta[:, h]] for h in range(horizon)],
+                       {"reg_param": reg_param, "solver": "moments"})
+
+
 def save_bundle(spark: SparkSession, model: WindowModel, scalers: DataFrame | None, extra: dict | None = None,
                 root: str | None = None) -> str:
     """Write the bundle: coefficients per step, scaler statistics and metadata,

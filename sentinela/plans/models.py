@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sentinela.models.linear import (
     WindowModel,
+    fit_multi_output,
     fit_window_model,
     flat,
     metrics,
@@ -114,9 +115,11 @@ def _train_multi_horizon(spark: SparkSession, data_dir: str, lookback: int, hori
         "split",
         F.when(F.col("end_date") <= F.lit(cutoff), "train").when(F.col("start_date") > F.lit(cutoff), "validation"),
     ).filter(F.col("split").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
-    model = fit_window_model(
+    # 24 x 42 standardized inputs: a unit ridge penalty keeps the fit stable
+    # when samples are few relative to inputs.
+    model = fit_multi_output(
         s.filter("split = 'train'"), flat(F.col("x")), F.col("y"), horizon, "multi_horizon", lookback, inputs,
-        reg_param=1e-2,
+        reg_param=1.0,
     )
     return table, scaled, s, model, stats, cutoff
 
