@@ -6,9 +6,8 @@ MLlib's distributed least squares (a tree aggregation of the normal equations),
 so the data never leaves the executors; the driver only receives coefficients.
 Scoring applies the coefficients as a JVM column expression.
 
-This linear model stands in for the recurrent network of the original
-application: the sample building, scaling, splits, bundle layout and scoring
-interface are the same, the learner differs.
+The learner is linear; a recurrent learner can replace it behind the same
+sample building, scaling, splits, bundle layout and scoring interface.
 """
 
 from __future__ import annotations
