@@ -246,3 +246,24 @@ def test_city_from_file_name(spark, sf_small):
         assert r.city == " ".join(p[:1].upper() + p[1:].lower() for p in parts)
         matches = [m.city_id for m in munis if key(m.name) == key(r.city)]
         assert r.city_id == (matches[0] if len(matches) == 1 else None)
+
+
+def test_read_lines_from_files_in_mixed_encodings(spark, tmp_path, made_up_lines):
+    from sentinela.sources.files import read_lines
+
+    # Made-up export files: one in Latin-1, one in UTF-8 with CRLF endings and a
+    # name with a space and parentheses.
+    (tmp_path / "METEO_MG_X1_VILA_NOVA_2024.csv").write_bytes(
+        "\n".join(MADE_UP["METEO_MG_X1_VILA_NOVA_2024.csv"]).encode("latin-1", "replace") + b"\n"
+    )
+    (tmp_path / "METEO_MG_X2_OLHOS_DAGUA_2024 (1).csv").write_bytes(
+        "\r\n".join(MADE_UP["METEO_MG_X2_OLHOS_DAGUA_2024.csv"]).encode("utf-8")
+    )
+    got = {(r.file_name, r.line_no): r.line for r in read_lines(spark, str(tmp_path)).collect()}
+    x1 = MADE_UP["METEO_MG_X1_VILA_NOVA_2024.csv"]
+    x2 = MADE_UP["METEO_MG_X2_OLHOS_DAGUA_2024.csv"]
+    assert len(got) == len(x1) + len(x2)
+    assert [got[("METEO_MG_X1_VILA_NOVA_2024.csv", i + 1)] for i in range(len(x1))] == x1
+    assert [got[("METEO_MG_X2_OLHOS_DAGUA_2024 (1).csv", i + 1)] for i in range(len(x2))] == x2
+    days = stations.daily_readings(read_lines(spark, str(tmp_path))).count()
+    assert days == 4
