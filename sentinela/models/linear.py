@@ -163,18 +163,23 @@ def metrics(pairs: DataFrame, group: Sequence[str]) -> DataFrame:
     return error_metrics(pairs, group)
 
 
-def trial_table(spark: SparkSession, n_trials: int, seed: int = 42) -> list[dict]:
-    """Seeded random trials: lookback 6–24 step 2, regularization log-uniform
-    1e-4–5e-3 and elastic-net mixing 0–0.5 (the linear counterparts of the
-    recurrent model's learning rate and dropout ranges)."""
+def trial_table(n_trials: int, seed: int = 42) -> list[dict]:
+    """Seeded random trials over the search space: lookback 6–24 step 2, units
+    32–256 step 32, dropout 0–0.5 and learning rate 1e-4–5e-3 (log scale).
+
+    The linear learner uses the learning rate as its ridge penalty and the
+    dropout as its elastic-net mixing; units only matters to a recurrent learner
+    and is recorded with the trial.
+    """
     rnd = random.Random(seed)
     trials = []
     for t in range(n_trials):
         trials.append({
             "trial": t,
             "lookback": rnd.randrange(6, 25, 2),
-            "reg_param": math.exp(rnd.uniform(math.log(1e-4), math.log(5e-3))),
-            "elastic_net": rnd.uniform(0.0, 0.5),
+            "units": rnd.randrange(32, 257, 32),
+            "dropout": rnd.uniform(0.0, 0.5),
+            "learning_rate": math.exp(rnd.uniform(math.log(1e-4), math.log(5e-3))),
         })
     return trials
 

@@ -34,6 +34,7 @@ from sentinela.plans.features import (
     model_inputs,
 )
 from sentinela.sources.tables import read_table
+from sentinela.storage import write_version
 
 KEY = ["city_id"]
 
@@ -189,36 +190,47 @@ def _tuned_samples(spark: SparkSession, data_dir: str, max_lookback: int) -> Dat
 
 
 def hyperparameter_search(spark: SparkSession, data_dir: str, n_trials: int = 25, seed: int = 42) -> DataFrame:
-    """Seeded search over lookback and regularization minimizing validation MAE;
-    trials with too few samples are pruned.  Returns every trial and marks the best."""
+    """Seeded search minimizing validation MAE of the tuned one-step model
+    (lookback weeks of cases and weather in, next week's cases out).
+
+    A trial uses only cities with more than lookback + 16 rows and is pruned
+    when fewer than 64 training or 32 validation samples remain, or when its
+    error is not finite.  Returns every trial; ``is_best`` marks the kept one.
+    """
     max_lb = 24
-    base = _tail_split(_tuned_samples(spark, data_dir, max_lb), "date").persist(StorageLevel.MEMORY_AND_DISK)
-    counts = {r["split"]: r["count"] for r in base.groupBy("split").count().collect()}
+    base = _tail_split(_tuned_samples(spark, data_dir, max_lb), "date")
+    base = base.withColumn("_rows", F.count("*").over(Window.partitionBy(*KEY)) + max_lb)
+    base = base.persist(StorageLevel.MEMORY_AND_DISK)
     results = []
-    for t in trial_table(spark, n_trials, seed):
+    for t in trial_table(n_trials, seed):
         lb = t["lookback"]
         x = flat(F.slice("x", max_lb - lb + 1, lb))
+        usable = base.filter(F.col("_rows") > lb + 16)
+        counts = {r["split"]: r["count"] for r in usable.groupBy("split").count().collect()}
+        row = (t["trial"], lb, t["units"], t["dropout"], t["learning_rate"])
         if counts.get("train", 0) < 64 or counts.get("validation", 0) < 32:
-            results.append((t["trial"], lb, t["reg_param"], t["elastic_net"], "pruned", None))
+            results.append((*row, "pruned", None))
             continue
         model = fit_window_model(
-            base.filter("split = 'train'"), x, F.array("y"), 1, f"tuned_{t['trial']}", lb, ["cases", "temp", "prec", "umid"],
-            reg_param=t["reg_param"], elastic_net=t["elastic_net"],
+            usable.filter("split = 'train'"), x, F.array("y"), 1, f"tuned_{t['trial']}", lb,
+            ["cases", "temp", "prec", "umid"], reg_param=t["learning_rate"], elastic_net=t["dropout"],
         )
         mae = (
-            base.filter("split = 'validation'")
+            usable.filter("split = 'validation'")
             .select(F.avg(F.abs(F.col("y") - model.predict_column(x)[0])).alias("mae"))
             .first()[0]
         )
         state = "complete" if mae is not None and math.isfinite(mae) else "pruned"
-        results.append((t["trial"], lb, t["reg_param"], t["elastic_net"], state, mae))
+        results.append((*row, state, mae if state == "complete" else None))
     base.unpersist()
-    done = [r for r in results if r[4] == "complete"]
-    best = min(done, key=lambda r: r[5])[0] if done else None
-    return spark.createDataFrame(
+    done = [r for r in results if r[5] == "complete"]
+    best = min(done, key=lambda r: r[6])[0] if done else None
+    trials = spark.createDataFrame(
         [(*r, r[0] == best) for r in results],
-        "trial int, lookback int, reg_param double, elastic_net double, state string, val_mae double, is_best boolean",
+        "trial int, lookback int, units int, dropout double, learning_rate double, state string, "
+        "val_mae double, is_best boolean",
     )
+    return write_version(trials, "hyperparameter_trials")
 
 
 # --- climate model ---------------------------------------------------------------------
