@@ -89,9 +89,15 @@ def city_lookup(municipalities: DataFrame) -> tuple[DataFrame, DataFrame]:
     return by_code, by_name
 
 
-def resolve_city(records: DataFrame, municipalities: DataFrame, name_fallback: bool = True) -> DataFrame:
-    """Add ``city_id``: by the normalized code first, else by the unique name key."""
-    by_code, by_name = city_lookup(municipalities)
+def resolve_city(
+    records: DataFrame,
+    municipalities: DataFrame,
+    name_fallback: bool = True,
+    lookups: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
+    """Add ``city_id``: by the normalized code first, else by the unique name key.
+    ``lookups`` may pass prepared (and cached) :func:`city_lookup` tables."""
+    by_code, by_name = lookups or city_lookup(municipalities)
     out = records.withColumn("_code", delivered_code("ibge_code")).join(by_code, "_code", "left")
     if name_fallback:
         # The name key (several regular expressions) is only needed where the code failed.
@@ -115,10 +121,13 @@ def _reject_reason() -> Column:
     )
 
 
-def judged_records(reports: DataFrame, municipalities: DataFrame) -> DataFrame:
+def judged_records(
+    reports: DataFrame, municipalities: DataFrame, lookups: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """Latest version of every record with its resolved city and reject reason
     (null for loadable records).  Persist it when both outputs are needed."""
-    return resolve_city(latest_versions(reports), municipalities).withColumn("reason", _reject_reason())
+    resolved = resolve_city(latest_versions(reports), municipalities, lookups=lookups)
+    return resolved.withColumn("reason", _reject_reason())
 
 
 def clean_records(judged: DataFrame) -> DataFrame:
@@ -138,9 +147,11 @@ def rejected_records(judged: DataFrame) -> DataFrame:
     return judged.filter(F.col("reason").isNotNull()).select("report_id", "reason", "municipality", "ibge_code")
 
 
-def load_case_reports(reports: DataFrame, municipalities: DataFrame) -> DataFrame:
+def load_case_reports(
+    reports: DataFrame, municipalities: DataFrame, lookups: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """One clean row per record, resolved to a municipality, with a canonical disease."""
-    return clean_records(judged_records(reports, municipalities))
+    return clean_records(judged_records(reports, municipalities, lookups))
 
 
 def split_case_reports(reports: DataFrame, municipalities: DataFrame) -> tuple[DataFrame, DataFrame]:

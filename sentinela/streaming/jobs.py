@@ -81,7 +81,13 @@ def _weeks(clean: DataFrame) -> DataFrame:
 
 
 def _refresh_batch(
-    batch: DataFrame, batch_id: int, municipalities: DataFrame, base: DataFrame, raw_dir: str, table_dir: str
+    batch: DataFrame,
+    batch_id: int,
+    municipalities: DataFrame,
+    lookups: tuple[DataFrame, DataFrame],
+    base: DataFrame,
+    raw_dir: str,
+    table_dir: str,
 ) -> None:
     spark = batch.sparkSession
     # 1. Store this batch's raw records idempotently under its id.
@@ -92,15 +98,19 @@ def _refresh_batch(
     # 2. Weeks touched: where the batch's records were before it and are now.
     ids = raw.filter(F.col("batch_id") == batch_id).select("report_id").distinct()
     versions = raw.join(ids, "report_id", "left_semi")
-    before = cr.load_case_reports(versions.filter(F.col("batch_id") < batch_id).drop("batch_id"), municipalities)
-    now = cr.load_case_reports(versions.drop("batch_id"), municipalities)
+    before = cr.load_case_reports(
+        versions.filter(F.col("batch_id") < batch_id).drop("batch_id"), municipalities, lookups
+    )
+    now = cr.load_case_reports(versions.drop("batch_id"), municipalities, lookups)
     touched = _weeks(before).unionByName(_weeks(now)).distinct()
 
     # 3. Recompute the touched weeks from stored raw records: only records with a
     #    version in a touched week can end up in one.
-    located = cr.resolve_city(records, municipalities).withColumn("date", monday_start("onset_date"))
+    located = cr.resolve_city(records, municipalities, lookups=lookups).withColumn(
+        "date", monday_start("onset_date")
+    )
     candidates = located.join(touched, KEY, "left_semi").select("report_id").distinct()
-    clean = cr.load_case_reports(records.join(candidates, "report_id", "left_semi"), municipalities)
+    clean = cr.load_case_reports(records.join(candidates, "report_id", "left_semi"), municipalities, lookups)
     sums = (
         clean.withColumn("date", monday_start("onset_date"))
         .join(touched, KEY, "left_semi")
@@ -133,10 +143,13 @@ def weekly_refresh(
     the newest table version."""
     raw_dir, table_dir = f"{work_dir}/raw_records", f"{work_dir}/weekly_cases"
     munis = municipalities.cache()
+    # The dimension lookups are small and fixed for the stream: build them once.
+    by_code, by_name = cr.city_lookup(munis)
+    lookups = (by_code.cache(), by_name.cache())
     stored = base.select("city_id", "date", "cases", "total_cases").cache()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _refresh_batch(batch, batch_id, munis, stored, raw_dir, table_dir)
+        _refresh_batch(batch, batch_id, munis, lookups, stored, raw_dir, table_dir)
 
     records = _stream(spark, source_dir, "case_reports", files_per_trigger)
     _run(records.writeStream.foreachBatch(handle).option("checkpointLocation", f"{work_dir}/checkpoint"))
