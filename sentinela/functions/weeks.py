@@ -49,9 +49,15 @@ def week_label(d: Column | str, week: str = "monday_start") -> Column:
     raise ValueError(f"unknown week convention {week!r}; use one of {WEEK_CONVENTIONS}")
 
 
+def _calendar_year(year: Column | str) -> Column:
+    """The year when a date can be built from it (and from the next year), else null."""
+    y = _col(year)
+    return F.when((y >= 1) & (y <= 9998), y)
+
+
 def iso_week_monday(year: Column | str, week: Column | str) -> Column:
     """Monday of ISO week ``week`` of ISO year ``year``; null when that week does not exist."""
-    y, w = _col(year), _col(week)
+    y, w = _calendar_year(year), _col(week)
     jan4 = F.make_date(y, F.lit(1), F.lit(4))
     weeks_in_year = F.weekofyear(F.make_date(y, F.lit(12), F.lit(28)))
     return F.when((w >= 1) & (w <= weeks_in_year), F.date_add(monday_start(jan4), (w - 1) * 7))
@@ -65,7 +71,7 @@ def iso_rule_sunday(year: Column | str, week: Column | str) -> Column:
 def epi_week_start(year: Column | str, week: Column | str) -> Column:
     """Sunday starting epidemiological week ``week`` of ``year``: week 1 is the
     Sunday-to-Saturday week holding January 4.  Null when the year has no such week."""
-    y, w = _col(year), _col(week)
+    y, w = _calendar_year(year), _col(week)
     first = sunday_start(F.make_date(y, F.lit(1), F.lit(4)))
     next_first = sunday_start(F.make_date(y + 1, F.lit(1), F.lit(4)))
     n_weeks = F.datediff(next_first, first) / 7

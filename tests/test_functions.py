@@ -27,7 +27,8 @@ def test_week_labels(spark):
 @pytest.mark.parametrize(
     "year,week,iso_rule,epi",
     [(2020, 1, D(2019, 12, 29), D(2019, 12, 29)), (2020, 53, D(2020, 12, 27), D(2020, 12, 27)),
-     (2026, 1, D(2025, 12, 28), D(2026, 1, 4)), (2021, 53, None, None), (2020, 0, None, None)],
+     (2026, 1, D(2025, 12, 28), D(2026, 1, 4)), (2021, 53, None, None), (2020, 0, None, None),
+     (0, 1, None, None), (20251, 1, None, None)],
 )
 def test_epi_week_dates(spark, year, week, iso_rule, epi):
     df = spark.createDataFrame([(year, week)], "y int, w int")
