@@ -66,7 +66,7 @@ def decode_observations(polls: DataFrame) -> DataFrame:
             F.timestamp_seconds(F.col("_p.dt")).alias("observed_at"),
             F.col("_p.main.temp").alias("temp"),
             F.col("_p.main.humidity").cast("double").alias("humidity"),
-            F.coalesce(F.col("_p.rain").getItem("1h"), F.lit(0.0)).alias("rain_1h"),
+            F.coalesce(F.try_element_at(F.col("_p.rain"), F.lit("1h")), F.lit(0.0)).alias("rain_1h"),
         )
     )
 

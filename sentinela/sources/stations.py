@@ -163,7 +163,8 @@ def _data_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
 
 
 def station_of(file_name: Column) -> Column:
-    return F.split(file_name, "_")[2]
+    """The third '_'-separated part of a file name (null when there is none)."""
+    return F.try_element_at(F.split(file_name, "_"), F.lit(3))
 
 
 def city_parts(file_name: Column) -> Column:

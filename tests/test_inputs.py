@@ -267,3 +267,34 @@ def test_read_lines_from_files_in_mixed_encodings(spark, tmp_path, made_up_lines
     assert [got[("METEO_MG_X2_OLHOS_DAGUA_2024 (1).csv", i + 1)] for i in range(len(x2))] == x2
     days = stations.daily_readings(read_lines(spark, str(tmp_path))).count()
     assert days == 4
+
+
+def test_odd_payloads_and_short_file_names(spark):
+    from sentinela.sources import payloads
+
+    # Made-up polls: a three-hour rain key only, and an error body.
+    polls = spark.createDataFrame(
+        [(1, "X", None, '{"dt": 1, "main": {"temp": 20, "humidity": 70}, "rain": {"3h": 2.5}}'),
+         (2, "X", None, '{"cod": 404}')],
+        "poll_id long, city string, polled_at timestamp, payload string",
+    )
+    rows = payloads.decode_observations(polls).collect()
+    assert [(r.poll_id, r.temp, r.humidity, r.rain_1h) for r in rows] == [(1, 20.0, 70.0, 0.0)]
+    lines = spark.createDataFrame(
+        [("short.csv", 1, "Data Medicao;TEMPERATURA MEDIA"), ("short.csv", 2, "2024-01-01;20,5")],
+        "file_name string, line_no long, line string",
+    )
+    r = stations.daily_readings(lines).first()
+    assert (r.station, r.date, r.temp_mean) == (None, dt.date(2024, 1, 1), 20.5)
+
+
+def test_archive_payload_without_humidity_keeps_rows(spark):
+    from sentinela.sources import payloads
+
+    # Made-up archive responses: one lacks the humidity array, one is an error body.
+    body = '{"daily": {"time": ["2024-01-01", "2024-01-02"], "temperature_2m_mean": [20.0, null], "precipitation_sum": [1.0, 2.0]}}'
+    df = spark.createDataFrame(
+        [(1, 10, body), (2, 10, '{"error": true, "reason": "quota"}')], "request_id long, city_id long, payload string"
+    )
+    rows = sorted(tuple(r) for r in payloads.decode_weather_archive(df).collect())
+    assert rows == [(1, 10, dt.date(2024, 1, 1), 20.0, 1.0, None), (1, 10, dt.date(2024, 1, 2), None, 2.0, None)]
