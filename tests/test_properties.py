@@ -51,3 +51,17 @@ def test_seeded_split_is_stable_and_near_target_shares(spark, sf_small):
     shares = {r.split: r["count"] for r in a.groupBy("split").count().collect()}
     n = sum(shares.values())
     assert abs(shares["train"] / n - 0.8) < 0.05 and abs(shares["test"] / n - 0.1) < 0.05
+
+
+def test_forecast_ledger_keeps_stored_rows(spark, sf_small):
+    import os
+
+    first = dashboard.forecast_ledger(spark, sf_small)
+    path = os.path.dirname(first.inputFiles()[0])
+    again = dashboard.forecast_ledger(spark, sf_small, ledger=path)
+    key = ["city_id", "run_at", "model_name"]
+    assert again.count() == first.count() == first.select(*key).distinct().count()
+    assert sorted(tuple(r) for r in again.select(*key, "start_date").collect()) == sorted(
+        tuple(r) for r in first.select(*key, "start_date").collect()
+    )
+    assert first.filter(F.size("yhat") != 12).count() == 0
