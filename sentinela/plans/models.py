@@ -19,6 +19,7 @@ from sentinela.models.linear import (
     fit_multi_output,
     fit_window_model,
     flat,
+    load_bundle,
     metrics,
     save_bundle,
     score_pairs,
@@ -149,19 +150,34 @@ def multi_horizon_model_training(spark: SparkSession, data_dir: str, lookback: i
     )
 
 
-def latest_window_scoring(spark: SparkSession, data_dir: str, lookback: int = 24, horizon: int = 12) -> DataFrame:
-    """Each municipality's latest complete 24-week window scored by the trained
-    multi-horizon model: one row per (city, step) with the forecast date."""
-    _, scaled, s, model, stats, _ = _train_multi_horizon(spark, data_dir, lookback, horizon)
-    s.unpersist()
-    inputs = model.features
+def latest_window_scoring(
+    spark: SparkSession, data_dir: str, bundle: str | None = None, lookback: int = 24, horizon: int = 12
+) -> DataFrame:
+    """Each municipality's latest complete window scored with a saved
+    multi-horizon bundle (its coefficients and scalers are read back from the
+    bundle): one row per (city, step) with the forecast date.  Without
+    ``bundle`` the model is trained and saved first."""
+    if bundle is None:
+        _, _, s, model, stats, cutoff = _train_multi_horizon(spark, data_dir, lookback, horizon)
+        s.unpersist()
+        scalers = spark.createDataFrame(
+            [(c, float(m), float(sd)) for c, (m, sd) in stats.items()], "feature string, mean double, sd double"
+        )
+        bundle = save_bundle(spark, model, scalers, {"target": "cases", "cutoff": cutoff})
+    model = load_bundle(spark, bundle)
+    stats = {r.feature: (r.mean, r.sd) for r in spark.read.parquet(f"{bundle}/scalers").collect()}
+    table = build_feature_table(spark, data_dir).dropna()
+    scaled = table.select(
+        *KEY, "date", *[((F.col(c) - F.lit(stats[c][0])) / F.lit(stats[c][1])).alias(c) for c in model.features]
+    )
+    lookback = model.lookback
     w = Window.partitionBy(*KEY).orderBy(F.col("date").desc())
     last = scaled.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= lookback)
     windows = (
         last.groupBy(*KEY)
         .agg(
             F.max("date").alias("last_date"),
-            F.sort_array(F.collect_list(F.struct("date", F.array(*[F.col(c) for c in inputs]).alias("row")))).alias("_w"),
+            F.sort_array(F.collect_list(F.struct("date", F.array(*[F.col(c) for c in model.features]).alias("row")))).alias("_w"),
         )
         .filter(F.size("_w") == lookback)
         .withColumn("x", F.transform("_w", lambda e: e["row"]))

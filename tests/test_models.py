@@ -30,3 +30,16 @@ def test_step_models_and_scoring_expression(spark):
     assert np.allclose(np.array(m.coefficients).T, w, atol=1e-6)
     pred = df.select(m.predict_column(F.col("x")).alias("p"), "y").collect()
     assert max(abs(a - b) for r in pred for a, b in zip(r.p, r.y)) < 1e-6
+
+
+def test_bundle_round_trip(spark):
+    from sentinela.models.linear import load_bundle, save_bundle
+
+    df, x, y, w = synthetic(spark, h=2)
+    m = fit_multi_output(df, F.col("x"), F.col("y"), 2, "roundtrip", 4, ["a", "b"], reg_param=0.1)
+    scalers = spark.createDataFrame([("a", 0.0, 1.0)], "feature string, mean double, sd double")
+    path = save_bundle(spark, m, scalers, {"note": "test"})
+    back = load_bundle(spark, path)
+    assert (back.name, back.lookback, back.horizon, back.features) == ("roundtrip", 4, 2, ["a", "b"])
+    assert np.allclose(back.intercepts, m.intercepts) and np.allclose(back.coefficients, m.coefficients)
+    assert spark.read.parquet(f"{path}/scalers").count() == 1
