@@ -12,7 +12,6 @@ sample building, scaling, splits, bundle layout and scoring interface.
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import math
 import random
@@ -182,7 +181,3 @@ def trial_table(n_trials: int, seed: int = 42) -> list[dict]:
             "learning_rate": math.exp(rnd.uniform(math.log(1e-4), math.log(5e-3))),
         })
     return trials
-
-
-def utc_now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc)

@@ -12,8 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-AUDIT_COLUMNS = ("table_name", "rule", "key", "n_rows")
-
 
 def _rows(df: DataFrame, table: str, rule: str, key: Column, n: Column) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), key.alias("key"), n.alias("n_rows"))

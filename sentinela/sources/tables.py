@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -80,7 +79,6 @@ CLIMATE = _schema(
     ("temperature_max", DoubleType()), ("temperature_mean", DoubleType()), ("temperature_min", DoubleType()),
     ("humidity_mean", DoubleType()), ("humidity_min", DoubleType()), ("wind_speed", DoubleType()),
 )
-FLAGS = BooleanType()
 
 
 def table_path(data_dir: str, name: str) -> str:

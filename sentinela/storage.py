@@ -55,13 +55,3 @@ def write_version(df: DataFrame, table: str, root: str | None = None, fmt: str =
     path = new_version_path(spark, table, root)
     df.write.format(fmt).mode("errorifexists").save(path)
     return spark.read.format(fmt).load(path)
-
-
-def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared root for a job's own intermediate files."""
-    return new_version_path(spark, f"_work/{purpose}")
-
-
-def local_temp_dir(prefix: str = "sentinela-") -> str:
-    """A fresh local folder, for tests only."""
-    return tempfile.mkdtemp(prefix=prefix)

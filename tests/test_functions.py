@@ -143,3 +143,12 @@ def test_naive_forecast_horizon_guard(spark):
     assert forecast.naive_forecast(s, ["c"], 0).count() == 0
     rows = forecast.naive_forecast(s, ["c"], 2).orderBy("step").collect()
     assert [(r.step, r.date, r.yhat) for r in rows] == [(1, D(2024, 1, 8), 5.0), (2, D(2024, 1, 15), 5.0)]
+
+
+def test_minmax_inverse_round_trip(spark):
+    df = spark.createDataFrame([(1, 3.0), (2, 7.0), (3, 5.0)], "k int, v double")
+    lo, hi = scaling.fit_minmax(df, "v")
+    back = scaling.invert_minmax(scaling.apply_minmax(df, "v", lo, hi), out="back").collect()
+    assert all(math.isclose(r.back, r.v) for r in back) and (lo, hi) == (3.0, 7.0)
+    flat = spark.createDataFrame([(1, 4.0), (2, 4.0)], "k int, v double")
+    assert {r.scaled for r in scaling.apply_minmax(flat, "v", 4.0, 4.0).collect()} == {0.0}
