@@ -65,3 +65,22 @@ def test_forecast_ledger_keeps_stored_rows(spark, sf_small):
         tuple(r) for r in first.select(*key, "start_date").collect()
     )
     assert first.filter(F.size("yhat") != 12).count() == 0
+
+
+def test_csv_export_layout(spark, sf_small, tmp_path):
+    import glob
+
+    out = str(tmp_path / "export")
+    rows = dashboard.weekly_csv_export(spark, sf_small, out_dir=out)
+    folders = sorted(glob.glob(out + "/city_id=*"))
+    assert len(folders) == rows.select("city_id").distinct().count()
+    total = 0
+    for folder in folders:
+        files = glob.glob(folder + "/*.csv")
+        assert len(files) == 1
+        lines = open(files[0], encoding="utf-8").read().splitlines()
+        assert lines[0] == "date,cases,temp,ma4"
+        dates = [line.split(",")[0] for line in lines[1:]]
+        assert dates == sorted(dates) and all(len(d) == 10 for d in dates)
+        total += len(lines) - 1
+    assert total == rows.count()
