@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentinela.llm.decontaminate import find_contamination, is_contaminated
 from sentinela.llm.mixing import count_words, mix_sources
 from sentinela.llm.quality_rules import with_quality_rules
 from sentinela.llm.shards import shard_by_bytes, text_bytes
+from sentinela.llm.simhash import near_duplicate_groups
 from sentinela.sources.tables import table_path
 
 
@@ -43,3 +45,23 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the benchmark items that each document quotes, and the documents that quote too much."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_contamination(docs, _table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("item_ids"), ","), 256).alias("items_sha256"),
+        is_contaminated().alias("contaminated"), "item_ids",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group near-duplicate documents: fingerprints of three-word shingles, linked at two or fewer differing bits."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return near_duplicate_groups(docs, shingle_words=3, distance=2, keep_text=False).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    )
