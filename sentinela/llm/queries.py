@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentinela.llm.decontaminate import find_contamination, is_contaminated
+from sentinela.llm.language_model import score_documents
 from sentinela.llm.mixing import count_words, mix_sources
+from sentinela.llm.quality_classifier import score_quality
 from sentinela.llm.quality_rules import with_quality_rules
 from sentinela.llm.shards import shard_by_bytes, text_bytes
 from sentinela.llm.simhash import near_duplicate_groups
+from sentinela.llm.token_files import with_checksums, write_tokens
 from sentinela.sources.tables import table_path
 
 
@@ -65,3 +70,24 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(docs, shingle_words=3, distance=2, keep_text=False).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def token_files(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write the token ids of all documents as Arrow files and describe each document from what the files hold."""
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    index = write_tokens(_table(spark, data_dir, "documents"), path, end_id=1)
+    return with_checksums(index).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the quality of every document; a fifth of the labels is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs, labels = (_table(spark, data_dir, t) for t in ("documents", "labels"))
+    return score_quality(docs, labels, learn_from=~held_out).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by how well its words follow from their neighbours."""
+    return score_documents(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
