@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentinela.llm.decontaminate import find_contamination, is_contaminated
+from sentinela.llm.html_text import extract_main_text
 from sentinela.llm.language_model import score_documents
 from sentinela.llm.mixing import count_words, mix_sources
 from sentinela.llm.quality_classifier import score_quality
@@ -91,3 +92,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by how well its words follow from their neighbours."""
     return score_documents(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    return extract_main_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
