@@ -28,7 +28,7 @@ from sentinela.storage import new_version_path, write_version
 SEQUENCE_TOKENS = 2048
 SEQUENCES_PER_BATCH = 512
 #: Words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 #: Characters that never belong to the same token as a letter before them.
 PUNCTUATION = ".,*&%$#!"
 
@@ -60,7 +60,7 @@ class WordEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         words = text.replace("\n", " ").split(" ")
-        if missing := set(words) - self.known.keys():
+        if missing := {w for w in words if w not in self.known}:
             if len(self.known) > REMEMBERED_WORDS:
                 self.known, missing = {"": b""}, set(words) - {""}
             self._learn(missing)
