@@ -13,6 +13,7 @@ from sentinela.llm.language_model import score_documents
 from sentinela.llm.mixing import count_words, mix_sources
 from sentinela.llm.quality_classifier import score_quality
 from sentinela.llm.quality_rules import with_quality_rules
+from sentinela.llm.repeated_text import remove_repeats
 from sentinela.llm.shards import shard_by_bytes, text_bytes
 from sentinela.llm.simhash import near_duplicate_groups
 from sentinela.llm.token_files import with_checksums, write_tokens
@@ -97,3 +98,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page."""
     return extract_main_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every byte inside a 400-byte string that occurs more than once in the documents."""
+    return remove_repeats(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
