@@ -10,6 +10,7 @@ apply it after aggregating to distinct texts.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
@@ -25,7 +26,7 @@ def _mark_free_table() -> tuple[str, str]:
     """Map every precomposed character whose canonical decomposition is one base
     character plus combining marks to that base character."""
     src, dst = [], []
-    for cp in range(0x00C0, 0x2000):
+    for cp in range(0x00C0, sys.maxunicode + 1):
         ch = chr(cp)
         dec = unicodedata.normalize("NFD", ch)
         if dec == ch:

@@ -1,9 +1,9 @@
 """Global ordering without funnelling rows into one task.
 
 A window with ``orderBy`` but no ``partitionBy`` moves every row to a single
-task.  ``global_row_number`` instead range-partitions the rows, numbers them
-within each partition, and adds the row count of all earlier partitions (a
-table of one row per partition, broadcast back).
+task.  ``global_row_number`` instead range-partitions the rows, writes them once
+with their place in their partition, and adds the row count of all earlier
+partitions (a table of one row per partition, broadcast back).
 """
 
 from __future__ import annotations
@@ -13,19 +13,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sentinela.storage import write_version
+
+# Bits that ``monotonically_increasing_id`` gives to the place within a partition.
+PLACE_BITS = 33
+
 
 def global_row_number(df: DataFrame, order_cols: Sequence[str], out: str = "position") -> DataFrame:
     """Add the 1-based position of each row in ascending ``order_cols`` order.
 
     The order must be total (no ties) for the numbering to be deterministic.
     """
-    ranged = df.repartitionByRange(*order_cols).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols)))
-    sizes = local.groupBy("_pid").agg(F.max("_local").alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (
-        local.join(F.broadcast(offsets), "_pid")
-        .withColumn(out, (F.col("_offset") + F.col("_local")).cast("int"))
-        .drop("_pid", "_local", "_offset")
+    # Counts and rows must come from one partitioning, so both are read from the written copy.
+    placed = write_version(
+        df.repartitionByRange(*order_cols)
+        .sortWithinPartitions(*order_cols)
+        .withColumn("_place", F.monotonically_increasing_id()),
+        "ranked_rows",
+    ).withColumn("_part", F.shiftright("_place", PLACE_BITS))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_part").agg(F.count("*").alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    place = F.col("_place").bitwiseAND((1 << PLACE_BITS) - 1)
+    return placed.join(F.broadcast(offsets), "_part").select(
+        *df.columns, (F.col("_offset") + place + 1).cast("int").alias(out)
     )

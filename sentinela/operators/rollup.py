@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentinela.functions.weeks import week_label
@@ -48,14 +48,6 @@ def weekly_rollup(
     return df.groupBy(*keys, week_label(date_col, week).alias(out_date)).agg(*aggs)
 
 
-def week_grid(weekly: DataFrame, keys: Sequence[str], date_col: str = "date") -> DataFrame:
-    """Every week from each key's first to last labelled week (7-day steps)."""
-    bounds = weekly.groupBy(*keys).agg(F.min(date_col).alias("_lo"), F.max(date_col).alias("_hi"))
-    return bounds.select(
-        *keys, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 7 DAYS"))).alias(date_col)
-    )
-
-
 def dense_weekly(
     weekly: DataFrame,
     keys: Sequence[str],
@@ -64,13 +56,16 @@ def dense_weekly(
 ) -> DataFrame:
     """Add the missing weeks of a sparse weekly table; ``zero_fill`` columns are 0
     in added weeks, the others null."""
-    grid = week_grid(weekly, keys, date_col)
-    out = grid.join(weekly, [*keys, date_col], "left")
-    return out.select(
+    following = F.lead(date_col).over(Window.partitionBy(*keys).orderBy(date_col))
+    gap = F.sequence(F.col(date_col), F.coalesce(F.date_sub("_next", 7), date_col), F.expr("INTERVAL 7 DAYS"))
+    weeks = weekly.withColumn("_next", following).withColumn("_week", F.explode(gap))
+    known = F.col("_week") == F.col(date_col)
+    return weeks.select(
         *keys,
-        date_col,
+        F.col("_week").alias(date_col),
         *[
-            (F.coalesce(c, F.lit(0)).cast(weekly.schema[c].dataType).alias(c) if c in zero_fill else F.col(c))
+            F.when(known, F.coalesce(c, F.lit(0)) if c in zero_fill else F.col(c))
+            .otherwise(F.lit(0) if c in zero_fill else F.lit(None)).cast(weekly.schema[c].dataType).alias(c)
             for c in weekly.columns
             if c not in (*keys, date_col)
         ],

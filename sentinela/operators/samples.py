@@ -36,16 +36,21 @@ def multi_step(
     lookback: int,
     horizon: int,
     date_col: str = "date",
+    last_date: str | None = None,
 ) -> DataFrame:
     """Samples anchored at row i: x rows i..i+L-1 (each the feature array), y the
     target of rows i+L..i+L+H-1, start_date the date of row i+L.  A key with n
-    rows gives max(0, n-L-H+1) samples."""
+    rows gives max(0, n-L-H+1) samples.
+
+    ``last_date``, when given, names a column for the date of the last target row:
+    weeks may be absent, so it does not follow from start_date."""
     w = Window.partitionBy(*keys).orderBy(date_col)
     row = F.array(*[F.col(c).cast("double") for c in features])
     x = F.collect_list(row).over(w.rowsBetween(0, lookback - 1))
     y = F.collect_list(F.col(target).cast("double")).over(w.rowsBetween(lookback, lookback + horizon - 1))
+    last = [F.lead(date_col, lookback + horizon - 1).over(w).alias(last_date)] if last_date else []
     return (
-        table.select(*keys, F.lead(date_col, lookback).over(w).alias("start_date"), x.alias("x"), y.alias("y"))
+        table.select(*keys, F.lead(date_col, lookback).over(w).alias("start_date"), x.alias("x"), y.alias("y"), *last)
         .filter((F.size("x") == lookback) & (F.size("y") == horizon))
     )
 

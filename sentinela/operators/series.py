@@ -60,11 +60,12 @@ def fill_gaps(df: DataFrame, keys: Sequence[str], columns: Sequence[str], date_c
     later one, else 0.  Rows are not added."""
     w = by_date(keys, date_col)
     fwd = w.rowsBetween(Window.unboundedPreceding, 0)
-    bwd = w.rowsBetween(0, Window.unboundedFollowing)
+    # The next known value is the last one seen on the way back; a frame that grows costs linear time.
+    bwd = Window.partitionBy(*keys).orderBy(F.col(date_col).desc()).rowsBetween(Window.unboundedPreceding, 0)
     return df.withColumns(
         {
             c: F.coalesce(
-                F.col(c), F.last(c, ignorenulls=True).over(fwd), F.first(c, ignorenulls=True).over(bwd), F.lit(0.0)
+                F.col(c), F.last(c, ignorenulls=True).over(fwd), F.last(c, ignorenulls=True).over(bwd), F.lit(0.0)
             )
             for c in columns
         }

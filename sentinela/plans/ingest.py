@@ -294,8 +294,8 @@ def dimension_get_or_create(spark: SparkSession, data_dir: str) -> DataFrame:
         .filter("_rn = 1")
         .select("_key", display_name("municipality", nfc(F.col("municipality"))).alias("name"))
     )
-    added = get_or_create_ids(munis, new_keys, "city_id", "_key").select(
-        "city_id", "name", F.lit(True).alias("is_new")
-    )
-    existing = munis.select("city_id", "name", F.lit(False).alias("is_new"))
-    return write_version(existing.unionByName(added), "municipalities")
+    added = get_or_create_ids(munis, new_keys, "city_id", "_key").select("city_id", "name", F.lit(True).alias("is_new"))
+    # Codes, states and coordinates of known municipalities stay; those of new names are still unknown.
+    existing = munis.withColumn("is_new", F.lit(False))
+    extended = write_version(existing.unionByName(added, allowMissingColumns=True), "municipalities")
+    return extended.select("city_id", "name", "is_new")

@@ -110,9 +110,7 @@ def _train_multi_horizon(spark: SparkSession, data_dir: str, lookback: int, hori
     table = table.withColumn("target", F.col("cases").cast("double"))
     fit_rows = table.filter(F.col("date") <= F.lit(cutoff))
     scaled, stats = _standardize(table, [*inputs, "target"], fit_rows)
-    s = samples.multi_step(scaled, KEY, inputs, "target", lookback, horizon).withColumn(
-        "end_date", F.date_add("start_date", 7 * (horizon - 1))
-    )
+    s = samples.multi_step(scaled, KEY, inputs, "target", lookback, horizon, last_date="end_date")
     s = s.withColumn(
         "split",
         F.when(F.col("end_date") <= F.lit(cutoff), "train").when(F.col("start_date") > F.lit(cutoff), "validation"),

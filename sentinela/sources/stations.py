@@ -22,8 +22,6 @@ from sentinela.functions.numbers import lenient_double
 from sentinela.functions.text import trim_ws
 
 HEADER_START = "Data Medicao"
-MAX_FIELDS = 24
-_CSV_SCHEMA = ", ".join(f"c{i} STRING" for i in range(1, MAX_FIELDS + 1))
 
 # Canonical measure names and the header text that identifies each, in matching
 # order: dew point is tested before the temperatures so it never binds to one.
@@ -49,11 +47,14 @@ CASE_NAME_WORDS = ("sinan", "caso", "arbovir")
 
 def split_fields(line: Column, separator: Column) -> Column:
     """Split a CSV line on its separator, honoring double quotes, into an array of
-    MAX_FIELDS strings (absent fields are null)."""
-    semi = F.from_csv(line, _CSV_SCHEMA, {"sep": ";"})
-    comma = F.from_csv(line, _CSV_SCHEMA, {"sep": ","})
-    parsed = F.when(separator == ";", semi).otherwise(comma)
-    return F.array(*[parsed[f"c{i}"] for i in range(1, MAX_FIELDS + 1)])
+    as many strings as it has fields; quotes around a field are removed."""
+    # A separator outside quotes has an even number of quotes behind it.
+    outside = F.concat(separator, F.lit(r'(?=(?:[^"]*"[^"]*")*[^"]*$)'))
+    unquoted = F.transform(
+        F.split(line, outside),
+        lambda f: F.when(f.rlike(r'(?s)^".*"$'), F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f),
+    )
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, separator))
 
 
 def count_outside_quotes(text: Column, ch: str) -> Column:
