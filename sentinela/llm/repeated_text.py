@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from sentinela.llm import words as W
+from sentinela.storage import write_version
 
 GRAM = 32
 #: Size of the bit map: 32 MB, whatever the corpus holds.  A full map only lets more segments travel.
@@ -155,7 +156,11 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     Strings are compared as they stand in the input, never across documents; all occurrences go, the first included.
     Null texts are empty, and texts under ``length`` bytes stay whole.  Repeated rows are documents of their own.
     """
-    text = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row"))
+    # Written once, as the numbers of the rows must be the same each time the texts are read.
+    text = write_version(
+        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row")),
+        "numbered_texts",
+    )
     keys = text.select(F.explode(_key_reader(length)("text")).alias("key")).groupBy("key").count().where("count > 1")
     bit = F.col("key").bitwiseAND((1 << MAP_BITS) - 1) + 1
     blocks = keys.groupBy(F.bitmap_bucket_number(bit).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toArrow()
