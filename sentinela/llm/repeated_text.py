@@ -1,18 +1,22 @@
 """Removing long passages that occur more than once in a corpus, byte for byte.
 
 A byte goes if any string of ``length`` bytes that covers it also starts somewhere else.  Finding such strings is a
-suffix-sorting task, cut into pieces that tasks can sort alone: each string belongs to the least hash of the short
-q-grams in it, so equal strings always meet.  Neighbouring strings with the same least q-gram travel as one segment,
-and only if that q-gram occurs twice or more, by a bit map of fixed size.
+suffix-sorting task, cut into pieces that tasks can sort alone.  The least hash of the short q-grams in a string is its
+anchor; neighbouring strings with one anchor form a segment, and the bytes that all strings of a segment share give it
+a key.  Equal strings have equal anchors at equal places, so they always meet under one key.
 
-Within a task, buckets of suffixes are refined from the first bytes on: the bucket of a suffix at twice the depth
-follows from its own bucket and that of the suffix one depth later, and each pass reuses what the last one found.
+Most repeated text repeats in whole segments: those are told by their hashes alone.  The bytes of a segment travel only
+if other text stands under its key too.  Within a task, every byte then points to the bucket of the q-gram that begins
+there, and pointers of greater depth are made of those found before.  Buckets of strings are refined by sorting on the
+pointers at later offsets, until each holds one string or copies of one.  Strings count as equal if their keys and
+buckets agree, which is 128 bits of hashes.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass, fields
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,127 +29,205 @@ from sentinela.llm import words as W
 from sentinela.storage import write_version
 
 GRAM = 32
-#: Size of the bit map: 32 MB, whatever the corpus holds.  A full map only lets more segments travel.
+#: Size of each of two bit maps: 32 MB, whatever the corpus holds.  A full map only lets more segments travel.
 MAP_BITS = 28
 PLACE = np.uint64((1 << 30) - 1)
+#: Bytes of text, and hashes of q-grams, worked on at once: few enough for the processor's cache.
+SLICE_BYTES = 1 << 18
+CACHED = 1 << 14
 #: Bytes of segments that are sorted together.
-SORTED_BYTES = 4 << 20
+SORTED_BYTES = 1 << 20
 
+FOUND = {"key": pa.int64(), "whole": pa.int64(), "first": pa.int64(), "n": pa.int64(), "twice": pa.bool_(), "bytes": pa.binary()}
 
-def _segments(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, first start, number of starts and q-gram hash of each run of strings with one least q-gram."""
+
+@dataclass
+class Segments:
+    """Runs of strings with one anchor: text, first start, number of starts, key, and a hash of all their bytes."""
+
+    of: np.ndarray
+    first: np.ndarray
+    n: np.ndarray
+    key: np.ndarray
+    whole: np.ndarray
+
+
+def _pairs(hashes: np.ndarray, depth: int) -> np.ndarray:
+    """Hashes of twice the depth, each made of two that stand ``depth`` bytes apart."""
+    out = hashes[:-depth] * W.ROLL
+    out ^= hashes[depth:]
+    out *= W.MULTIPLY
+    out ^= out >> np.uint64(32)
+    return out
+
+
+def _grams(data: np.ndarray) -> np.ndarray:
+    """A hash of the q-gram at each byte."""
+    lanes = np.ndarray(len(data) - 7, np.uint64, np.ascontiguousarray(data), strides=(1,))
+    out = np.empty(len(data) - GRAM + 1, np.uint64)
+    for a in range(0, len(out), CACHED):
+        grams, depth = lanes[a : min(a + CACHED, len(out)) + GRAM - 8] * W.MULTIPLY, 8
+        grams ^= grams >> np.uint64(32)
+        while depth < GRAM:
+            grams, depth = _pairs(grams, depth), 2 * depth
+        out[a : a + len(grams)] = grams
+    return out
+
+
+def _hash(grams: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A hash of ``size`` bytes (a q-gram or more) from each ``start`` on, made of the hashes of q-grams."""
+    out = size.astype(np.uint64)
+    for k in range(0, int(size.max(initial=0)), GRAM):
+        on = np.flatnonzero(size > k)
+        out[on] = W._mix((out[on] ^ grams[start[on] + np.minimum(k, size[on] - GRAM)]) * W.ROLL)
+    return out
+
+
+def _segments(data: np.ndarray, at: np.ndarray, length: int) -> Segments:
     span = length - GRAM + 1
     if len(data) < length:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64))
-    lanes = np.ndarray(len(data) - 7, np.uint64, data, strides=(1,))
-    grams = lanes[: len(data) - GRAM + 1].copy()
-    for k in range(8, GRAM, 8):
-        grams = W._mix((grams ^ (grams >> np.uint64(31))) * W.ROLL ^ lanes[k : k + len(grams)])
-    grams = W._mix(grams * W.ROLL)
+        return Segments(*(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64)))
+    grams = _grams(data)
     # The hash above, the place below: of equal hashes the first in the string is the least.
     value = np.full(-(-len(grams) // span) * span, ~np.uint64(0))
     value[: len(grams)] = (grams & ~PLACE) | np.arange(len(grams), dtype=np.uint64)
     blocks = value.reshape(-1, span)
     ahead = np.minimum.accumulate(blocks, 1).ravel()
     behind = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].ravel()
-    starts = len(data) - length + 1
-    anchor = (np.minimum(behind[:starts], ahead[span - 1 : span - 1 + starts]) & PLACE).astype(np.int64)
-    text = np.searchsorted(at, np.arange(starts), "right") - 1
-    valid = np.arange(starts) + length <= at[text + 1]
+    starts = np.arange(len(data) - length + 1)
+    anchor = (np.minimum(behind[: len(starts)], ahead[span - 1 : span - 1 + len(starts)]) & PLACE).astype(np.int64)
+    # Strings with the anchor in their first half share what follows it, the others what stands before it.
+    half = span // 2
+    late = anchor - starts >= half
+    valid = np.ones(len(starts), bool)
+    for end in at[1:]:
+        valid[max(0, end - length + 1) : end] = False
     new = valid.copy()
-    new[1:] &= ~valid[:-1] | (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
+    new[1:] &= ~valid[:-1] | (anchor[1:] != anchor[:-1]) | (late[1:] != late[:-1])
     first = np.flatnonzero(new)
     n = np.add.reduceat(valid, first, dtype=np.int64) if len(first) else np.zeros(0, np.int64)
-    return text[first], first, n, grams[anchor[first]]
+    shared = _hash(grams, anchor[first] - half * late[first], np.full(len(first), half + GRAM))
+    key = W._mix(shared * W.ROLL + late[first].astype(np.uint64))
+    return Segments(np.searchsorted(at, first, "right") - 1, first, n, key, _hash(grams, first, n + length - 1))
 
 
 def _refine(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """Which of the strings of ``length`` bytes at ``starts`` occur twice or more."""
-
-    def buckets(keys: np.ndarray) -> np.ndarray:
-        order = np.argsort(keys)
-        ranked = keys[order]
-        out = np.empty(len(keys), np.uint64)
-        out[order] = np.cumsum(np.concatenate([[0], ranked[1:] != ranked[:-1]])).astype(np.uint64)
-        return out
-
-    bucket, depth = buckets(np.ndarray(len(data) - 7, np.uint64, np.ascontiguousarray(data), strides=(1,))), 8
-    while 2 * depth <= length:
-        later = bucket[depth:]
-        bucket, depth = buckets((bucket[: len(later)] << np.uint64(32)) | later), 2 * depth
-    key = (bucket[starts] << np.uint64(32)) | bucket[starts + length - depth]
-    order = np.argsort(key)
-    same = key[order][1:] == key[order][:-1]
-    out = np.zeros(len(key), bool)
-    out[order[1:][same]] = True
-    out[order[:-1][same]] = True
+    pointer, depth = _grams(data), GRAM
+    while 4 * depth <= length:
+        pointer, depth = _pairs(pointer, depth), 2 * depth
+    left, bucket = np.arange(len(starts)), np.zeros(len(starts), np.uint64)
+    for offset in (*range(0, length - depth, depth), length - depth):
+        key = W._mix((bucket * W.ROLL) ^ pointer[starts[left] + offset])
+        order = np.argsort(key)
+        ranked = key[order]
+        same = np.zeros(len(key) + 1, bool)
+        same[1:-1] = ranked[1:] == ranked[:-1]
+        shared = same[1:] | same[:-1]  # a string alone in its bucket is settled
+        left, bucket = left[order[shared]], ranked[shared]
+    out = np.zeros(len(starts), bool)
+    out[left] = True
     return out
 
 
+def _all_segments(text: pa.Array, length: int) -> Segments:
+    """Segments of a column, with places counted from its first byte."""
+    out, texts, size = [_segments(np.zeros(0, np.uint8), np.zeros(1, np.int64), length)], 0, 0
+    for data, at in W.slices(text, SLICE_BYTES):
+        s = _segments(data, at, length)
+        out.append(Segments(s.of + texts, s.first + size, s.n, s.key, s.whole))
+        texts, size = texts + len(at) - 1, size + len(data)
+    return Segments(*(np.concatenate([getattr(s, f.name) for s in out]) for f in fields(Segments)))
+
+
+def _lists(of: np.ndarray, n_texts: int, columns: dict[str, pa.Array]) -> pa.Array:
+    """One list of structs for each text, from items in the order of their texts."""
+    ends = np.concatenate([[0], np.cumsum(np.bincount(of, minlength=n_texts))]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(list(columns.values()), list(columns)))
+
+
 def _key_reader(length: int):
-    @arrow_udf(returnType="array<long>")
+    @arrow_udf(returnType="array<struct<key: long, whole: long>>")
     def keys(text: pa.Array) -> pa.Array:
-        out, sizes = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
-        for data, at in W.slices(text):
-            of, _, _, key = _segments(data, at, length)
-            out.append(key.view(np.int64))
-            sizes.append(np.bincount(of, minlength=len(at) - 1))
-        return pa.ListArray.from_arrays(np.cumsum(np.concatenate(sizes)).astype(np.int32), np.concatenate(out))
+        s = _all_segments(text, length)
+        return _lists(s.of, len(text), {"key": pa.array(s.key.view(np.int64)), "whole": pa.array(s.whole.view(np.int64))})
 
     return keys
 
 
-def _segment_reader(length: int, repeated: Broadcast):
-    @arrow_udf(returnType="array<struct<key: long, first: long, n: long, twice: boolean, bytes: binary>>")
+def _segment_reader(length: int, maps: Broadcast):
+    """The segments whose key occurs twice or more, with their bytes if different segments have that key."""
+
+    def held(bits: np.ndarray, key: np.ndarray) -> np.ndarray:
+        bit = key & np.uint64((1 << MAP_BITS) - 1)
+        return (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+    @arrow_udf(returnType="array<struct<key: long, whole: long, first: long, n: long, twice: boolean, bytes: binary>>")
     def segments(text: pa.Array) -> pa.Array:
-        out: list[list[dict]] = []
-        for data, at in W.slices(text):
-            found, raw, seen = [[] for _ in at[1:]], data.tobytes(), {}
-            of, first, n, key = _segments(data, at, length)
-            bit = key & np.uint64((1 << MAP_BITS) - 1)
-            held = (repeated.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1
-            for i in np.flatnonzero(held).tolist():
-                part = raw[first[i] : first[i] + n[i] + length - 1]
-                row = {"key": int(key[i].view(np.int64)), "first": int(first[i] - at[of[i]]), "n": int(n[i]), "twice": part in seen, "bytes": part}
-                if row["twice"]:  # the first of equal segments stands for them all
-                    seen[part]["twice"], row["bytes"] = True, None
-                else:
-                    seen[part] = row
-                found[of[i]].append(row)
-            out += found
-        return pa.array(out, pa.list_(pa.struct([("key", pa.int64()), ("first", pa.int64()), ("n", pa.int64()), ("twice", pa.bool_()), ("bytes", pa.binary())])))
+        s, (data, at) = _all_segments(text, length), W.utf8(text)
+        mixed = held(maps.value[1], s.key)
+        go = np.flatnonzero(mixed | held(maps.value[0], s.key))
+        of, first, n, key, whole, mixed = s.of[go], s.first[go], s.n[go], s.key[go], s.whole[go], mixed[go]
+        # Of equal segments the first stands for all; the others are settled and go to any task.
+        _, lead, which, count = np.unique(key ^ (whole * W.ROLL), return_index=True, return_inverse=True, return_counts=True)
+        leads = np.zeros(len(go), bool)
+        leads[lead] = True
+        key = np.where(leads, key, W._mix(key + first.astype(np.uint64) * W.ROLL))
+        raw = memoryview(data[at[0] :])
+        parts = [bytes(raw[a : a + m + length - 1]) if b else None for a, m, b in zip(first.tolist(), n.tolist(), (mixed & leads).tolist())]
+        columns = (key.view(np.int64), whole.view(np.int64), first + at[0] - at[of], n, count[which] > 1, parts)
+        return _lists(of, len(text), {name: pa.array(c, kind) for (name, kind), c in zip(FOUND.items(), columns)})
 
     return segments
 
 
 def _find_repeats(length: int):
-    def runs(rows: list[tuple]) -> pa.RecordBatch:
-        """Bytes covered by repeated strings, as (row, start, end)."""
-        out = [(r, a, a + n - 1 + length) for r, _, a, n, twice, _ in rows if twice]
-        if parts := [x for x in rows if x[5] is not None]:
-            data = np.frombuffer(b"".join(x[5] for x in parts), np.uint8)
-            n = np.array([x[3] for x in parts])
-            ends = np.cumsum(n + length - 1)
-            of = np.repeat(np.arange(len(n)), n)
-            inside = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
-            hit = np.flatnonzero(_refine(data, (ends - n - length + 1)[of] + inside, length))
-            if len(hit):
-                cut = np.flatnonzero((np.diff(hit) > 1) | (np.diff(of[hit]) > 0)) + 1
-                for a, b in zip(hit[np.r_[0, cut]], hit[np.r_[cut - 1, len(hit) - 1]]):
-                    row = parts[of[a]]
-                    out.append((row[0], row[2] + int(inside[a]), row[2] + int(inside[b]) + length))
-        return pa.record_batch([pa.array(c, pa.int64()) for c in zip(*out)] or [pa.array([], pa.int64())] * 3, ["row", "start", "end"])
+    def spans(row: np.ndarray, first: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        """The bytes that ``n`` strings from ``first`` on cover."""
+        return pa.record_batch([pa.array(c, pa.int64()) for c in (row, first, first + n - 1 + length)], ["row", "start", "end"])
+
+    def refined(parts: list[tuple]) -> pa.RecordBatch:
+        """What different segments have in common."""
+        row, key, first, n, known = (np.array([x[k] for x in parts]) for k in range(5))
+        begin = np.cumsum(n + length - 1) - (n + length - 1)
+        of = np.repeat(np.arange(len(n)), n)
+        inside = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
+        data = np.frombuffer(b"".join(x[5] for x in parts), np.uint8)
+        hit = np.flatnonzero(_refine(data, begin[of] + inside, length) & ~known[of])
+        new = np.ones(len(hit), bool)
+        new[1:] = (np.diff(hit) > 1) | (np.diff(of[hit]) > 0)
+        a, b = hit[new], hit[np.roll(new, -1)]
+        return spans(row[of[a]], first[of[a]] + inside[a], inside[b] - inside[a] + 1)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size, last = [], 0, None
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if size > SORTED_BYTES and row[1] != last:
-                    yield runs(rows)
-                    rows, size = [], 0
-                rows.append(row)
-                size, last = size + len(row[5] or b""), row[1]
-        yield runs(rows)
+        """Rows come sorted by key and hash, so equal segments are neighbours; the last row waits for the next batch."""
+        parts, size, held = [], 0, None
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                new = [c.to_numpy(zero_copy_only=False) for c in batch.columns] + [np.ones(batch.num_rows, bool)]
+                rows = [np.concatenate(c) for c in zip(held, new)] if held else [c.copy() for c in new]
+                row, key, whole, first, n, twice, data, leads = rows
+                same = (key[1:] == key[:-1]) & (whole[1:] == whole[:-1])
+                twice[1:] |= same
+                twice[:-1] |= same
+                leads[1:] &= ~same
+                rows, held = [c[:-1] for c in rows], [c[-1:] for c in rows]
+            elif held:
+                rows = held
+            else:
+                return
+            row, key, whole, first, n, twice, data, leads = rows
+            yield spans(row[twice], first[twice], n[twice])
+            for part in zip(*(c[leads].tolist() for c in (row, key, first, n, twice, data))):
+                if part[5] is None:
+                    continue
+                if size > SORTED_BYTES and part[1] != parts[-1][1]:
+                    yield refined(parts)
+                    parts, size = [], 0
+                parts.append(part)
+                size += len(part[5])
+        if parts:
+            yield refined(parts)
 
     return find
 
@@ -161,18 +243,23 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row")),
         "numbered_texts",
     )
-    keys = text.select(F.explode(_key_reader(length)("text")).alias("key")).groupBy("key").count().where("count > 1")
     bit = F.col("key").bitwiseAND((1 << MAP_BITS) - 1) + 1
-    blocks = keys.groupBy(F.bitmap_bucket_number(bit).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toArrow()
-    bits = np.zeros((1 << MAP_BITS) // 8, np.uint8)
-    for block, part in zip(blocks["block"].to_pylist(), blocks["bits"].to_pylist()):
-        bits[(block - 1) * len(part) : block * len(part)] = np.frombuffer(part, np.uint8)
+    keys = (
+        text.select(F.inline(_key_reader(length)("text")))
+        .groupBy("key").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed")).where("n > 1")
+        .select("mixed", F.bitmap_bucket_number(bit).alias("block"), F.bitmap_bit_position(bit).alias("place"))
+    )
+    # Dealt by block first, so that each part of a map is made once.
+    blocks = keys.repartition("mixed", "block").groupBy("mixed", "block").agg(F.bitmap_construct_agg("place").alias("bits")).toArrow()
+    maps = np.zeros((2, (1 << MAP_BITS) // 8), np.uint8)
+    for mixed, block, part in zip(*(c.to_pylist() for c in blocks.columns)):
+        maps[int(mixed), (block - 1) * len(part) : block * len(part)] = np.frombuffer(part, np.uint8)
 
-    read = _segment_reader(length, docs.sparkSession.sparkContext.broadcast(bits))
+    read = _segment_reader(length, docs.sparkSession.sparkContext.broadcast(maps))
     spans = (
         text.select("row", F.inline(read("text")))
-        .select("row", "key", "first", "n", "twice", "bytes")
-        .repartition("key").sortWithinPartitions("key")
+        .select("row", *FOUND)
+        .repartition("key").sortWithinPartitions("key", "whole")
         .mapInArrow(_find_repeats(length), "row long, start long, end long")
         .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
