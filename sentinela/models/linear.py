@@ -89,6 +89,26 @@ def fit_window_model(
                        {"reg_param": reg_param, "elastic_net": elastic_net})
 
 
+def _solve(a: np.ndarray, b: np.ndarray, tolerance: float = 1e-10) -> np.ndarray:
+    """Solve ``a x = b`` for symmetric, non-negative ``a`` by conjugate gradients, for all columns at once.
+
+    It needs no threaded linear algebra, which can stall in a process that also runs a Spark session.
+    """
+    x, r = np.zeros_like(b), b.copy()
+    p, rr = r.copy(), (r * r).sum(0)
+    goal = tolerance**2 * rr
+    for _ in range(2 * len(a)):
+        if (rr <= goal).all():
+            break
+        ap = np.einsum("ij,jh->ih", a, p)
+        step = rr / np.maximum((p * ap).sum(0), 1e-300)
+        x += step * p
+        r -= step * ap
+        rr, before = (r * r).sum(0), rr
+        p = r + rr / np.maximum(before, 1e-300) * p
+    return x
+
+
 def fit_multi_output(
     train: DataFrame,
     x: Column,
@@ -120,7 +140,7 @@ def fit_multi_output(
     data.unpersist()
     cov = corr * np.outer(sd, sd)
     sxx, sxy = cov[:d, :d], cov[:d, d:]
-    beta = np.linalg.solve(sxx + reg_param * np.eye(d), sxy)
+    beta = _solve(sxx + reg_param * np.eye(d), sxy)
     intercepts = mean[d:] - mean[:d] @ beta
     return WindowModel(name, lookback, horizon, list(features), [float(b) for b in intercepts],
                        [[float(v) for v in beta[:, h]] for h in range(horizon)],
@@ -144,8 +164,13 @@ def save_bundle(spark: SparkSession, model: WindowModel, scalers: DataFrame | No
     return path
 
 
+def bundle_metadata(spark: SparkSession, path: str) -> dict:
+    """What was saved beside the coefficients; dates are ISO text."""
+    return json.loads(spark.read.parquet(f"{path}/metadata").first()[0])
+
+
 def load_bundle(spark: SparkSession, path: str) -> WindowModel:
-    meta = json.loads(spark.read.parquet(f"{path}/metadata").first()[0])
+    meta = bundle_metadata(spark, path)
     rows = sorted(spark.read.parquet(f"{path}/coefficients").collect(), key=lambda r: r.step)
     return WindowModel(meta["name"], meta["lookback"], meta["horizon"], meta["features"],
                        [r.intercept for r in rows], [list(r.coefficients) for r in rows], meta.get("params", {}))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sentinela.models.linear import (
     WindowModel,
+    bundle_metadata,
     fit_multi_output,
     fit_window_model,
     flat,
@@ -26,13 +27,15 @@ from sentinela.models.linear import (
     trial_table,
 )
 from sentinela.operators import samples, splits
-from sentinela.operators.series import fill_gaps, series_value
+from sentinela.operators.series import earliest_date, fill_gaps, series_value
 from sentinela.plans.dashboard import BACKTEST_CUTOFFS
 from sentinela.plans.features import (
     CLIMATE_FEATURES,
-    build_feature_table,
+    WEATHER,
+    cases_with_weather,
     climate_feature_table,
     model_inputs,
+    weekly_features,
 )
 from sentinela.sources.tables import read_table
 from sentinela.storage import write_version
@@ -54,6 +57,14 @@ def _tail_split(df: DataFrame, date_col: str, share: float = 0.2) -> DataFrame:
     )
 
 
+def _reported(result: DataFrame, table: str, *cached: DataFrame) -> DataFrame:
+    """Write a job's result, and only then release what it was computed from."""
+    written = write_version(result, table)
+    for df in cached:
+        df.unpersist()
+    return written
+
+
 # --- univariate -----------------------------------------------------------------
 
 
@@ -76,8 +87,7 @@ def univariate_model_training(spark: SparkSession, data_dir: str, lookback: int
     scalers = spark.createDataFrame([("value", float(lo), float(lo + span))], "feature string, min double, max double")
     path = save_bundle(spark, model, scalers, {"scaling": "minmax"})
     out = metrics(pairs, ["split"]).withColumn("bundle", F.lit(path))
-    s.unpersist()
-    return out.select("split", "n", "mae", "rmse", "mse", "smape", "bundle")
+    return _reported(out.select("split", "n", "mae", "rmse", "mse", "smape", "bundle"), "univariate_metrics", s)
 
 
 # --- multi-horizon ------------------------------------------------------------------
@@ -100,8 +110,17 @@ def _standardize(table: DataFrame, cols: list[str], fit_rows: DataFrame) -> tupl
     return scaled, stats
 
 
-def _train_multi_horizon(spark: SparkSession, data_dir: str, lookback: int, horizon: int):
-    table = build_feature_table(spark, data_dir).dropna()
+def _model_table(joined: DataFrame, origin: dt.date | None) -> DataFrame:
+    """Feature rows of every week with a count.  Gaps in the weather are filled, so a city loses only the rows
+    before its longest lag."""
+    filled = fill_gaps(joined.filter(F.col("cases").isNotNull()), KEY, WEATHER)
+    return weekly_features(filled, origin).dropna()
+
+
+def _train_multi_horizon(spark: SparkSession, data_dir: str, lookback: int, horizon: int) -> tuple[DataFrame, WindowModel, dict, str]:
+    """Fit and save the model; returns its samples, the model, its scalers and the folder of its bundle."""
+    origin = earliest_date(read_table(spark, data_dir, "weekly_cases"))
+    table = _model_table(cases_with_weather(spark, data_dir), origin)
     inputs = model_inputs(table)
     # Chronological cut at the 80th percentile date: scalers and fits see only
     # rows before it, and no training target reaches past it.
@@ -121,7 +140,11 @@ def _train_multi_horizon(spark: SparkSession, data_dir: str, lookback: int, hori
         s.filter("split = 'train'"), flat(F.col("x")), F.col("y"), horizon, "multi_horizon", lookback, inputs,
         reg_param=1.0,
     )
-    return table, scaled, s, model, stats, cutoff
+    scalers = spark.createDataFrame(
+        [(c, float(m), float(sd)) for c, (m, sd) in stats.items()], "feature string, mean double, sd double"
+    )
+    extra = {"target": "cases", "cutoff": cutoff, "seasonal_origin": origin}
+    return s, model, stats, save_bundle(spark, model, scalers, extra)
 
 
 def _unscale(c: Column, stats: tuple[float, float]) -> Column:
@@ -132,20 +155,15 @@ def _unscale(c: Column, stats: tuple[float, float]) -> Column:
 def multi_horizon_model_training(spark: SparkSession, data_dir: str, lookback: int = 24, horizon: int = 12) -> DataFrame:
     """One pooled model: 24 weeks of 42 standardized features to the next 12
     weekly counts.  Saves the bundle and returns validation error by step."""
-    table, _, s, model, stats, cutoff = _train_multi_horizon(spark, data_dir, lookback, horizon)
+    s, model, stats, path = _train_multi_horizon(spark, data_dir, lookback, horizon)
     scored = s.withColumn("p", _unscale(model.predict_column(flat(F.col("x"))), stats["target"])).withColumn(
         "ya", _unscale(F.col("y"), stats["target"])
     )
     pairs = score_pairs(scored, ["city_id", "split"], "ya", "p", horizon)
-    scalers = spark.createDataFrame(
-        [(c, float(m), float(sd)) for c, (m, sd) in stats.items()], "feature string, mean double, sd double"
-    )
-    origin = read_table(spark, data_dir, "weekly_cases").agg(F.min("date")).first()[0]
-    path = save_bundle(spark, model, scalers, {"target": "cases", "cutoff": cutoff, "seasonal_origin": origin})
-    s.unpersist()
-    return metrics(pairs, ["split", "step"]).withColumn("bundle", F.lit(path)).select(
+    out = metrics(pairs, ["split", "step"]).withColumn("bundle", F.lit(path)).select(
         "split", F.col("step").cast("int").alias("step"), "n", "mae", "rmse", "smape", "bundle"
     )
+    return _reported(out, "multi_horizon_metrics", s)
 
 
 def latest_window_scoring(
@@ -156,15 +174,13 @@ def latest_window_scoring(
     bundle): one row per (city, step) with the forecast date.  Without
     ``bundle`` the model is trained and saved first."""
     if bundle is None:
-        _, _, s, model, stats, cutoff = _train_multi_horizon(spark, data_dir, lookback, horizon)
+        s, _, _, bundle = _train_multi_horizon(spark, data_dir, lookback, horizon)
         s.unpersist()
-        scalers = spark.createDataFrame(
-            [(c, float(m), float(sd)) for c, (m, sd) in stats.items()], "feature string, mean double, sd double"
-        )
-        bundle = save_bundle(spark, model, scalers, {"target": "cases", "cutoff": cutoff})
     model = load_bundle(spark, bundle)
     stats = {r.feature: (r.mean, r.sd) for r in spark.read.parquet(f"{bundle}/scalers").collect()}
-    table = build_feature_table(spark, data_dir).dropna()
+    # The season is counted from where it was in training, whatever the table holds now.
+    origin = dt.date.fromisoformat(bundle_metadata(spark, bundle)["seasonal_origin"])
+    table = _model_table(cases_with_weather(spark, data_dir), origin)
     scaled = table.select(
         *KEY, "date", *[((F.col(c) - F.lit(stats[c][0])) / F.lit(stats[c][1])).alias(c) for c in model.features]
     )
@@ -266,7 +282,10 @@ def climate_model_training(spark: SparkSession, data_dir: str, window: int = 8,
     scaled_x = F.transform(
         "x", lambda r: F.zip_with(r, F.col("st"), lambda v, st: (v - st["m"]) / st["sd"])
     )
-    data = s.join(per_city, KEY).withColumn("xs", flat(scaled_x))
+    # A city without a training window is scaled by the statistics of all cities.
+    pooled = cells.groupBy("f").agg(F.avg("v").alias("m"), F.stddev_pop("v").alias("sd")).orderBy("f").collect()
+    common = F.array(*[F.struct(F.lit(r.f).alias("f"), F.lit(r.m).alias("m"), F.lit(r.sd or 1.0).alias("sd")) for r in pooled])
+    data = s.join(per_city, KEY, "left").withColumn("st", F.coalesce("st", common)).withColumn("xs", flat(scaled_x))
     model = fit_window_model(
         data.filter("split = 'train'"), F.col("xs"), F.array(F.col("y").cast("double")), 1, "climate", window,
         CLIMATE_FEATURES, reg_param=1e-2,
@@ -278,8 +297,7 @@ def climate_model_training(spark: SparkSession, data_dir: str, window: int = 8,
     )
     path = save_bundle(spark, model, scalers, {"split_seed": seed, "scaling": "standard per city"})
     out = metrics(pairs, ["split"]).withColumn("bundle", F.lit(path))
-    s.unpersist()
-    return out.select("split", "n", "mae", "rmse", "mse", "smape", "bundle")
+    return _reported(out.select("split", "n", "mae", "rmse", "mse", "smape", "bundle"), "climate_metrics", s)
 
 
 # --- model backtest ----------------------------------------------------------------------
@@ -331,5 +349,4 @@ def model_backtest(spark: SparkSession, data_dir: str, lookback: int = 12, horiz
         pairs_all = pairs if pairs_all is None else pairs_all.unionByName(pairs)
     if pairs_all is None:
         return spark.createDataFrame([], "city_id bigint, n bigint, mae double, rmse double, smape double")
-    out = metrics(pairs_all, KEY).select("city_id", "n", "mae", "rmse", "smape")
-    return out
+    return _reported(metrics(pairs_all, KEY).select("city_id", "n", "mae", "rmse", "smape"), "backtest_metrics", s, series)
