@@ -10,6 +10,9 @@ if other text stands under its key too.  Within a task, every byte then points t
 there, and pointers of greater depth are made of those found before.  Buckets of strings are refined by sorting on the
 pointers at later offsets, until each holds one string or copies of one.  Strings count as equal if their keys and
 buckets agree, which is 128 bits of hashes.
+
+A passage that very many documents hold between different text would gather all of that text under its key.  Segments
+under such a key are taken apart: each of their strings travels alone, under a key of its own, as a hash.
 """
 
 from __future__ import annotations
@@ -29,8 +32,10 @@ from sentinela.llm import words as W
 from sentinela.storage import write_version
 
 GRAM = 32
-#: Size of each of two bit maps: 32 MB, whatever the corpus holds.  A full map only lets more segments travel.
+#: Size of each of three bit maps: 32 MB, whatever the corpus holds.  A full map only lets more segments travel.
 MAP_BITS = 28
+#: Which map a key is in: all its segments are equal, some differ, or some differ and they are too many for one task.
+EQUAL, DIFFERENT, CROWDED = range(3)
 PLACE = np.uint64((1 << 30) - 1)
 #: Bytes of text, and hashes of q-grams, worked on at once: few enough for the processor's cache.
 SLICE_BYTES = 1 << 18
@@ -111,6 +116,12 @@ def _segments(data: np.ndarray, at: np.ndarray, length: int) -> Segments:
     return Segments(np.searchsorted(at, first, "right") - 1, first, n, key, _hash(grams, first, n + length - 1))
 
 
+def _strings(n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For segments of ``n`` strings each: the segment of every string, and its number there."""
+    of = np.repeat(np.arange(len(n)), n)
+    return of, np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
+
+
 def _refine(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """Which of the strings of ``length`` bytes at ``starts`` occur twice or more."""
     pointer, depth = _grams(data), GRAM
@@ -130,6 +141,19 @@ def _refine(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
+def _string_hashes(data: memoryview, start: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from each ``start`` on; starts ascend."""
+    out = np.zeros(len(start), np.uint64)
+    done = 0
+    while done < len(start):  # a stretch of text at a time
+        a = start[done]
+        upto = int(np.searchsorted(start, a + SLICE_BYTES))
+        grams = _grams(np.frombuffer(data[a : start[upto - 1] + length], np.uint8))
+        out[done:upto] = _hash(grams, start[done:upto] - a, np.full(upto - done, length))
+        done = upto
+    return out
+
+
 def _all_segments(text: pa.Array, length: int) -> Segments:
     """Segments of a column, with places counted from its first byte."""
     out, texts, size = [_segments(np.zeros(0, np.uint8), np.zeros(1, np.int64), length)], 0, 0
@@ -156,7 +180,10 @@ def _key_reader(length: int):
 
 
 def _segment_reader(length: int, maps: Broadcast):
-    """The segments whose key occurs twice or more, with their bytes if different segments have that key."""
+    """The segments whose key occurs twice or more, with their bytes if different segments have that key.
+
+    Those under a crowded key are replaced by segments of one string, whose keys and hashes are made of all its bytes.
+    """
 
     def held(bits: np.ndarray, key: np.ndarray) -> np.ndarray:
         bit = key & np.uint64((1 << MAP_BITS) - 1)
@@ -165,15 +192,24 @@ def _segment_reader(length: int, maps: Broadcast):
     @arrow_udf(returnType="array<struct<key: long, whole: long, first: long, n: long, twice: boolean, bytes: binary>>")
     def segments(text: pa.Array) -> pa.Array:
         s, (data, at) = _all_segments(text, length), W.utf8(text)
-        mixed = held(maps.value[1], s.key)
-        go = np.flatnonzero(mixed | held(maps.value[0], s.key))
+        raw = memoryview(data[at[0] :])
+        crowded = held(maps.value[CROWDED], s.key)
+        mixed = held(maps.value[DIFFERENT], s.key) & ~crowded
+        go = np.flatnonzero(crowded | mixed | held(maps.value[EQUAL], s.key))
+        if crowded.any():
+            string, number = _strings(np.where(crowded[go], s.n[go], 1))
+            go = go[string]
+            alone = crowded[go]
+            s = Segments(s.of[go], s.first[go] + number, np.where(alone, 1, s.n[go]), s.key[go], s.whole[go])
+            s.whole[alone] = _string_hashes(raw, s.first[alone], length)
+            s.key[alone] = W._mix(s.key[alone] + s.whole[alone] * W.ROLL)
+            mixed, go = mixed[go], np.arange(len(go))
         of, first, n, key, whole, mixed = s.of[go], s.first[go], s.n[go], s.key[go], s.whole[go], mixed[go]
         # Of equal segments the first stands for all; the others are settled and go to any task.
         _, lead, which, count = np.unique(key ^ (whole * W.ROLL), return_index=True, return_inverse=True, return_counts=True)
         leads = np.zeros(len(go), bool)
         leads[lead] = True
         key = np.where(leads, key, W._mix(key + first.astype(np.uint64) * W.ROLL))
-        raw = memoryview(data[at[0] :])
         parts = [bytes(raw[a : a + m + length - 1]) if b else None for a, m, b in zip(first.tolist(), n.tolist(), (mixed & leads).tolist())]
         columns = (key.view(np.int64), whole.view(np.int64), first + at[0] - at[of], n, count[which] > 1, parts)
         return _lists(of, len(text), {name: pa.array(c, kind) for (name, kind), c in zip(FOUND.items(), columns)})
@@ -190,8 +226,7 @@ def _find_repeats(length: int):
         """What different segments have in common."""
         row, key, first, n, known = (np.array([x[k] for x in parts]) for k in range(5))
         begin = np.cumsum(n + length - 1) - (n + length - 1)
-        of = np.repeat(np.arange(len(n)), n)
-        inside = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
+        of, inside = _strings(n)
         data = np.frombuffer(b"".join(x[5] for x in parts), np.uint8)
         hit = np.flatnonzero(_refine(data, begin[of] + inside, length) & ~known[of])
         new = np.ones(len(hit), bool)
@@ -232,11 +267,14 @@ def _find_repeats(length: int):
     return find
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text", crowd: int = 4096
+) -> DataFrame:
     """Return ``id_col``, ``kept`` (the bytes that are left), ``n_bytes``, ``n_removed`` and ``n_spans`` of each document.
 
     Strings are compared as they stand in the input, never across documents; all occurrences go, the first included.
     Null texts are empty, and texts under ``length`` bytes stay whole.  Repeated rows are documents of their own.
+    ``crowd`` is the number of segments that one task may compare byte for byte; it does not change the result.
     """
     # Written once, as the numbers of the rows must be the same each time the texts are read.
     text = write_version(
@@ -247,13 +285,14 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     keys = (
         text.select(F.inline(_key_reader(length)("text")))
         .groupBy("key").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed")).where("n > 1")
-        .select("mixed", F.bitmap_bucket_number(bit).alias("block"), F.bitmap_bit_position(bit).alias("place"))
+        .withColumn("map", F.when(~F.col("mixed"), EQUAL).when(F.col("n") <= crowd, DIFFERENT).otherwise(CROWDED))
+        .select("map", F.bitmap_bucket_number(bit).alias("block"), F.bitmap_bit_position(bit).alias("place"))
     )
     # Dealt by block first, so that each part of a map is made once.
-    blocks = keys.repartition("mixed", "block").groupBy("mixed", "block").agg(F.bitmap_construct_agg("place").alias("bits")).toArrow()
-    maps = np.zeros((2, (1 << MAP_BITS) // 8), np.uint8)
-    for mixed, block, part in zip(*(c.to_pylist() for c in blocks.columns)):
-        maps[int(mixed), (block - 1) * len(part) : block * len(part)] = np.frombuffer(part, np.uint8)
+    blocks = keys.repartition("map", "block").groupBy("map", "block").agg(F.bitmap_construct_agg("place").alias("bits")).toArrow()
+    maps = np.zeros((3, (1 << MAP_BITS) // 8), np.uint8)
+    for which, block, part in zip(*(c.to_pylist() for c in blocks.columns)):
+        maps[which, (block - 1) * len(part) : block * len(part)] = np.frombuffer(part, np.uint8)
 
     read = _segment_reader(length, docs.sparkSession.sparkContext.broadcast(maps))
     spans = (

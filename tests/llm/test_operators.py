@@ -160,8 +160,13 @@ def test_token_files_round_trip(docs, tmp_path):
     assert tokens.tolist() == [32, 33, 34, 35, 36, 0, 0, 0] and mask.to_pylist() == [True] * 5 + [False] * 3
 
 
-def test_repeated_passages(docs):
-    rows = remove_repeats(docs, length=100).collect()
+@pytest.mark.parametrize("crowd", [4096, 1])
+def test_repeated_passages(docs, crowd):
+    # A made-up notice, shorter and longer than the strings compared, between different text in many documents.
+    notice = prose(50, 40)
+    held = [(100 + k, f"{prose(60 + k, 30)} {notice[: 90 + 5 * k]} {prose(90 + k, 30)}", None, "", "") for k in range(20)]
+    docs = docs.unionByName(docs.sparkSession.createDataFrame(held, docs.schema))
+    rows = remove_repeats(docs, length=100, crowd=crowd).collect()
     texts = [(r.text or "").encode() for r in docs.collect()]
     seen = Counter(t[k : k + 100] for t in texts for k in range(len(t) - 99))
     expected = []
