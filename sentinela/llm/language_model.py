@@ -3,7 +3,9 @@
 A small network predicts every word of a text from the words on both sides of it, as if it were masked; the sum of the
 log-probabilities of the true words scores the document.  Words fall into a fixed number of classes: the most frequent
 have one each, the others share the rest by hash.  With so few classes, all windows of the corpus can be counted by
-Spark, and the network is trained in NumPy on these counts, which stand for every window of every document.
+Spark, and the network is trained in NumPy on these counts, which stand for every window of every document.  What the
+network says of a class is divided among its words by their share of all words in it, so that a rare word costs more
+than a common one.
 """
 
 from __future__ import annotations
@@ -33,16 +35,14 @@ def _buckets(text: pa.Array) -> Iterator[tuple[np.ndarray, W.Words]]:
         yield (W.hashes(data, w) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), w
 
 
-def _windows(text: pa.Array, classes: np.ndarray) -> Iterator[tuple[np.ndarray, W.Words]]:
-    """For each word, the number of its window: the classes to its left, its own and to its right."""
-    for bucket, w in _buckets(text):
-        own = classes[bucket]
-        left, right = np.zeros_like(own), np.zeros_like(own)
-        left[1:], right[:-1] = own[:-1], own[1:]
-        full = w.first[:-1] < w.first[1:]
-        left[w.first[:-1][full]] = 0
-        right[w.first[1:][full] - 1] = 0
-        yield (left * CLASSES + right) * CLASSES + own, w
+def _windows(own: np.ndarray, w: W.Words) -> np.ndarray:
+    """For each word, the number of its window: the classes to its left, to its right and its own."""
+    left, right = np.zeros_like(own), np.zeros_like(own)
+    left[1:], right[:-1] = own[:-1], own[1:]
+    full = w.first[:-1] < w.first[1:]
+    left[w.first[:-1][full]] = 0
+    right[w.first[1:][full] - 1] = 0
+    return (left * CLASSES + right) * CLASSES + own
 
 
 def _count(texts: DataFrame, size: int, numbers) -> np.ndarray:
@@ -69,6 +69,12 @@ def word_classes(bucket_counts: np.ndarray) -> np.ndarray:
     return classes
 
 
+def log_shares(bucket_counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Log of the share that each bucket has of the words in its class; an unseen bucket counts as seen once."""
+    counts = np.maximum(bucket_counts, 1).astype(float)
+    return np.log(counts / np.bincount(classes, counts)[classes])
+
+
 class WindowNetwork:
     """Predicts a word's class from its neighbours: embeddings of both, summed, through tanh to a softmax."""
 
@@ -112,17 +118,19 @@ def score_documents(docs: DataFrame, text_col: str = "text", steps: int = 150) -
     that have the name of a result are replaced.
     """
     texts = docs.select(F.col(text_col).alias("text"))
-    classes = word_classes(_count(texts, 1 << BUCKET_BITS, _buckets))
-    counts = _count(texts, CLASSES**3, lambda text: _windows(text, classes))
+    frequency = _count(texts, 1 << BUCKET_BITS, _buckets)
+    classes = word_classes(frequency)
+    counts = _count(texts, CLASSES**3, lambda text: ((_windows(classes[b], w), w) for b, w in _buckets(text)))
     table = WindowNetwork().fit(counts, steps).log_probabilities().ravel()
-    shared = docs.sparkSession.sparkContext.broadcast((classes, table))
+    shared = docs.sparkSession.sparkContext.broadcast((classes, table, log_shares(frequency, classes)))
 
     @arrow_udf(returnType="n_words long, log_likelihood double")
     def scored(text: pa.Array) -> pa.Array:
-        classes, table = shared.value
+        classes, table, share = shared.value
         n, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
-        for window, w in _windows(text, classes):
-            before = np.concatenate([[0.0], np.cumsum(table[window], dtype=np.float64)])
+        for bucket, w in _buckets(text):
+            log = table[_windows(classes[bucket], w)] + share[bucket]
+            before = np.concatenate([[0.0], np.cumsum(log, dtype=np.float64)])
             n.append(w.per_text)
             sums.append(np.diff(before[w.first]))
         return pa.StructArray.from_arrays([pa.array(np.concatenate(n)), pa.array(np.concatenate(sums))], ["n_words", "log_likelihood"])

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from sentinela.llm import decontaminate
 from sentinela.llm.html_text import extract_main_text, main_text
-from sentinela.llm.language_model import score_documents
+from sentinela.llm.language_model import BUCKET_BITS, log_shares, score_documents, word_classes
 from sentinela.llm.mixing import count_words, mix_sources, take
 from sentinela.llm.quality_classifier import score_quality
 from sentinela.llm.quality_rules import with_quality_rules
@@ -199,6 +199,15 @@ def test_language_model_prefers_word_order(spark):
     assert [(r.n_words, r.log_likelihood, r.mean_log_likelihood) for r in rows[51:]] == [(0, 0.0, None)] * 2
 
 
+def test_language_model_charges_rare_words_more(spark):
+    counts = np.zeros(1 << BUCKET_BITS, np.int64)
+    counts[:200] = np.arange(1000, 800, -1)
+    classes = word_classes(counts)
+    share = log_shares(counts, classes)
+    assert np.allclose(np.bincount(classes, np.exp(share))[1:], 1)
+    assert share[0] == 0 > share[150] > share[60_000]
+
+
 def test_main_text(spark):
     page = (
         "<body><nav><a href=/>Home</a></nav><article><h1>T &amp; U</h1><p>One\n two&nbsp;<a href=q>link</a>.<p>Three<script>x</script>"
