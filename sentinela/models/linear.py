@@ -188,21 +188,16 @@ def metrics(pairs: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def trial_table(n_trials: int, seed: int = 42) -> list[dict]:
-    """Seeded random trials over the search space: lookback 6–24 step 2, units
-    32–256 step 32, dropout 0–0.5 and learning rate 1e-4–5e-3 (log scale).
-
-    The linear learner uses the learning rate as its ridge penalty and the
-    dropout as its elastic-net mixing; units only matters to a recurrent learner
-    and is recorded with the trial.
-    """
+    """Seeded random trials for boosted trees: lookback 6–24 step 2, depth of a tree 2–5, share of the rows each tree
+    sees 0.5–1 and learning rate 0.03–0.5 (log scale)."""
     rnd = random.Random(seed)
     trials = []
     for t in range(n_trials):
         trials.append({
             "trial": t,
             "lookback": rnd.randrange(6, 25, 2),
-            "units": rnd.randrange(32, 257, 32),
-            "dropout": rnd.uniform(0.0, 0.5),
-            "learning_rate": math.exp(rnd.uniform(math.log(1e-4), math.log(5e-3))),
+            "max_depth": rnd.randint(2, 5),
+            "row_share": rnd.uniform(0.5, 1.0),
+            "learning_rate": math.exp(rnd.uniform(math.log(0.03), math.log(0.5))),
         })
     return trials

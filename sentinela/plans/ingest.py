@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,14 +46,18 @@ def _records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "case_reports"), read_table(spark, data_dir, "municipalities")
 
 
+def _write_judged_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge all case records and write them once, loadable and quarantined ones in folders of their own."""
+    judged = cr.judged_records(*_records(spark, data_dir)).select(
+        "report_id", "municipality", "ibge_code", "city_id", "disease", "onset_date", "cases", "ingested_at", "reason",
+        F.col("reason").isNull().alias("loadable"),
+    )
+    return write_version(judged, "judged_case_records", partition_by=["loadable"])
+
+
 def load_case_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean case records, one per record; quarantined records are written aside."""
-    reports, munis = _records(spark, data_dir)
-    judged = cr.judged_records(reports, munis).persist(StorageLevel.MEMORY_AND_DISK)
-    write_version(cr.rejected_records(judged), "case_record_rejects")
-    clean = write_version(cr.clean_records(judged), "case_records")
-    judged.unpersist()
-    return clean
+    return cr.clean_records(_write_judged_records(spark, data_dir).filter("loadable"))
 
 
 def case_record_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,14 +76,9 @@ def weekly_case_batch(clean: DataFrame) -> DataFrame:
 def backfill_weekly_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll clean records up to Monday weeks and overwrite those weeks in the
     stored table; quarantined records are written aside."""
-    reports, munis = _records(spark, data_dir)
-    judged = cr.judged_records(reports, munis).persist(StorageLevel.MEMORY_AND_DISK)
-    write_version(cr.rejected_records(judged), "case_record_rejects")
+    clean = load_case_reports(spark, data_dir)
     stored = read_table(spark, data_dir, "weekly_cases")
-    merged = overwrite_upsert(stored, weekly_case_batch(cr.clean_records(judged)), KEY, CASE_VALUES)
-    out = write_version(merged, "weekly_cases")
-    judged.unpersist()
-    return out
+    return write_version(overwrite_upsert(stored, weekly_case_batch(clean), KEY, CASE_VALUES), "weekly_cases")
 
 
 def weekly_disease_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,21 +101,16 @@ def rebuild_weekly_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_cases_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Weekly totals known at ``as_of`` against totals known now."""
     reports, munis = _records(spark, data_dir)
+    loadable = cr.judge(cr.versions_now_and_then(reports, as_of), munis).filter(F.col("reason").isNull())
 
-    def weekly(rows: DataFrame, name: str) -> DataFrame:
-        clean = cr.load_case_reports(rows, munis)
-        return clean.groupBy("city_id", monday_start("onset_date").alias("date")).agg(F.sum("cases").alias(name))
+    def total(which: str):
+        return F.sum(F.when(F.col(which), F.coalesce("cases", F.lit(0))).otherwise(0)).alias
 
-    final = weekly(reports, "cases_final")
-    past = weekly(reports.filter(F.col("ingested_at") <= F.lit(as_of)), "cases_as_of")
     cutoff = as_of.astimezone(dt.timezone.utc).date()
-    out = final.join(past, KEY, "full").filter(F.col("date") <= F.lit(cutoff))
-    return out.select(
-        "city_id",
-        "date",
-        F.coalesce("cases_as_of", F.lit(0)).alias("cases_as_of"),
-        F.coalesce("cases_final", F.lit(0)).alias("cases_final"),
-    ).withColumn("delta", F.col("cases_final") - F.col("cases_as_of"))
+    weekly = loadable.groupBy("city_id", monday_start("onset_date").alias("date")).agg(
+        total("was_last")("cases_as_of"), total("is_last")("cases_final")
+    )
+    return weekly.filter(F.col("date") <= F.lit(cutoff)).withColumn("delta", F.col("cases_final") - F.col("cases_as_of"))
 
 
 def coded_extract_weekly_upsert(spark: SparkSession, data_dir: str, start: dt.date = INGEST_START) -> DataFrame:

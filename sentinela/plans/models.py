@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -171,8 +174,8 @@ def latest_window_scoring(
 ) -> DataFrame:
     """Each municipality's latest complete window scored with a saved
     multi-horizon bundle (its coefficients and scalers are read back from the
-    bundle): one row per (city, step) with the forecast date.  Without
-    ``bundle`` the model is trained and saved first."""
+    bundle): one row per (city, step) with the forecast date; counts are never
+    below 0.  Without ``bundle`` the model is trained and saved first."""
     if bundle is None:
         s, _, _, bundle = _train_multi_horizon(spark, data_dir, lookback, horizon)
         s.unpersist()
@@ -201,7 +204,7 @@ def latest_window_scoring(
         *KEY,
         (F.col("_i") + 1).cast("int").alias("step"),
         F.date_add("last_date", (F.col("_i") + 1) * 7).alias("date"),
-        "yhat",
+        F.greatest("yhat", F.lit(0.0)).alias("yhat"),
     )
 
 
@@ -219,48 +222,60 @@ def _tuned_samples(spark: SparkSession, data_dir: str, max_lookback: int) -> Dat
     return rows.select(*KEY, "date", x.alias("x"), F.col("cases").alias("y")).filter(F.size("x") == max_lookback)
 
 
-def hyperparameter_search(spark: SparkSession, data_dir: str, n_trials: int = 25, seed: int = 42) -> DataFrame:
-    """Seeded search minimizing validation MAE of the tuned one-step model
-    (lookback weeks of cases and weather in, next week's cases out).
+def boosted_tree_error(train: DataFrame, validation: DataFrame, x: Column, trial: dict, n_trees: int, seed: int) -> float | None:
+    """Mean absolute validation error of boosted trees with the parameters of ``trial``."""
+    rows = lambda df: df.select(array_to_vector(x).alias("features"), F.col("y").alias("label"))
+    trees = GBTRegressor(
+        maxIter=n_trees, maxDepth=trial["max_depth"], subsamplingRate=trial["row_share"], stepSize=trial["learning_rate"],
+        seed=seed,
+    ).fit(rows(train))
+    return trees.transform(rows(validation)).agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0]
 
-    A trial uses only cities with more than lookback + 16 rows and is pruned
-    when fewer than 64 training or 32 validation samples remain, or when its
-    error is not finite.  Returns every trial; ``is_best`` marks the kept one.
+
+def hyperparameter_search(
+    spark: SparkSession, data_dir: str, n_trials: int = 25, seed: int = 42, n_trees: int = 10, at_once: int = 4
+) -> DataFrame:
+    """Seeded search for the boosted trees with the least validation error (weeks of cases and weather in, next week's
+    cases out) over lookback, depth, row share and learning rate.
+
+    A trial uses only cities with more than lookback + 16 rows and is pruned when fewer than 64 training or 32
+    validation samples remain, or when its error is not finite.  ``at_once`` trials run side by side.  Returns every
+    trial; ``is_best`` marks the kept one.
     """
     max_lb = 24
     base = _tail_split(_tuned_samples(spark, data_dir, max_lb), "date")
     base = base.withColumn("_rows", F.count("*").over(Window.partitionBy(*KEY)) + max_lb)
     base = base.persist(StorageLevel.MEMORY_AND_DISK)
-    results = []
-    for t in trial_table(n_trials, seed):
+    trials = trial_table(n_trials, seed)
+    lookbacks = sorted({t["lookback"] for t in trials})
+    # Samples of each split for every lookback, from one pass.
+    enough = base.agg(*[
+        (F.count_if((F.col("_rows") > lb + 16) & (F.col("split") == split)) >= least).alias(f"{split}_{lb}")
+        for lb in lookbacks for split, least in (("train", 64), ("validation", 32))
+    ]).first()
+
+    def run(t: dict) -> float | None:
         lb = t["lookback"]
-        x = flat(F.slice("x", max_lb - lb + 1, lb))
+        if not (enough[f"train_{lb}"] and enough[f"validation_{lb}"]):
+            return None
         usable = base.filter(F.col("_rows") > lb + 16)
-        counts = {r["split"]: r["count"] for r in usable.groupBy("split").count().collect()}
-        row = (t["trial"], lb, t["units"], t["dropout"], t["learning_rate"])
-        if counts.get("train", 0) < 64 or counts.get("validation", 0) < 32:
-            results.append((*row, "pruned", None))
-            continue
-        model = fit_window_model(
-            usable.filter("split = 'train'"), x, F.array("y"), 1, f"tuned_{t['trial']}", lb,
-            ["cases", "temp", "prec", "umid"], reg_param=t["learning_rate"], elastic_net=t["dropout"],
-        )
-        mae = (
-            usable.filter("split = 'validation'")
-            .select(F.avg(F.abs(F.col("y") - model.predict_column(x)[0])).alias("mae"))
-            .first()[0]
-        )
-        state = "complete" if mae is not None and math.isfinite(mae) else "pruned"
-        results.append((*row, state, mae if state == "complete" else None))
+        train, validation = (usable.filter(F.col("split") == split) for split in ("train", "validation"))
+        mae = boosted_tree_error(train, validation, flat(F.slice("x", max_lb - lb + 1, lb)), t, n_trees, seed)
+        return mae if mae is not None and math.isfinite(mae) else None
+
+    with ThreadPoolExecutor(at_once) as pool:
+        errors = list(pool.map(inheritable_thread_target(spark)(run), trials))
     base.unpersist()
-    done = [r for r in results if r[5] == "complete"]
-    best = min(done, key=lambda r: r[6])[0] if done else None
-    trials = spark.createDataFrame(
-        [(*r, r[0] == best) for r in results],
-        "trial int, lookback int, units int, dropout double, learning_rate double, state string, "
+    best = min((e for e in errors if e is not None), default=None)
+    kept = errors.index(best) if best is not None else None
+    rows = [
+        (*t.values(), "pruned" if e is None else "complete", e, k == kept) for k, (t, e) in enumerate(zip(trials, errors))
+    ]
+    return write_version(spark.createDataFrame(
+        rows,
+        "trial int, lookback int, max_depth int, row_share double, learning_rate double, state string, "
         "val_mae double, is_best boolean",
-    )
-    return write_version(trials, "hyperparameter_trials")
+    ), "hyperparameter_trials")
 
 
 # --- climate model ---------------------------------------------------------------------

@@ -60,9 +60,6 @@ def version_order() -> list[Column]:
         F.col("onset_date").asc_nulls_last(),
         F.col("municipality").asc_nulls_last(),
         F.col("ibge_code").asc_nulls_last(),
-        F.col("epi_year").asc_nulls_last(),
-        F.col("epi_week").asc_nulls_last(),
-        F.col("source_id").asc_nulls_last(),
         F.col("cases").asc_nulls_last(),
     ]
 
@@ -75,6 +72,21 @@ def latest_versions(reports: DataFrame) -> DataFrame:
     return reports.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
+def versions_now_and_then(reports: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Per report_id, the version that :func:`latest_versions` picks (``is_last``) and the one it would have picked at
+    ``as_of`` (``was_last``), from one shuffle; a record whose version has not changed gives one row."""
+    w = Window.partitionBy("report_id").orderBy(*version_order())
+    known = F.coalesce(F.col("ingested_at") <= F.lit(as_of), F.lit(False))
+    so_far = F.sum(known.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = reports.withColumn("_rn", F.row_number().over(w)).withColumn("_known", so_far)
+    return (
+        ranked.withColumn("is_last", F.col("_rn") == 1)
+        .withColumn("was_last", known & (F.col("_known") == 1))
+        .filter("is_last OR was_last")
+        .drop("_rn", "_known")
+    )
+
+
 def city_lookup(municipalities: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Two small lookup tables: code -> city_id, and name key -> city_id for keys
     held by exactly one municipality."""
@@ -125,9 +137,15 @@ def judged_records(
     reports: DataFrame, municipalities: DataFrame, lookups: tuple[DataFrame, DataFrame] | None = None
 ) -> DataFrame:
     """Latest version of every record with its resolved city and reject reason
-    (null for loadable records).  Persist it when both outputs are needed."""
-    resolved = resolve_city(latest_versions(reports), municipalities, lookups=lookups)
-    return resolved.withColumn("reason", _reject_reason())
+    (null for loadable records).  Write it when both outputs are needed."""
+    return judge(latest_versions(reports), municipalities, lookups)
+
+
+def judge(
+    versions: DataFrame, municipalities: DataFrame, lookups: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
+    """Add ``city_id`` and ``reason`` to chosen record versions."""
+    return resolve_city(versions, municipalities, lookups=lookups).withColumn("reason", _reject_reason())
 
 
 def clean_records(judged: DataFrame) -> DataFrame:
@@ -152,9 +170,3 @@ def load_case_reports(
 ) -> DataFrame:
     """One clean row per record, resolved to a municipality, with a canonical disease."""
     return clean_records(judged_records(reports, municipalities, lookups))
-
-
-def split_case_reports(reports: DataFrame, municipalities: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Clean rows and quarantined rows from one judgement of the records."""
-    judged = judged_records(reports, municipalities)
-    return clean_records(judged), rejected_records(judged)

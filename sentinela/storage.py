@@ -13,6 +13,7 @@ import os
 import tempfile
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,9 +50,12 @@ def new_version_path(spark: SparkSession, table: str, root: str | None = None) -
     return f"{base}/{table}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
 
 
-def write_version(df: DataFrame, table: str, root: str | None = None, fmt: str = "parquet") -> DataFrame:
+def write_version(
+    df: DataFrame, table: str, root: str | None = None, fmt: str = "parquet", partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Write ``df`` as a new version of ``table`` and return the written data."""
     spark = df.sparkSession
     path = new_version_path(spark, table, root)
-    df.write.format(fmt).mode("errorifexists").save(path)
-    return spark.read.format(fmt).load(path)
+    df.write.format(fmt).mode("errorifexists").partitionBy(*partition_by).save(path)
+    # With the schema given, a table without rows can be read back too.
+    return spark.read.format(fmt).schema(df.schema).load(path)
