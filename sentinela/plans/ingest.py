@@ -25,12 +25,14 @@ from sentinela.operators.merge import (
     overwrite_upsert,
 )
 from sentinela.operators.rollup import dense_weekly
+from sentinela.plans.dashboard import weekly_csv_export
 from sentinela.plans.features import station_cities
+from sentinela.sources import case_files, feed, stations
 from sentinela.sources import case_reports as cr
-from sentinela.sources import feed, stations
+from sentinela.sources.files import read_lines
 from sentinela.sources.payloads import decode_weather_archive
 from sentinela.sources.tables import CLIMATE, RAW_CASES, SCHEMAS, read_table
-from sentinela.storage import write_version
+from sentinela.storage import new_version_path, write_version
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +62,26 @@ def load_case_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return cr.clean_records(_write_judged_records(spark, data_dir).filter("loadable"))
 
 
+def load_case_files(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Load a folder of weekly case files with any accepted headers: city_id, date, cases.
+
+    The city is that of the file's ``city_id=`` folder, or the only municipality with the name in the row; rows of
+    neither are left out.  Without ``path`` the stored weekly series are exported first and read back.
+    """
+    if path is None:
+        path = new_version_path(spark, "weekly_csv_export")
+        weekly_csv_export(spark, data_dir, path)
+    rows = case_files.read_case_rows(read_lines(spark, path, whole_path=True))
+    folder = F.nullif(F.regexp_extract("file_name", r"/city_id=(\d+)/", 1), F.lit(""))
+    _, by_name = cr.city_lookup(read_table(spark, data_dir, "municipalities"))
+    keyed = rows.withColumn("_folder", folder).withColumn(
+        "_key", F.when(F.col("_folder").isNull(), canon_key("city")).otherwise(F.concat(F.lit("#"), F.col("_folder")))
+    )
+    return keyed.join(by_name, "_key", "left").select(
+        F.coalesce(F.col("_folder").cast("bigint"), "_name_city").alias("city_id"), "date", "cases"
+    ).filter(F.col("city_id").isNotNull())
+
+
 def case_record_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that cannot be loaded, each with the first reason that applies."""
     reports, munis = _records(spark, data_dir)
@@ -226,7 +248,7 @@ def archive_daily(payloads: DataFrame) -> DataFrame:
     def latest(m: str):
         return F.max(F.when(F.col(m).isNotNull(), F.struct("requested_at", m)))[m].alias(m)
 
-    return days.groupBy("city_id", "date").agg(*[latest(m) for m in WEATHER_VALUES])
+    return days.filter(F.col("date").isNotNull()).groupBy("city_id", "date").agg(*[latest(m) for m in WEATHER_VALUES])
 
 
 def archive_weather_to_weekly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,15 +107,17 @@ def resolve_city(
     name_fallback: bool = True,
     lookups: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
-    """Add ``city_id``: by the normalized code first, else by the unique name key.
+    """Add ``city_id`` to records (with a ``report_id``): by the normalized code first, else by the unique name key.
     ``lookups`` may pass prepared (and cached) :func:`city_lookup` tables."""
     by_code, by_name = lookups or city_lookup(municipalities)
     out = records.withColumn("_code", delivered_code("ibge_code")).join(by_code, "_code", "left")
     if name_fallback:
-        # The name key (several regular expressions) is only needed where the code failed.
-        out = out.withColumn("_key", F.when(F.col("_code_city").isNull(), canon_key("municipality"))).join(
-            by_name, "_key", "left"
-        )
+        # The name key (several regular expressions) is only needed where the code failed.  The other records get keys
+        # that match no name, so that a shuffle spreads them instead of sending all nulls to one task.
+        spread = F.concat(F.lit("#"), F.col("report_id").cast("string"))
+        out = out.withColumn(
+            "_key", F.when(F.col("_code_city").isNull(), canon_key("municipality")).otherwise(spread)
+        ).join(by_name.filter(~F.col("_key").startswith("#")), "_key", "left")
         city = F.coalesce("_code_city", "_name_city")
         drop = ["_code", "_code_city", "_key", "_name_city"]
     else:

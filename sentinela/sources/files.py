@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_lines(spark: SparkSession, path: str, glob: str = "*.csv", recursive: bool = True) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, glob: str = "*.csv", recursive: bool = True, whole_path: bool = False) -> DataFrame:
     """Every line of every file under ``path`` matching ``glob``.
 
-    Columns: file_name (base name), line_no (1-based), line (without the line
+    Columns: file_name (base name, or the whole path if ``whole_path``), line_no (1-based), line (without the line
     break; a trailing carriage return is removed).
     """
     files = (
@@ -33,7 +33,8 @@ def read_lines(spark: SparkSession, path: str, glob: str = "*.csv", recursive: b
     # One final line break ends the last line; it does not start another.
     body = F.regexp_replace(text, "\r?\n\\z", "")
     # Paths are URIs: percent-decode the base name, keeping literal '+'.
-    name = F.url_decode(F.replace(F.element_at(F.split("path", "/"), -1), F.lit("+"), F.lit("%2B")))
+    named = F.col("path") if whole_path else F.element_at(F.split("path", "/"), -1)
+    name = F.url_decode(F.replace(named, F.lit("+"), F.lit("%2B")))
     return files.select(name.alias("file_name"), F.posexplode(F.split(body, "\n")).alias("_i", "_line")).select(
         "file_name",
         (F.col("_i") + 1).cast("bigint").alias("line_no"),
