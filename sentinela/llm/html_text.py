@@ -2,7 +2,7 @@
 
 Every element gets a density: characters for each tag below it, adjusted for how many of them are links.  The element
 whose children have the greatest sum of densities holds the main text; the least density between it and the body is
-the threshold that other parts must reach to be taken too.  Elements that are never part of an article, by tag, role
+the threshold that the parts beside it must reach to be taken too.  Elements that are never part of an article, by tag, role
 or class name, are left out from the start.
 """
 
@@ -35,6 +35,7 @@ DROPPED_NAMES = frozenset(
     " promo promoted promotion related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 ARTICLE = frozenset(["article", "main"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6"
     " header hr html li main menu ol p pre section summary table tr ul".split()
@@ -150,13 +151,61 @@ def _measure(root: Element) -> list[Element]:
         found += element.children
     share = root.link_chars / max(root.chars, 1)
     for x in found:
-        if x.chars:
-            links, others = max(x.link_chars, 1), max(x.chars - x.link_chars, 1)
-            base = log(x.chars / others * x.link_chars + share * x.chars + e)
-            x.density = x.chars / max(x.tags, 1) * log(x.chars / links * max(x.tags, 1) / max(x.link_tags, 1) + 1) / log(base + 1)
+        x.density = _density(x, share)
     return found
 
 
+def _density(x: Element, share: float) -> float:
+    if not x.chars:
+        return 0.0
+    links, others = max(x.link_chars, 1), max(x.chars - x.link_chars, 1)
+    base = log(x.chars / others * x.link_chars + share * x.chars + e)
+    return x.chars / max(x.tags, 1) * log(x.chars / links * max(x.tags, 1) / max(x.link_tags, 1) + 1) / log(base + 1)
+
+
+def _parts(element: Element, pieces: list[str | None], share: float) -> list[Element]:
+    """The children of an element and, as elements without a tag, the text between them."""
+    parts, at = [], element.start
+    for child in [*element.children, None]:
+        end = child.start if child else element.end
+        if chars := sum(len(p.strip()) for p in pieces[at:end] if p):
+            loose = Element("", element, at, end, chars=chars)
+            loose.density = _density(loose, share)
+            parts.append(loose)
+        if child:
+            parts.append(child)
+            at = child.end
+    return parts
+
+
+def _is_heading(element: Element) -> bool:
+    while len(element.children) == 1 and element.children[0].chars == element.chars:
+        element = element.children[0]
+    return element.tag in HEADINGS
+
+
+def _beside(best: Element, threshold: float, pieces: list[str | None], share: float) -> list[Element]:
+    """The parts beside the best element, or beside one that holds it, that are dense enough.
+
+    Unless tags mark the article, the headings right before such parts and what stands between them belong to it too,
+    short as they may be, but not lists of links.
+    """
+    taken = []
+    for inner in _upwards(best):
+        if not inner.parent:
+            break
+        parts = _parts(inner.parent, pieces, share)
+        dense = [k for k, x in enumerate(parts) if x is inner or x.density >= threshold]
+        if best.tag not in ARTICLE:
+            first, last = dense[0], dense[-1]
+            dense += [k for k in range(first, last) if 2 * parts[k].link_chars < parts[k].chars]
+            while first and _is_heading(parts[first - 1]):
+                first -= 1
+                dense.append(first)
+        taken += [parts[k] for k in dense if parts[k] is not inner]
+    return taken
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: character references decoded, white space inside a block made one space, blocks in page
     order with a line feed between them.  Null, empty and text-free pages give an empty text."""
@@ -166,9 +215,11 @@ def main_text(html: str | None) -> str:
     path = list(_upwards(best))
     threshold = min(x.density for x in path)
     best = next((x for x in path if x.tag in ARTICLE), best)
+    share = elements[0].link_chars / max(elements[0].chars, 1)
 
-    # Other parts that are as dense as the way to the best one, and hold whole articles of their own, belong to it.
-    taken = [best] + [x for x in elements if x.tag in ARTICLE and x.density >= threshold and x not in path]
+    # Whole articles elsewhere on the page that are as dense belong to it as well.
+    taken = [best, *_beside(best, threshold, pieces, share)]
+    taken += [x for x in elements if x.tag in ARTICLE and x.density >= threshold and x not in path]
     inside = [False] * len(pieces)
     for x in taken:
         inside[x.start : x.end] = [True] * (x.end - x.start)

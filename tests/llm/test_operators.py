@@ -216,3 +216,11 @@ def test_main_text(spark):
     assert main_text(page) == "T & U\nOne two link.\nThree"
     out = extract_main_text(spark.createDataFrame([(1, page, "x"), (2, None, "x"), (3, "<p", "x")], "page_id int, html string, text string"))
     assert [(r.page_id, r.n_chars) for r in out.collect()][:2] == [(1, 25), (2, 0)]
+
+
+def test_main_text_of_plain_divs():
+    part = lambda letter, n: f"<div>{f'<p>{letter * 500}</p>' * n}</div>"
+    links = "<div><a href=1>More</a> <a href=2>Other</a></div>"
+    page = f"<body><div><h1>Title</h1>{part('a', 3)}{links}<h2>Next</h2>{part('b', 2)}</div>{links}<div>Imprint</div>"
+    assert main_text(page).split("\n") == ["Title", *["a" * 500] * 3, "Next", *["b" * 500] * 2]
+    assert main_text(f"<body><div>{'x' * 800}{part('a', 3)}{'y' * 800}</div>{links}").count("\n") == 4
