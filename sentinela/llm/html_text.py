@@ -2,8 +2,8 @@
 
 Every element gets a density: characters for each tag below it, adjusted for how many of them are links.  The element
 whose children have the greatest sum of densities holds the main text; the least density between it and the body is
-the threshold that the parts beside it must reach to be taken too.  Elements that are never part of an article, by tag, role
-or class name, are left out from the start.
+the threshold that the parts beside it must reach to be taken too.  Elements that are never part of an article, by tag,
+role or class name, are left out from the start, but not a form or a so named element that the whole article lies in.
 """
 
 from __future__ import annotations
@@ -27,13 +27,17 @@ NAME_PARTS = re.compile(r"[a-z]+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not markup.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-DROPPED = frozenset("aside button datalist dialog footer form head nav noscript object select svg template".split()) | RAW
+DROPPED = frozenset("aside button datalist dialog footer head nav noscript object select svg template".split()) | RAW
+#: What may stand in a head; anything else ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Parts of class names, ids and roles of what surrounds an article.
 DROPPED_NAMES = frozenset(
     "ad ads advert advertisement advertisements adverts alert banner breadcrumb breadcrumbs comment comments complementary"
     " consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice popup"
     " promo promoted promotion related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Names by which even a section of an article is not part of its text.
+READERS = re.compile(r"(?:disqus|comments?)(?:[-_]?(?:area|list|section|thread))?")
 ARTICLE = frozenset(["article", "main"])
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = frozenset(
@@ -51,6 +55,7 @@ class Element:
     start: int  # pieces of text before it
     end: int = 0
     dropped: bool = False
+    aside: bool = False  # dropped unless it holds the article
     chars: int = 0
     tags: int = 0
     link_chars: int = 0
@@ -62,12 +67,19 @@ class Element:
         return sum(c.density for c in self.children) or self.density
 
 
-def _is_dropped(tag: str, attributes: str, above: Element) -> bool:
-    if tag in DROPPED or tag == "header" and not any(x.tag in ARTICLE for x in _upwards(above)):
+def _is_dropped(tag: str, above: Element) -> bool:
+    return tag in DROPPED or tag == "header" and not any(x.tag in ARTICLE for x in _upwards(above))
+
+
+def _is_aside(tag: str, attributes: str, above: Element) -> bool:
+    if tag == "form":
         return True
-    if tag in ARTICLE or tag in ("html", "body") or "=" not in attributes:
+    if tag in ARTICLE or tag in HEADINGS or tag in ("html", "body") or "=" not in attributes:
         return False
-    return any(not DROPPED_NAMES.isdisjoint(NAME_PARTS.findall("".join(m).lower())) for m in NAMED.findall(attributes))
+    names = ["".join(m).lower() for m in NAMED.findall(attributes)]
+    if tag == "section" and any(x.tag in ARTICLE for x in _upwards(above)):
+        return any(READERS.fullmatch(n) for name in names for n in name.split())
+    return any(not DROPPED_NAMES.isdisjoint(NAME_PARTS.findall(name)) for name in names)
 
 
 def _upwards(element: Element | None):
@@ -76,26 +88,23 @@ def _upwards(element: Element | None):
         element = element.parent
 
 
-def _parse(html: str) -> tuple[Element, list[str | None]]:
-    """The tree of elements, and the text in pieces; None stands for the edge of a block."""
+def _parse(html: str) -> tuple[list[Element], list[str | None]]:
+    """All elements that are not dropped by tag, parents first, and the text in pieces; None stands for the edge of a
+    block.  Each element counts only the text and the empty tags that stand directly in it."""
     root = here = Element("", None, 0)
+    elements = [root]
     pieces: list[str | None] = []
 
     def close(element: Element) -> Element:
         element.end = len(pieces)
         if element.tag in BLOCKS:
             pieces.append(None)
-        above = element.parent
-        if not element.dropped:
-            link = element.tag == "a"
-            above.chars += element.chars
-            above.tags += element.tags + 1
-            above.link_chars += element.chars if link else element.link_chars
-            above.link_tags += element.link_tags + link
-            above.children.append(element)
-        return above
+        return element.parent
 
     def text(raw: str) -> None:
+        nonlocal here
+        if here.tag == "head" and raw.strip():
+            here = close(here)
         if raw and not here.dropped:
             raw = unescape(raw)
             pieces.append(raw)
@@ -115,6 +124,10 @@ def _parse(html: str) -> tuple[Element, list[str | None]]:
                     here = close(here)
                 here = close(here)
             continue
+        if here.tag == "head" and tag not in IN_HEAD or tag == "body" and any(x.tag == "head" for x in _upwards(here)):
+            while here.tag != "head":
+                here = close(here)
+            here = close(here)
         ended = {"p"} if tag in BLOCKS else ENDS.get(tag, ())
         if tag in ENDS:
             ended = ENDS[tag]
@@ -123,17 +136,19 @@ def _parse(html: str) -> tuple[Element, list[str | None]]:
                 while here is not x.parent:
                     here = close(here)
                 break
-            if x.tag in BLOCKS or x.dropped:
+            if x.tag in BLOCKS or x.dropped or x.aside:
                 break
         if tag in VOID:
             if not here.dropped:
                 here.tags += 1
                 pieces.append(None if tag == "hr" else " " if tag == "br" else "")
             continue
-        dropped = here.dropped or _is_dropped(tag, attributes, here)
+        dropped = here.dropped or _is_dropped(tag, here)
         if tag in BLOCKS or tag in ("td", "th"):
             pieces.append(None if tag in BLOCKS else " ")
-        here = Element(tag, here, len(pieces), dropped=dropped)
+        here = Element(tag, here, len(pieces), dropped=dropped, aside=not dropped and _is_aside(tag, attributes, here))
+        if not dropped:
+            elements.append(here)
         if tag in RAW:
             end = re.compile(f"</{re.escape(tag)}\\b", re.I).search(html, at)
             at = end.start() if end else len(html)
@@ -141,14 +156,56 @@ def _parse(html: str) -> tuple[Element, list[str | None]]:
     while here.parent:
         here = close(here)
     root.end = len(pieces)
-    return root, pieces
-
-
-def _measure(root: Element) -> list[Element]:
-    """Set the density of every element; return all of them, parents first."""
-    found = [root]
-    for element in found:
-        found += element.children
+    return elements, pieces
+
+
+def _keep_article(elements: list[Element]) -> None:
+    """Clear ``aside`` of the elements that hold the article: the only one tagged so, or nearly all text of the page."""
+    if not any(x.aside for x in elements):
+        return
+    held = {id(x): x.chars for x in elements}
+    for x in reversed(elements[1:]):
+        held[id(x.parent)] += held[id(x)]
+    size = lambda x: held[id(x)]
+    while True:
+        outside, free = [], {id(None)}  # what no element set aside holds
+        for x in elements:
+            if id(x.parent) in free and not x.aside:
+                free.add(id(x))
+                outside.append(x)
+        if any(x.tag in ARTICLE and size(x) for x in outside):
+            return
+        left = sum(x.chars for x in outside)
+        tagged = max((x for x in elements if x.tag in ARTICLE), key=size, default=None)
+        if tagged and size(tagged) > left:
+            for x in _upwards(tagged):
+                x.aside = False
+            return
+        largest = max((x for x in elements if x.aside), key=size, default=None)
+        if not largest or size(largest) <= 4 * left:
+            return
+        for x in _upwards(largest):
+            x.aside = False
+
+
+def _measure(elements: list[Element], pieces: list[str | None]) -> list[Element]:
+    """Drop what is set aside, with its text, and set the density of every other element; return these."""
+    found = []
+    for x in elements:
+        x.dropped = x.aside or x.parent is not None and x.parent.dropped
+        if not x.dropped:
+            found.append(x)
+            if x.parent:
+                x.parent.children.append(x)
+        elif x.aside:
+            pieces[x.start : x.end] = [p and "" for p in pieces[x.start : x.end]]
+    for x in reversed(found[1:]):
+        link, above = x.tag == "a", x.parent
+        above.chars += x.chars
+        above.tags += x.tags + 1
+        above.link_chars += x.chars if link else x.link_chars
+        above.link_tags += x.link_tags + link
+    root = found[0]
     share = root.link_chars / max(root.chars, 1)
     for x in found:
         x.density = _density(x, share)
@@ -209,8 +266,9 @@ def _beside(best: Element, threshold: float, pieces: list[str | None], share: fl
 def main_text(html: str | None) -> str:
     """The article of a page: character references decoded, white space inside a block made one space, blocks in page
     order with a line feed between them.  Null, empty and text-free pages give an empty text."""
-    root, pieces = _parse(html or "")
-    elements = _measure(root)
+    elements, pieces = _parse(html or "")
+    _keep_article(elements)
+    elements = _measure(elements, pieces)
     best = max(elements, key=Element.density_sum)
     path = list(_upwards(best))
     threshold = min(x.density for x in path)

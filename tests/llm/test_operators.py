@@ -224,3 +224,17 @@ def test_main_text_of_plain_divs():
     page = f"<body><div><h1>Title</h1>{part('a', 3)}{links}<h2>Next</h2>{part('b', 2)}</div>{links}<div>Imprint</div>"
     assert main_text(page).split("\n") == ["Title", *["a" * 500] * 3, "Next", *["b" * 500] * 2]
     assert main_text(f"<body><div>{'x' * 800}{part('a', 3)}{'y' * 800}</div>{links}").count("\n") == 4
+
+
+def test_main_text_keeps_what_holds_the_article():
+    body = f"<div><p>{'a' * 500}</p><p>{'b' * 500}</p></div>"
+    text = "a" * 500 + "\n" + "b" * 500
+    assert main_text(f"<head><title>T</title><meta charset=utf-8><body>{body}") == text
+    assert main_text(f"<head><title>T</title>{body}") == text
+    # The comments are made up for the test.
+    comments = f"<div class=comments><p>{'c' * 900}</p></div>"
+    assert main_text(f"<body><form action=/>{body}{comments}</form>") == text
+    assert main_text(f"<body><div class='content-with-sidebar'><article>{body}</article><div class=sidebar>Side</div></div>") == text
+    assert main_text(f"<body><article>{body}</article><div class=related><article><p>{'d' * 3000}</p></article></div>") == text
+    inside = "<h2 id=social-impact>Impact</h2><section id=related-work><p>Work</section><section id=comments><p>Comment</section>"
+    assert main_text(f"<body><article>{body}{inside}</article>") == text + "\nImpact\nWork"
