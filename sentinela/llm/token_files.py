@@ -29,7 +29,7 @@ SEQUENCE_TOKENS = 2048
 SEQUENCES_PER_BATCH = 512
 #: Words whose ids a Python worker remembers.
 REMEMBERED_WORDS = 1_000_000
-#: Characters that never belong to the same token as a letter before them.
+#: Characters that never belong to the same token as a letter before them; they may share one with a combining mark.
 PUNCTUATION = ".,*&%$#!"
 
 
@@ -47,8 +47,13 @@ class WordEncoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {"": b""}
 
+    def _is_letters(self, stem: str) -> bool:
+        """Whether the tokenizer sees letters alone: it may turn one letter into another and a combining mark."""
+        normalizer = self.tokenizer.normalizer
+        return stem.isalpha() and (stem.isascii() or normalizer is None or normalizer.normalize_str(stem).isalpha())
+
     def _learn(self, words: set[str]) -> None:
-        parts = {w: (stem, w[len(stem) :]) for w in words if (stem := w.rstrip(PUNCTUATION)) != w and stem.isalpha()}
+        parts = {w: (stem, w[len(stem) :]) for w in words if (stem := w.rstrip(PUNCTUATION)) != w and self._is_letters(stem)}
         new = [w for w in {*(words - parts.keys()), *(p for pair in parts.values() for p in pair)} if w not in self.known]
         for k in range(0, len(new), 4096):
             some = new[k : k + 4096]

@@ -144,6 +144,9 @@ def test_shards(docs):
 def test_token_files_round_trip(docs, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, start = Tokenizer.from_file(path), 0
+    # Last letters that become a letter and a combining mark.
+    marked = [(200, "YEN\u0130 PART\u0130S\u0130. Son", None, "", ""), (201, "\u0915\u0958, \u0915\u0958! \u05d0\u05e9\ufb2a.", None, "", "")]
+    docs = docs.unionByName(docs.sparkSession.createDataFrame(marked, docs.schema))
     rows = with_checksums(write_tokens(docs, path, end_id=1)).orderBy("start").collect()
     encode = lambda t: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1]
     sums = Counter(zlib.crc32(np.array(encode(r.text), "<u4").tobytes()) for r in docs.collect())
