@@ -1,11 +1,11 @@
 """Scoring documents by masked pseudo-likelihood.
 
 A small network predicts every word of a text from the words on both sides of it, as if it were masked; the sum of the
-log-probabilities of the true words scores the document.  Words fall into a fixed number of classes: the most frequent
-have one each, the others share the rest by hash.  With so few classes, all windows of the corpus can be counted by
-Spark, and the network is trained in NumPy on these counts, which stand for every window of every document.  What the
-network says of a class is divided among its words by their share of all words in it, so that a rare word costs more
-than a common one.
+log-probabilities of the true words scores the document.  The vocabulary grows with the corpus: its most frequent words
+have a class each, the others share further classes by hash.  A word's class is predicted in two steps, first a group of
+classes and then the class in it, so that the work grows with the square root of the vocabulary only.  Every partition
+trains on all windows of its texts, and Spark sums what the partitions learned.  What the network says of a shared class
+is divided among its words by their share of all words in it, so that a rare word costs more than a common one.
 """
 
 from __future__ import annotations
@@ -21,28 +21,34 @@ from pyspark.sql.functions import arrow_udf
 from sentinela.llm import words as W
 from sentinela.llm.columns import with_fields
 
-#: Class 0 is the edge of a text; then frequent words, then the shared classes.
+#: The least number of words with a class of their own, and of classes that the others share.
 FREQUENT, SHARED = 95, 32
-CLASSES = 1 + FREQUENT + SHARED
-#: Hash buckets in which words are counted to find the frequent ones.
+#: Hash buckets, at least, that tell words apart.
 BUCKET_BITS = 16
+#: Windows of one training step, and parameters that are summed together.
+STEP_WINDOWS, CHUNK = 16_384, 1 << 16
 
 
-def _buckets(text: pa.Array) -> Iterator[tuple[np.ndarray, W.Words]]:
+def vocabulary_size(n_words: int) -> int:
+    """Words with a class of their own in a corpus of so many words."""
+    return max(FREQUENT, int(n_words ** (2 / 3) / 30))
+
+
+def _buckets(text: pa.Array, bits: int) -> Iterator[tuple[np.ndarray, W.Words]]:
     for data, at in W.slices(text):
         data = W.LOWER[data]
         w = W.split(data, at, W.NOT_SPACE)
-        yield (W.hashes(data, w) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), w
+        yield (W.hashes(data, w) >> np.uint64(64 - bits)).astype(np.int64), w
 
 
-def _windows(own: np.ndarray, w: W.Words) -> np.ndarray:
-    """For each word, the number of its window: the classes to its left, to its right and its own."""
+def _neighbours(own: np.ndarray, w: W.Words) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, the classes to its left and to its right; 0 is the edge of a text."""
     left, right = np.zeros_like(own), np.zeros_like(own)
     left[1:], right[:-1] = own[:-1], own[1:]
     full = w.first[:-1] < w.first[1:]
     left[w.first[:-1][full]] = 0
     right[w.first[1:][full] - 1] = 0
-    return (left * CLASSES + right) * CLASSES + own
+    return left, right
 
 
 def _count(texts: DataFrame, size: int, numbers) -> np.ndarray:
@@ -64,8 +70,9 @@ def _count(texts: DataFrame, size: int, numbers) -> np.ndarray:
 
 def word_classes(bucket_counts: np.ndarray) -> np.ndarray:
     """The class of each hash bucket; ties in frequency go by bucket number."""
-    classes = 1 + FREQUENT + np.arange(len(bucket_counts)) % SHARED
-    classes[np.argsort(-bucket_counts, kind="stable")[:FREQUENT]] = 1 + np.arange(FREQUENT)
+    frequent = vocabulary_size(int(bucket_counts.sum()))
+    classes = 1 + frequent + np.arange(len(bucket_counts)) % max(SHARED, frequent // 4)
+    classes[np.argsort(-bucket_counts, kind="stable")[:frequent]] = 1 + np.arange(frequent)
     return classes
 
 
@@ -75,40 +82,136 @@ def log_shares(bucket_counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return np.log(counts / np.bincount(classes, counts)[classes])
 
 
-class WindowNetwork:
-    """Predicts a word's class from its neighbours: embeddings of both, summed, through tanh to a softmax."""
+def _sum_rows(rows: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    out, order = np.zeros((size, rows.shape[1]), np.float32), np.argsort(at, kind="stable")
+    at = at[order]
+    first = np.flatnonzero(np.diff(at, prepend=-1))
+    out[at[first]] = np.add.reduceat(rows[order], first)
+    return out
 
-    def __init__(self, hidden: int = 32, seed: int = 42):
-        rng = np.random.default_rng(seed)
+
+class WindowNetwork:
+    """Predicts a word's class from its neighbours: embeddings of both, summed, through tanh to two softmax layers, one
+    over groups of classes and one over the classes of the group."""
+
+    def __init__(self, class_counts: np.ndarray, hidden: int = 32, seed: int = 42):
+        rng, n = np.random.default_rng(seed), len(class_counts)
+        self.width = int(np.ceil(np.sqrt(n)))
+        groups = -(-n // self.width)
+        counts = np.full(groups * self.width, 1e-6)
+        counts[:n] += class_counts
+        counts = counts.reshape(groups, self.width)
         shape = lambda *s: rng.normal(0, 0.1, s).astype(np.float32)
-        self.weights = [shape(CLASSES, hidden), shape(CLASSES, hidden), shape(hidden, CLASSES), np.zeros(CLASSES, np.float32)]
-
-    def log_probabilities(self) -> np.ndarray:
-        """Of every class between every pair of neighbours: [left * CLASSES + right, class]."""
-        return self._forward()[1]
-
-    def _forward(self) -> tuple[np.ndarray, np.ndarray]:
-        left, right, out, bias = self.weights
-        hidden = np.tanh(left[:, None] + right[None]).reshape(CLASSES**2, -1)
-        logits = hidden @ out + bias
-        logits -= logits.max(1, keepdims=True)
-        return hidden, logits - np.log(np.exp(logits).sum(1, keepdims=True))
-
-    def fit(self, counts: np.ndarray, steps: int = 150, rate: float = 0.03) -> WindowNetwork:
-        """Minimise the mean negative log-likelihood of all counted windows, by full gradients and Adam."""
-        share = (counts.reshape(CLASSES**2, CLASSES) / max(counts.sum(), 1)).astype(np.float32)
-        of_context = share.sum(1, keepdims=True)
-        self.weights[3][:] = np.log(share.sum(0) + 1e-6)
-        first, second = ([np.zeros_like(w) for w in self.weights] for _ in range(2))
-        for step in range(1, steps + 1):
-            hidden, log = self._forward()
-            error = of_context * np.exp(log) - share
-            inner = ((error @ self.weights[2].T) * (1 - hidden**2)).reshape(CLASSES, CLASSES, -1)
-            for w, m, v, g in zip(self.weights, first, second, (inner.sum(1), inner.sum(0), hidden.T @ error, error.sum(0))):
-                m += 0.1 * (g - m)
-                v += 0.01 * (g * g - v)
-                w -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
-        return self
+        self.weights = [
+            shape(n, hidden), shape(n, hidden), shape(hidden, groups), np.log(counts.sum(1) / counts.sum()).astype(np.float32),
+            shape(groups, hidden, self.width), np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32),
+        ]
+        self.moments = [[np.zeros_like(w) for w in self.weights] for _ in range(2)]
+        self.step = 0
+
+    def log_probabilities(self, left: np.ndarray, right: np.ndarray, own: np.ndarray, gradients: list | None = None) -> np.ndarray:
+        """Of each word's class between its neighbours.  ``gradients`` receives those of the mean negative log-likelihood."""
+        lefts, rights, to_group, group_bias, to_class, class_bias = self.weights
+        order = np.argsort(own // self.width, kind="stable")
+        left, right, own = left[order], right[order], own[order]
+        group, n = own // self.width, np.arange(len(own))
+        hidden = np.tanh(lefts[left] + rights[right])
+
+        def softmax(logits: np.ndarray, true: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Log-probability of the true column, and the error of each."""
+            logits -= logits.max(1, keepdims=True)
+            picked, at = logits[n[: len(true)], true], np.exp(logits, out=logits)
+            total = at.sum(1, keepdims=True)
+            if gradients is not None:
+                at /= total * len(own)
+                at[n[: len(true)], true] -= 1 / len(own)
+            return picked - np.log(total[:, 0]), at
+
+        log, error = softmax(hidden @ to_group + group_bias, group)
+        if gradients is not None:
+            inner, of_class, of_bias = error @ to_group.T, np.zeros_like(to_class), np.zeros_like(class_bias)
+            of_group = [hidden.T @ error, error.sum(0)]
+        edges = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
+        for a, b in zip(edges[:-1], edges[1:]):
+            g = group[a]
+            more, error = softmax(hidden[a:b] @ to_class[g] + class_bias[g], own[a:b] % self.width)
+            log[a:b] += more
+            if gradients is not None:
+                inner[a:b] += error @ to_class[g].T
+                of_class[g], of_bias[g] = hidden[a:b].T @ error, error.sum(0)
+        if gradients is not None:
+            inner *= 1 - hidden**2
+            gradients += [_sum_rows(inner, left, len(lefts)), _sum_rows(inner, right, len(rights)), *of_group, of_class, of_bias]
+        out = np.empty_like(log)
+        out[order] = log
+        return out
+
+    def learn(self, left: np.ndarray, right: np.ndarray, own: np.ndarray, rate: float) -> None:
+        """One step of Adam."""
+        gradients: list[np.ndarray] = []
+        self.log_probabilities(left, right, own, gradients)
+        self.step += 1
+        for w, m, v, g in zip(self.weights, *self.moments, gradients):
+            m += 0.1 * (g - m)
+            v += 0.01 * (g * g - v)
+            w -= rate * (m / (1 - 0.9**self.step)) / (np.sqrt(v / (1 - 0.99**self.step)) + 1e-8)
+
+
+def train(texts: DataFrame, classes: np.ndarray, class_counts: np.ndarray, bits: int, steps: int, rate: float = 0.03) -> WindowNetwork:
+    """Train on every window of ``texts``: each partition by itself, then the mean by their number of windows.
+
+    A corpus too small for ``steps`` steps is gone through several times.
+    """
+    network, n_words = WindowNetwork(class_counts), int(class_counts.sum())
+    if not n_words:
+        return network
+    passes = min(steps, max(1, steps * STEP_WINDOWS // n_words))
+    shared = texts.sparkSession.sparkContext.broadcast((classes, class_counts))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, class_counts = shared.value
+        own_network, seen, kept = WindowNetwork(class_counts), 0, []
+
+        def learn_from(windows: np.ndarray) -> None:
+            mixed = windows[:, np.random.default_rng(seen).permutation(windows.shape[1])]
+            for k in range(0, mixed.shape[1], STEP_WINDOWS):
+                own_network.learn(*mixed[:, k : k + STEP_WINDOWS], rate)
+
+        for batch in batches:
+            for bucket, w in _buckets(batch["text"], bits):
+                if len(bucket):
+                    own = classes[bucket]
+                    windows = np.stack([*_neighbours(own, w), own])
+                    seen += len(own)
+                    if passes > 1:
+                        kept.append(windows)
+                    else:
+                        learn_from(windows)
+        if kept:
+            windows = np.concatenate(kept, 1)
+            for _ in range(passes):
+                learn_from(windows)
+        if seen:
+            flat = np.concatenate([w.ravel() for w in own_network.weights]) * np.float32(seen / n_words)
+            parts = [flat[k : k + CHUNK].tobytes() for k in range(0, len(flat), CHUNK)]
+            yield pa.record_batch([pa.array(range(len(parts)), pa.int64()), pa.array(parts, pa.binary())], ["part", "weights"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, weights in zip(batch["part"].to_pylist(), batch["weights"]):
+                weights = np.frombuffer(weights.as_buffer(), np.float32)
+                sums[part] = sums[part] + weights if part in sums else weights.copy()
+        yield pa.record_batch([pa.array(sums, pa.int64()), pa.array([w.tobytes() for w in sums.values()], pa.binary())], ["part", "weights"])
+
+    kind = "part long, weights binary"
+    few = texts.coalesce(max(1, n_words // 500_000))
+    summed = few.mapInArrow(learn, kind).repartition("part").mapInArrow(add, kind).toArrow().sort_by("part")
+    flat, at = np.frombuffer(b"".join(summed["weights"].to_pylist()), np.float32), 0
+    for w in network.weights:
+        w[...] = flat[at : at + w.size].reshape(w.shape)
+        at += w.size
+    return network
 
 
 def score_documents(docs: DataFrame, text_col: str = "text", steps: int = 150) -> DataFrame:
@@ -118,18 +221,25 @@ def score_documents(docs: DataFrame, text_col: str = "text", steps: int = 150) -
     that have the name of a result are replaced.
     """
     texts = docs.select(F.col(text_col).alias("text"))
-    frequency = _count(texts, 1 << BUCKET_BITS, _buckets)
+    # A word has two bytes at least, with the space behind it.
+    most = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 2
+    bits = max(BUCKET_BITS, (16 * vocabulary_size(most)).bit_length())
+    frequency = _count(texts, 1 << bits, lambda text: _buckets(text, bits))
     classes = word_classes(frequency)
-    counts = _count(texts, CLASSES**3, lambda text: ((_windows(classes[b], w), w) for b, w in _buckets(text)))
-    table = WindowNetwork().fit(counts, steps).log_probabilities().ravel()
-    shared = docs.sparkSession.sparkContext.broadcast((classes, table, log_shares(frequency, classes)))
+    network = train(texts, classes, np.bincount(classes, frequency), bits, steps)
+    network.moments = []
+    shared = docs.sparkSession.sparkContext.broadcast((classes, network, log_shares(frequency, classes)))
 
     @arrow_udf(returnType="n_words long, log_likelihood double")
     def scored(text: pa.Array) -> pa.Array:
-        classes, table, share = shared.value
+        classes, network, share = shared.value
         n, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
-        for bucket, w in _buckets(text):
-            log = table[_windows(classes[bucket], w)] + share[bucket]
+        for bucket, w in _buckets(text, bits):
+            own, log = classes[bucket], share[bucket]
+            left, right = _neighbours(own, w)
+            for k in range(0, len(own), STEP_WINDOWS):
+                some = slice(k, k + STEP_WINDOWS)
+                log[some] += network.log_probabilities(left[some], right[some], own[some])
             before = np.concatenate([[0.0], np.cumsum(log, dtype=np.float64)])
             n.append(w.per_text)
             sums.append(np.diff(before[w.first]))

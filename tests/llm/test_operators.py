@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from sentinela.llm import decontaminate
 from sentinela.llm.html_text import extract_main_text, main_text
-from sentinela.llm.language_model import BUCKET_BITS, log_shares, score_documents, word_classes
+from sentinela.llm.language_model import BUCKET_BITS, WindowNetwork, log_shares, score_documents, word_classes
 from sentinela.llm.mixing import count_words, mix_sources, take
 from sentinela.llm.quality_classifier import score_quality
 from sentinela.llm.quality_rules import with_quality_rules
@@ -241,3 +241,13 @@ def test_main_text_keeps_what_holds_the_article():
     assert main_text(f"<body><article>{body}</article><div class=related><article><p>{'d' * 3000}</p></article></div>") == text
     inside = "<h2 id=social-impact>Impact</h2><section id=related-work><p>Work</section><section id=comments><p>Comment</section>"
     assert main_text(f"<body><article>{body}{inside}</article>") == text + "\nImpact\nWork"
+
+
+def test_language_model_tells_equally_frequent_words_apart():
+    counts = np.full(1 << BUCKET_BITS, 10)
+    assert len(set(word_classes(counts * 1000))) > 10 * len(set(word_classes(counts))) > 2000
+    own = np.tile(np.arange(1, 301), 20)
+    network = WindowNetwork(np.bincount(own))
+    for _ in range(150):
+        network.learn(own, own, own, 0.03)
+    assert network.log_probabilities(own, own, own).mean() > -0.5 > -3 > network.log_probabilities(own, own, own % 300 + 1).mean()
