@@ -7,9 +7,12 @@ DataFrame, which ``run`` writes as Parquet and reads again as the next stage's d
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentinela.llm.columns import free_name
 from sentinela.llm.decontaminate import find_contamination, is_contaminated
 from sentinela.llm.mixing import count_words, mix_sources, take
 from sentinela.llm.quality_rules import with_quality_rules
@@ -19,27 +22,40 @@ from sentinela.sources.tables import table_path
 from sentinela.storage import write_version
 
 N_SHARDS = 16
+#: The columns that the stages work on.
+WORKED_ON = ("doc_id", "text", "source")
+
+
+def _filtered(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that a stage leaves, as they were: its results may have the names of other columns, so these are packed
+    away meanwhile."""
+    others = [c for c in docs.columns if c not in WORKED_ON]
+    if not others:
+        return stage(docs).select(docs.columns)
+    held = free_name(docs, "_others")
+    packed = docs.select(*(c for c in docs.columns if c in WORKED_ON), F.struct(*(F.col(f"`{c}`") for c in others)).alias(held))
+    return stage(packed).select(*(F.col(held)[c].alias(c) if c in others else F.col(c) for c in docs.columns))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that pass every quality rule."""
-    return with_quality_rules(docs).where("kept").select(docs.columns)
+    return _filtered(docs, lambda d: with_quality_rules(d).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, that with the least id."""
-    return near_duplicate_groups(docs, shingle_words=3, distance=2).where("first").select(docs.columns)
+    return _filtered(docs, lambda d: near_duplicate_groups(d, shingle_words=3, distance=2).where("first"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text; the others stay as they are."""
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
-    return find_contamination(docs, benchmark).where(~is_contaminated()).select(docs.columns)
+    return _filtered(docs, lambda d: find_contamination(d, benchmark).where(~is_contaminated()))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Bring the sources to their target weights; a document that is taken more than once appears more than once."""
-    return take(mix_sources(docs, count_words(F.col("text")))).select(docs.columns)
+    return _filtered(docs, lambda d: take(mix_sources(d, count_words(F.col("text")))))
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
