@@ -37,5 +37,5 @@ def global_row_number(df: DataFrame, order_cols: Sequence[str], out: str = "posi
     )
     place = F.col("_place").bitwiseAND((1 << PLACE_BITS) - 1)
     return placed.join(F.broadcast(offsets), "_part").select(
-        *df.columns, (F.col("_offset") + place + 1).cast("int").alias(out)
+        *df.columns, (F.col("_offset") + place + 1).alias(out)
     )

@@ -204,7 +204,7 @@ def city_list(spark: SparkSession, data_dir: str) -> DataFrame:
     m = read_table(spark, data_dir, "municipalities")
     names = m.join(wc, "city_id", "left_semi").select(F.col("name").alias("city")).distinct()
     ranked = global_row_number(names, ["city"])
-    return ranked.select("position", "city", client_slug("city").alias("slug"))
+    return ranked.select(F.col("position").cast("int").alias("position"), "city", client_slug("city").alias("slug"))
 
 
 def coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Version folders that this process wrote, by their unique names.
+_written: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
@@ -56,6 +60,15 @@ def write_version(
     """Write ``df`` as a new version of ``table`` and return the written data."""
     spark = df.sparkSession
     path = new_version_path(spark, table, root)
+    _written[os.path.basename(path)] = path
     df.write.format(fmt).mode("errorifexists").partitionBy(*partition_by).save(path)
     # With the schema given, a table without rows can be read back too.
     return spark.read.format(fmt).schema(df.schema).load(path)
+
+
+def remove_version(version: DataFrame) -> None:
+    """Delete the files of a table that ``write_version`` returned in this process, once nothing reads them any more."""
+    spark = version.sparkSession
+    for name in {os.path.basename(os.path.dirname(file)) for file in version.inputFiles()}:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_written.pop(name))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
