@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from sentinela.llm.decontaminate import find_contamination, is_contaminated
 from sentinela.llm.html_text import extract_main_text
+from sentinela.llm.importance import draw, with_weights
 from sentinela.llm.language_model import score_documents
 from sentinela.llm.mixing import count_words, mix_sources
 from sentinela.llm.quality_classifier import score_quality
 from sentinela.llm.quality_rules import with_quality_rules
+from sentinela.llm.repeated_lines import drop_repeated_lines
 from sentinela.llm.repeated_text import remove_repeats
 from sentinela.llm.shards import shard_by_bytes, text_bytes
 from sentinela.llm.simhash import near_duplicate_groups
 from sentinela.llm.token_files import with_checksums, write_tokens
+from sentinela.llm.vector_codes import codebooks_digest, encode, fit_codebooks, with_group_error
 from sentinela.sources.tables import table_path
 
 
@@ -105,3 +108,27 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(_table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop the lines that several documents share from all but the first of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return drop_repeated_lines(docs, min_docs=2, min_chars=10).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, preferring those whose words are the words of the benchmark."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    weighted = with_weights(docs, _table(spark, data_dir, "benchmark"), keep_text=False)
+    return draw(weighted, percent=10, min_words=20, seed=2024).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress all embeddings to eight numbers of four bits, and report how much each and each label loses."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    books = fit_codebooks(vectors, parts=8, entries=16, rounds=6)
+    return with_group_error(encode(vectors, books, keep_vector=False), "label", "label_error").select(
+        "vec_id", "code", "error", "label_error", F.lit(codebooks_digest(books)).alias("codebooks_sha256")
+    )
