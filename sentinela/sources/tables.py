@@ -61,6 +61,14 @@ SCHEMAS: dict[str, StructType] = {
         ("city_id", LongType()), ("date", DateType()), ("temp", DoubleType()), ("prec", DoubleType()),
         ("umid", DoubleType()),
     ),
+    "weekly_climate": _schema(
+        ("city_id", LongType()), ("date", DateType()), ("precipitation", DoubleType()), ("pressure", DoubleType()),
+        ("dew_point", DoubleType()), ("temp_max", DoubleType()), ("temp_mean", DoubleType()), ("temp_min", DoubleType()),
+        ("humidity_mean", DoubleType()), ("humidity_min", DoubleType()), ("wind_gust", DoubleType()), ("wind_speed", DoubleType()),
+    ),
+    "csv_files": _schema(
+        ("file_id", LongType()), ("file_name", StringType()), ("uploaded_at", TimestampType()), ("content", StringType()),
+    ),
 }
 
 # Output tables written by the jobs.
@@ -79,6 +87,12 @@ CLIMATE = _schema(
     ("temperature_max", DoubleType()), ("temperature_mean", DoubleType()), ("temperature_min", DoubleType()),
     ("humidity_mean", DoubleType()), ("humidity_min", DoubleType()), ("wind_speed", DoubleType()),
 )
+# Weeks in the logs of the streaming jobs.
+CASE_WEEK_SUMS = _schema(("city_id", LongType()), ("date", DateType()), ("cases", LongType()), ("n_records", LongType()))
+FEED_WEEKS = _schema(
+    ("geocode", StringType()), ("data_ini_se", DateType()), ("se", IntegerType()), ("dengue", LongType()),
+    ("chikungunya", LongType()), ("zika", LongType()),
+)
 
 
 def table_path(data_dir: str, name: str) -> str:
