@@ -53,6 +53,19 @@ def coalesce_upsert(
     )
 
 
+def last_written(
+    rows: DataFrame, keys: Sequence[str], values: Sequence[str], order: Sequence[str], skip_nulls: bool = False
+) -> DataFrame:
+    """For each key the ``values`` of the row that comes last by ``order``; with ``skip_nulls`` each value separately is
+    the last one that is not null.  This is what writing the rows one after the other would leave."""
+
+    def last(v: str):
+        row = F.struct(*order, v)
+        return F.max(F.when(F.col(v).isNotNull(), row) if skip_nulls else row)[v].alias(v)
+
+    return rows.groupBy(*keys).agg(*[last(v) for v in values])
+
+
 def insert_if_absent(
     target: DataFrame, new_rows: DataFrame, keys: Sequence[str], observation: Observation | None = None
 ) -> DataFrame:

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from sentinela.functions.numbers import lenient_double
 from sentinela.functions.text import trim_ws
+from sentinela.sources.headers import header_names, leftmost, named, without_bom
 from sentinela.sources.stations import count_outside_quotes, split_fields
 
-# Accepted headers, in lower case, for each column; the first one that a file has is used.
+# Accepted headers, without accents and in lower case, for each column; the leftmost one in a file is used.
 HEADERS = {
-    "city": ("municipio", "município", "municipality", "cidade", "city"),
+    "city": ("municipio", "municipality", "cidade", "city"),
     "date": ("date", "data", "semana"),
     "cases": ("casos", "total_cases", "cases", "notificacoes"),
 }
@@ -29,21 +30,14 @@ def file_layouts(lines: DataFrame) -> DataFrame:
 
     A file needs a date and a count; its city may also be known from elsewhere, such as the name of its folder.
     """
-    header = F.regexp_replace("line", "^﻿", "")
+    header = without_bom(F.col("line"))
     separator = F.when(count_outside_quotes(header, ";") > count_outside_quotes(header, ","), ";").otherwise(",")
     first = lines.filter("line_no = 1").groupBy("file_name").agg(F.min("line").alias("line"))
-    named = first.select(
-        "file_name", separator.alias("separator"), F.transform(split_fields(header, separator), lambda n: F.lower(trim_ws(n))).alias("_names")
-    )
-
-    def position(*aliases: str) -> Column:
-        found = [F.nullif(F.array_position("_names", a), F.lit(0)) for a in aliases]
-        return F.coalesce(*found, F.lit(None)).cast("int")
-
-    located = named.select(
+    named_files = first.select("file_name", separator.alias("separator"), header_names(header, separator).alias("_names"))
+    located = named_files.select(
         "file_name", "separator",
-        *[position(*aliases).alias(f"at_{name}") for name, aliases in HEADERS.items()],
-        *[position(d).alias(f"at_{d}") for d in DISEASE_HEADERS],
+        *[leftmost(F.col("_names"), named(*accepted)).alias(f"at_{name}") for name, accepted in HEADERS.items()],
+        *[leftmost(F.col("_names"), named(d)).alias(f"at_{d}") for d in DISEASE_HEADERS],
     )
     counts = F.coalesce("at_cases", *[f"at_{d}" for d in DISEASE_HEADERS])
     return located.withColumn(

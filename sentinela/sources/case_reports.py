@@ -87,18 +87,21 @@ def versions_now_and_then(reports: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
-def city_lookup(municipalities: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Two small lookup tables: code -> city_id, and name key -> city_id for keys
-    held by exactly one municipality."""
-    by_code = municipalities.groupBy(F.col("ibge_code").alias("_code")).agg(F.min("city_id").alias("_code_city"))
-    by_name = (
-        municipalities.select(canon_key("name").alias("_key"), "city_id")
-        .groupBy("_key")
+def unique_names(municipalities: DataFrame, key: Column) -> DataFrame:
+    """``_key`` -> ``_name_city`` for every name key that exactly one municipality has."""
+    return (
+        municipalities.groupBy(key.alias("_key"))
         .agg(F.count("*").alias("_n"), F.min("city_id").alias("_name_city"))
         .filter("_n = 1")
         .drop("_n")
     )
-    return by_code, by_name
+
+
+def city_lookup(municipalities: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two small lookup tables: code -> city_id, and name key -> city_id for keys
+    held by exactly one municipality."""
+    by_code = municipalities.groupBy(F.col("ibge_code").alias("_code")).agg(F.min("city_id").alias("_code_city"))
+    return by_code, unique_names(municipalities, canon_key("name"))
 
 
 def resolve_city(
