@@ -78,6 +78,21 @@ def epi_week_start(year: Column | str, week: Column | str) -> Column:
     return F.when((w >= 1) & (w <= n_weeks), F.date_add(first, (w - 1) * 7))
 
 
+def _epi_midweek(d: Column | str) -> Column:
+    """The Wednesday of an epidemiological week, which lies in the year that the week belongs to."""
+    return F.date_add(sunday_start(d), 3)
+
+
+def epi_year(d: Column | str) -> Column:
+    """Year of the epidemiological week that holds ``d``."""
+    return F.year(_epi_midweek(d))
+
+
+def epi_week(d: Column | str) -> Column:
+    """Number of the epidemiological week that holds ``d``."""
+    return F.floor((F.dayofyear(_epi_midweek(d)) + 6) / 7).cast("int")
+
+
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     days = F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int")

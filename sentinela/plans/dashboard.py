@@ -97,12 +97,18 @@ def error_by_horizon_step(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ledger_rows(forecasts: DataFrame, run_at: dt.datetime, horizon: int) -> DataFrame:
-    """One ledger row per (city, model) from long forecast rows (city_id, step, date, yhat, model)."""
+def ledger_rows(forecasts: DataFrame, run_at: dt.datetime, horizon: int, metrics: DataFrame | None = None) -> DataFrame:
+    """One ledger row per (city, model) from long forecast rows (city_id, step, date, yhat, model).
+
+    ``metrics`` may give one row of errors per city (mae, rmse, smape); cities without any keep a null."""
     g = forecasts.groupBy("city_id", "model").agg(
         F.min("date").alias("start_date"),
         F.sort_array(F.collect_list(F.struct("step", "yhat"))).alias("_steps"),
     )
+    errors = F.lit(None)
+    if metrics is not None:
+        named = F.create_map(*[x for m in ("mae", "rmse", "smape") for x in (F.lit(m), F.col(m))])
+        g, errors = g.join(metrics.select("city_id", named.alias("_errors")), "city_id", "left"), F.col("_errors")
     return g.select(
         "city_id",
         F.lit(run_at).cast("timestamp").alias("run_at"),
@@ -112,25 +118,31 @@ def ledger_rows(forecasts: DataFrame, run_at: dt.datetime, horizon: int) -> Data
         F.transform("_steps", lambda s: s["yhat"]).alias("yhat"),
         F.lit(None).cast("array<double>").alias("lower"),
         F.lit(None).cast("array<double>").alias("upper"),
-        F.lit(None).cast("map<string,double>").alias("metrics"),
+        errors.cast("map<string,double>").alias("metrics"),
     )
 
 
 def forecast_ledger(
-    spark: SparkSession, data_dir: str, ledger: str | None = None, run_at: dt.datetime = LEDGER_RUN_AT
+    spark: SparkSession, data_dir: str, ledger: str | None = None, run_at: dt.datetime = LEDGER_RUN_AT,
+    metrics: DataFrame | None = None,
 ) -> DataFrame:
     """Record this run's naive forecasts in the ledger (keys already present keep
     their stored row) and return the ledger's new version.
 
     ``ledger`` is the path of the current ledger version; without it the ledger
-    starts empty.
+    starts empty.  ``metrics`` are errors per municipality to record with them.
     """
-    rows = ledger_rows(forecast.naive_forecast(_weekly_series(spark, data_dir), KEY, HORIZON), run_at, HORIZON)
+    rows = ledger_rows(forecast.naive_forecast(_weekly_series(spark, data_dir), KEY, HORIZON), run_at, HORIZON, metrics)
     target = spark.read.schema(FORECASTS).parquet(ledger) if ledger else spark.createDataFrame([], FORECASTS)
     merged = insert_if_absent(target, rows, ["city_id", "run_at", "model_name"])
     return write_version(merged, "forecasts")
 
 
+def forecast_ledger_metrics(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Record this run's naive forecasts together with the errors of their backtest."""
+    return forecast_ledger(spark, data_dir, ledger, metrics=naive_backtest(spark, data_dir))
+
+
 def weekly_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     wc = read_table(spark, data_dir, "weekly_cases")
     ww = read_table(spark, data_dir, "weekly_weather").select("city_id", "date", "temp")

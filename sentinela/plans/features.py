@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sentinela.functions.text import place_key
 from sentinela.functions.weeks import sunday_end
 from sentinela.operators import samples, scaling, splits
+from sentinela.operators.merge import coalesce_upsert
 from sentinela.operators.rollup import dense_weekly
 from sentinela.operators.series import (
     by_date,
@@ -93,14 +94,16 @@ def station_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.withColumn("_key", place_key("city")).join(keys, "_key").drop("_key")
 
 
-def weekly_climate(daily: DataFrame) -> DataFrame:
-    """Dense week-ending-Sunday climate per municipality: rain summed (0 when no
-    reading), other measures averaged over non-null readings, days counted."""
-    aggs = [F.coalesce(F.sum("precipitation"), F.lit(0.0)).alias("precipitation")]
+def weekly_climate(daily: DataFrame, dry_if_unread: bool = True) -> DataFrame:
+    """Dense week-ending-Sunday climate per municipality: rain summed (without any
+    reading 0, or null unless ``dry_if_unread``), other measures averaged over
+    non-null readings, days counted."""
+    rain = F.sum("precipitation")
+    aggs = [(F.coalesce(rain, F.lit(0.0)) if dry_if_unread else rain).alias("precipitation")]
     aggs += [F.avg(m).alias(m) for m in CLIMATE_MEASURES if m != "precipitation"]
     aggs += [F.count("*").alias("n_days")]
     weekly = daily.groupBy("city_id", sunday_end("date").alias("date")).agg(*aggs)
-    return dense_weekly(weekly, KEY, "date", zero_fill=["precipitation", "n_days"])
+    return dense_weekly(weekly, KEY, "date", zero_fill=["precipitation", "n_days"] if dry_if_unread else ["n_days"])
 
 
 def station_weekly_climate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +112,14 @@ def station_weekly_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_climate(station_cities(spark, data_dir)).select("city_id", "date", *CLIMATE_MEASURES, "n_days")
 
 
+def station_weekly_climate_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the stations' weekly climate into the stored table without erasing known values."""
+    batch = weekly_climate(station_cities(spark, data_dir), dry_if_unread=False)
+    stored = read_table(spark, data_dir, "weekly_climate")
+    measures = [c for c in stored.columns if c not in ("city_id", "date")]
+    return write_version(coalesce_upsert(stored, batch, ["city_id", "date"], measures), "weekly_climate")
+
+
 def weekly_disease_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week-ending-Sunday case totals per municipality, overall and per disease."""
     clean = load_case_reports(read_table(spark, data_dir, "case_reports"), read_table(spark, data_dir, "municipalities"))

@@ -452,7 +452,81 @@ SELECT 'municipalities', 'unique_slug', s, count(*) FROM (
 WEEKLY_CASES_SCHEMA_MIGRATION_SQL = """SELECT city_id, date, coalesce(cases, total_cases) AS cases,
   coalesce(total_cases, cases) AS total_cases FROM weekly_cases"""
 
+WEATHER_FROM_NEAREST_CITY_SQL = """WITH placed AS (
+  SELECT city_id, lat, lon FROM municipalities WHERE lat IS NOT NULL AND lon IS NOT NULL),
+donors AS (SELECT * FROM placed WHERE city_id IN (SELECT city_id FROM weekly_weather)),
+best AS (
+  SELECT p.city_id, d.city_id AS donor_id, 2 * 6371 * asin(least(1, sqrt(pow(sin(radians(d.lat - p.lat) / 2), 2)
+      + cos(radians(p.lat)) * cos(radians(d.lat)) * pow(sin(radians(d.lon - p.lon) / 2), 2)))) AS km
+  FROM placed p JOIN donors d ON d.city_id <> p.city_id
+  QUALIFY row_number() OVER (PARTITION BY p.city_id ORDER BY km, donor_id) = 1)
+SELECT c.city_id, c.date, coalesce(o.temp, n.temp) AS temp, coalesce(o.prec, n.prec) AS prec,
+  coalesce(o.umid, n.umid) AS umid, b.donor_id, b.km AS distance_km
+FROM weekly_cases c LEFT JOIN best b USING (city_id)
+LEFT JOIN weekly_weather o ON o.city_id = c.city_id AND o.date = c.date
+LEFT JOIN weekly_weather n ON n.city_id = b.donor_id AND n.date = c.date"""
+
+_NOWCAST = f"""WITH {_clean_records("", "WHERE ingested_at <= TIMESTAMP '2025-03-01 00:00:00'")},
+seen AS (SELECT report_id, min(ingested_at) AS first_seen FROM case_reports GROUP BY 1),
+r AS (SELECT city_id, {_MONDAY.format(d='onset_date')} AS date, cases, first_seen FROM clean JOIN seen USING (report_id)),
+weeks AS (SELECT DATE '2024-12-02' + 7 * CAST(k AS INT) AS date FROM range(12) t(k)),
+share AS (
+  SELECT w.date, sum(CASE WHEN first_seen - CAST(r.date AS TIMESTAMP) <= TIMESTAMP '2025-03-01' - CAST(w.date AS TIMESTAMP)
+      THEN cases ELSE 0 END) / nullif(sum(cases), 0) AS completeness
+  FROM weeks w, r WHERE r.date >= DATE '2023-12-04' AND r.date < DATE '2024-12-02' GROUP BY w.date)"""
+
+RECENT_WEEKS_NOWCAST_SQL = f"""{_NOWCAST}
+SELECT city_id, date, CAST(sum(cases) AS BIGINT) AS known, any_value(completeness) AS completeness,
+  sum(cases) / nullif(any_value(completeness), 0) AS estimate
+FROM r JOIN weeks USING (date) LEFT JOIN share USING (date) GROUP BY city_id, date"""
+
+EPIDEMIOLOGICAL_BULLETIN_SQL = f"""WITH {_CLEAN_RECORDS},
+mid AS (SELECT *, onset_date - CAST(dayofweek(onset_date) AS INT) + 3 AS m FROM clean),
+r AS (SELECT mid.*, CAST(year(m) AS INT) AS year, CAST((dayofyear(m) + 6) // 7 AS INT) AS week, state
+  FROM mid JOIN municipalities USING (city_id)),
+d AS (SELECT year, week, city_id, state, cases, unnest([disease, 'all']) AS disease FROM r),
+a AS (
+  SELECT *, 'country' AS level, '' AS area FROM d UNION ALL SELECT *, 'state', state FROM d
+  UNION ALL SELECT *, 'city', CAST(city_id AS VARCHAR) FROM d),
+w AS (SELECT year, level, area, disease, week, sum(cases) AS cases FROM a GROUP BY ALL),
+peak AS (SELECT * FROM w QUALIFY row_number() OVER (PARTITION BY year, level, area, disease ORDER BY cases DESC, week) = 1),
+total AS (SELECT year, level, area, disease, sum(cases) AS cases, count(DISTINCT city_id) AS n_cities FROM a GROUP BY ALL),
+reached AS (SELECT year, max(week) AS last_week FROM r GROUP BY 1),
+before AS (
+  SELECT w.year + 1 AS year, level, area, disease, sum(cases) AS previous
+  FROM w JOIN reached ON reached.year = w.year + 1 AND week <= last_week GROUP BY ALL)
+SELECT t.year, t.level, t.area, t.disease, CAST(t.cases AS BIGINT) AS cases, t.n_cities, p.week AS peak_week,
+  CAST(coalesce(previous, 0) AS BIGINT) AS previous_cases, (t.cases - previous) / nullif(previous, 0) * 100 AS change_pct
+FROM total t JOIN peak p USING (year, level, area, disease) LEFT JOIN before USING (year, level, area, disease)"""
+
+ENDEMIC_CHANNEL_SQL = f"""WITH c AS (
+  SELECT city_id, date, {_VALUE} AS cases, isoyear(date) AS y, week(date) AS w FROM weekly_cases WHERE {_VALUE} IS NOT NULL),
+q AS (
+  SELECT c.city_id, c.date, c.cases, count(b.cases) AS n_baseline, quantile_cont(b.cases, 0.25) AS q1,
+    quantile_cont(b.cases, 0.5) AS median, quantile_cont(b.cases, 0.75) AS q3
+  FROM c LEFT JOIN c b ON b.city_id = c.city_id AND b.w = c.w AND b.y BETWEEN c.y - 5 AND c.y - 1 GROUP BY 1, 2, 3)
+SELECT city_id, date, cases, n_baseline, CASE WHEN n_baseline >= 3 THEN q1 END AS q1,
+  CASE WHEN n_baseline >= 3 THEN median END AS median, CASE WHEN n_baseline >= 3 THEN q3 END AS q3,
+  CASE WHEN n_baseline < 3 THEN NULL WHEN cases > q3 THEN 'epidemic' WHEN cases > median THEN 'alert'
+    WHEN cases > q1 THEN 'safety' ELSE 'success' END AS zone
+FROM q"""
+
+CLIMATE_LAG_CORRELATION_SQL = f"""WITH m AS (
+  SELECT city_id, date, unnest(['temp', 'prec', 'umid']) AS measure, unnest([temp, prec, umid]) AS v FROM weekly_weather),
+p AS (
+  SELECT c.city_id, measure, CAST(k AS INT) AS lag, {_VALUE} AS y, v
+  FROM weekly_cases c, range(13) t(k), m WHERE m.city_id = c.city_id AND m.date = c.date - 7 * CAST(k AS INT)
+    AND {_VALUE} IS NOT NULL AND v IS NOT NULL)
+SELECT city_id, measure, lag, count(*) AS n,
+  CASE WHEN min(y) < max(y) AND min(v) < max(v) THEN corr(y, v) END AS r
+FROM p GROUP BY 1, 2, 3 HAVING count(*) >= 3"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "weather_from_nearest_city": WEATHER_FROM_NEAREST_CITY_SQL,
+    "recent_weeks_nowcast": RECENT_WEEKS_NOWCAST_SQL,
+    "epidemiological_bulletin": EPIDEMIOLOGICAL_BULLETIN_SQL,
+    "endemic_channel": ENDEMIC_CHANNEL_SQL,
+    "climate_lag_correlation": CLIMATE_LAG_CORRELATION_SQL,
     "load_case_reports": LOAD_CASE_REPORTS_SQL,
     "case_record_rejects": CASE_RECORD_REJECTS_SQL,
     "weekly_disease_breakdown": WEEKLY_DISEASE_BREAKDOWN_SQL,

@@ -5,10 +5,10 @@ import os
 import pytest
 
 from oracle import compare, duck
-from sentinela.plans import dashboard, features, ingest, inputs
+from sentinela.plans import dashboard, epidemiology, features, ingest, inputs
 from sentinela.plans.reference_sql import REFERENCE_SQL
 
-MODULES = (dashboard, features, ingest, inputs)
+MODULES = (dashboard, epidemiology, features, ingest, inputs)
 
 
 def job(name):
