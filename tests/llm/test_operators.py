@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -243,6 +244,45 @@ def test_main_text_keeps_what_holds_the_article():
     assert main_text(f"<body><article>{body}{inside}</article>") == text + "\nImpact\nWork"
 
 
+def test_main_text_judges_whole_names():
+    """Names of surroundings count as a whole, and an id inside an article only if links prove it."""
+    body = f"<p>{'a' * 500}</p><p>{'b' * 500}</p>"
+    text = "a" * 500 + "\n" + "b" * 500
+    for name in ("ad", "newsletter", "cookie-notice", "sidebar", "related", "ad-slot-2", "relatedPosts", "comment-list"):
+        for tag in ("section", "div", "p"):
+            assert main_text(f"<body><article>{body}<{tag} class={name}>More</{tag}></article>") == text, (tag, name)
+    for names in ("notice-board", "content share-of-market", "social-impact", "adrift"):
+        for page in ("<body><article>{}</article>", "<body><div>{}</div><footer>Imprint</footer>"):
+            assert main_text(page.format(f'{body}<div class="{names}"><p>{"c" * 200}</p></div>')) == f"{text}\n{'c' * 200}", names
+    assert main_text(f"<body><article>{body}<div id=related><p>Kin</div><div id=share><a href=1>X</a> <a href=2>Y</a></div></article>") == text + "\nKin"
+
+
+@pytest.mark.parametrize("menu", [
+    "<a href=1>Home</a> <a href=2>News</a>", "<div><a href=1>Home</a></div><div><a href=2>News</a></div>",
+    "<ul><li><a href=1>Home</a><li><a href=2>News</a></ul>", "<nav><a href=1>Home</a></nav>",
+])
+def test_main_text_leaves_menus_of_short_pages(menu):
+    assert main_text(f"<body>{menu}<p>A short story.</p>") == "A short story."
+    assert main_text(f"<body>{menu}") == ""
+
+
+@pytest.mark.parametrize("broken", [
+    "<a ", "</b>", "<form>", "<font>", "<article>", "<div class=ad>", "<p><b>", "<td>", "<!", "<a '>", '<a ">', "<p", "</", "&", "<ul><li><font>", "<a href=1>x",
+])
+def test_main_text_of_long_broken_pages(broken):
+    """Twice the page takes about twice the time."""
+    took = []
+    for size in (250_000, 500_000):
+        start = time.process_time()
+        main_text("<body><p>Text</p>" + broken * (size // len(broken)))
+        took.append(time.process_time() - start)
+    assert took[1] < 3.2 * took[0] + 0.2
+
+
+def test_main_text_of_no_pages(spark):
+    assert extract_main_text(spark.createDataFrame([], "page_id int, html string, text string")).count() == 0
+
+
 def test_language_model_tells_equally_frequent_words_apart():
     counts = np.full(1 << BUCKET_BITS, 10)
     assert len(set(word_classes(counts * 1000))) > 10 * len(set(word_classes(counts))) > 2000
