@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentinela.storage import write_version
@@ -19,8 +19,8 @@ from sentinela.storage import write_version
 PLACE_BITS = 33
 
 
-def global_row_number(df: DataFrame, order_cols: Sequence[str], out: str = "position") -> DataFrame:
-    """Add the 1-based position of each row in ascending ``order_cols`` order.
+def global_row_number(df: DataFrame, order_cols: Sequence[str | Column], out: str = "position") -> DataFrame:
+    """Add the 1-based position of each row in the order of ``order_cols``, ascending unless a column says otherwise.
 
     The order must be total (no ties) for the numbering to be deterministic.
     """
