@@ -48,16 +48,18 @@ def shard_by_bytes(docs: DataFrame, n_shards: int, size: Column, order_by: str =
         F.sum("bytes").over(Window.partitionBy()).alias("total"),
     )
 
-    def in_shards(rows: DataFrame) -> DataFrame:
-        upto = F.sum("size").over(Window.partitionBy("part").orderBy("place"))
-        middle = F.col("bytes_before") + upto - F.col("size") / 2
-        return rows.join(F.broadcast(parts), "part").select(
-            *rows.columns,
-            F.floor(middle * n_shards / F.col("total")).cast("int").alias("shard"),
-            (F.col("rows_before") + F.col("place").bitwiseAND((1 << PLACE_BITS) - 1)).alias("number"),
-        )
-
-    starts = in_shards(placed.drop("doc")).groupBy("shard").agg(F.min("number").alias("start"))
-    return in_shards(placed).join(F.broadcast(starts), "shard").select(
-        "doc.*", "shard", (F.col("number") - F.col("start")).alias("slot")
+    upto = F.sum("size").over(Window.partitionBy("part").orderBy("place"))
+    middle = F.col("bytes_before") + upto - F.col("size") / 2
+    number = F.col("rows_before") + F.col("place").bitwiseAND((1 << PLACE_BITS) - 1)
+    numbered = placed.drop("doc").join(F.broadcast(parts), "part").select(
+        "part", "place", F.floor(middle * n_shards / F.col("total")).cast("int").alias("shard"), number.alias("number")
+    )
+    # A shard is one stretch of each partition it lies in.  There are no more stretches than partitions and shards, so the
+    # documents themselves are not moved again.
+    stretches = numbered.groupBy("part", "shard").agg(
+        F.min("place").alias("from"), F.max("place").alias("to"), F.min("number").alias("number")
+    ).withColumn("start", F.min("number").over(Window.partitionBy("shard")))
+    inside = (F.col("d.part") == F.col("s.part")) & F.col("d.place").between(F.col("s.from"), F.col("s.to"))
+    return placed.alias("d").join(F.broadcast(stretches.alias("s")), inside).select(
+        "d.doc.*", "s.shard", (F.col("s.number") - F.col("s.start") + F.col("d.place") - F.col("s.from")).alias("slot")
     )
