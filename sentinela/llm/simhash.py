@@ -19,6 +19,7 @@ from pyspark.sql.functions import arrow_udf
 
 from sentinela.llm.columns import with_fields
 from sentinela.llm.components import connected_components
+from sentinela.llm.hot_keys import join_values
 from sentinela.storage import write_version
 
 BITS = 64
@@ -88,13 +89,14 @@ def near_duplicate_groups(
         "fingerprints",
     )
     best = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row")).alias("best")
-    prints = write_version(rows.groupBy("fingerprint").agg(best), "distinct_fingerprints")
+    prints = write_version(rows.groupBy("fingerprint").agg(best, F.count("*").alias("n")), "distinct_fingerprints")
     roots = connected_components(link(prints, distance))
     grouped = prints.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "best", F.coalesce("root", "fingerprint").alias("root")
+        "fingerprint", "best", "n", F.coalesce("root", "fingerprint").alias("root")
     )
     of_root = grouped.groupBy("root").agg(F.min("best").alias("least"))
-    found = grouped.join(of_root, "root").select(F.col("fingerprint").alias("print"), "least")
-    return rows.join(found, F.col("fingerprint") == F.col("print")).select(
+    found = write_version(grouped.join(of_root, "root").select("fingerprint", "least", "n"), "fingerprint_components")
+    # Copies of one text share a fingerprint and may be a large part of all rows.
+    return join_values(rows, found, "fingerprint", "n", spread_by=F.col("row")).select(
         "doc.*", "fingerprint", F.col("least.id").alias("component_id"), (F.col("row") == F.col("least.row")).alias("first")
     )
