@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sentinela.operators.ranking import global_row_number
 from sentinela.storage import write_version
 
 #: Bits of the hash that each histogram divides by, and how many histograms follow each other.
@@ -28,24 +29,23 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], most_copies: int)
     Sources weigh ``weights`` in turn, by code point, null last, and share the sum of all sizes by weight.  No target
     is above ``most_copies`` times its source; the excess goes to the others by weight until none is above.
     """
-    by_name = Window.orderBy(F.col("source").asc_nulls_last())
-    turn = F.element_at(F.array(*map(F.lit, weights)), ((F.row_number().over(by_name) - 1) % len(weights) + 1).cast("int"))
-    capped = sizes.withColumn("weight", turn.cast("double")).withColumn("cap", F.col("source_size") * float(most_copies))
-
-    # Sources reach their caps in order of cap by weight.  A source is capped if, with all before it capped, its
-    # share of the rest is no less than its cap.
-    fill = Window.orderBy(F.col("cap") / F.col("weight"), F.col("source").asc_nulls_last())
-    before, rest = fill.rowsBetween(Window.unboundedPreceding, -1), fill.rowsBetween(0, Window.unboundedFollowing)
-    everything = Window.partitionBy()
-    level = (
-        F.sum("source_size").over(everything) - F.coalesce(F.sum("cap").over(before), F.lit(0.0))
-    ) / F.sum("weight").over(rest)
-    shared = capped.withColumn("level", level).withColumn("full", F.col("level") * F.col("weight") >= F.col("cap"))
-    final = F.min(F.when(~F.col("full"), F.struct(F.col("cap") / F.col("weight"), "level"))).over(everything)["level"]
-    return shared.withColumn("final", final).select(
-        "source", "source_size",
-        F.when(F.col("full"), F.col("cap")).otherwise(F.col("weight") * F.col("final")).alias("target"),
+    ranked = global_row_number(sizes, [F.col("source").asc_nulls_last()])
+    turn = F.element_at(F.array(*map(F.lit, weights)), ((F.col("position") - 1) % len(weights) + 1).cast("int"))
+    capped = write_version(
+        ranked.select("source", "source_size", turn.cast("double").alias("weight"), (F.col("source_size") * float(most_copies)).alias("cap")),
+        "source_weights",
     )
+    # What a source of weight 1 gets.  It rises as sources reach their caps, until no further one does.
+    level, n_full = 0.0, -1
+    while True:
+        full = F.col("weight") * level >= F.col("cap")
+        state = capped.agg(
+            F.sum("source_size"), F.sum(F.when(full, F.col("cap"))), F.sum(F.when(~full, F.col("weight"))), F.count_if(full)
+        ).first()
+        if state[3] == n_full or not state[2]:
+            break
+        n_full, level = state[3], (state[0] - (state[1] or 0.0)) / state[2]
+    return capped.select("source", "source_size", F.least(F.col("cap"), F.col("weight") * level).alias("target"))
 
 
 def mix_sources(

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from sentinela.llm import decontaminate
 from sentinela.llm.html_text import extract_main_text, main_text
 from sentinela.llm.language_model import BUCKET_BITS, WindowNetwork, log_shares, score_documents, word_classes
-from sentinela.llm.mixing import count_words, mix_sources, take
+from sentinela.llm.mixing import count_words, mix_sources, source_targets, take
 from sentinela.llm.quality_classifier import score_quality
 from sentinela.llm.quality_rules import with_quality_rules
 from sentinela.llm.repeated_text import remove_repeats
@@ -130,6 +130,25 @@ def test_mix_meets_its_targets(docs):
     assert mix_sources(docs.limit(0), count_words(F.col("text"))).count() == 0
 
 
+def test_targets_follow_weights_and_caps(spark):
+    """Sources weigh 1, 2, 3 and again by code point, nulls last; what the capped ones leave goes to the others."""
+    sizes = {"a": 10, "b": 5000, "c": 1, "ä": 400, "z": 700, None: 90, "0": 0}
+    table = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+    got = {r.source: r.target for r in source_targets(table, (1, 2, 3), 3).collect()}
+    order = [*sorted(s for s in sizes if s is not None), None]
+    weight = {s: k % 3 + 1 for k, s in enumerate(order)}
+    capped = set()
+    while True:
+        rest = sum(sizes.values()) - sum(3 * sizes[s] for s in capped)
+        target = {s: 3 * sizes[s] if s in capped else rest * weight[s] / sum(weight[x] for x in order if x not in capped) for s in order}
+        above = {s for s in order if target[s] > 3 * sizes[s]}
+        if not above:
+            break
+        capped |= above
+    assert got == pytest.approx(target) and {"0", "a", "c"} <= capped
+    assert sum(got.values()) == pytest.approx(sum(sizes.values()))
+
+
 def test_shards(docs):
     rows = shard_by_bytes(docs, 4, text_bytes(F.col("text"))).collect()
     size = lambda r: len((r.text or "").encode()) + 1
