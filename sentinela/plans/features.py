@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentinela.functions.text import place_key
-from sentinela.functions.weeks import sunday_end
+from sentinela.functions.weeks import monday_start, sunday_end, utc_date
 from sentinela.operators import samples, scaling, splits
 from sentinela.operators.merge import coalesce_upsert
 from sentinela.operators.rollup import dense_weekly
@@ -21,7 +21,7 @@ from sentinela.operators.series import (
     with_min_history,
 )
 from sentinela.sources import stations
-from sentinela.sources.case_reports import load_case_reports
+from sentinela.sources.case_reports import judge, load_case_reports, version_order
 from sentinela.sources.tables import read_table
 from sentinela.storage import write_version
 
@@ -180,6 +180,58 @@ def multi_step_samples(spark: SparkSession, data_dir: str, lookback: int = 24, h
     return samples.multi_step(table, KEY, model_inputs(table), "cases", lookback, horizon)
 
 
+def samples_as_known(spark: SparkSession, data_dir: str, lookback: int = 24, horizon: int = 12) -> DataFrame:
+    """Training samples whose inputs are the weekly counts as they were known on each Monday; the targets are final.
+
+    A version of a record counts from the first Monday after it came until the one after the next version came.  Only
+    these changes are summed, so no past state of the records is built again.
+    """
+    reports, munis = read_table(spark, data_dir, "case_reports"), read_table(spark, data_dir, "municipalities")
+    later = F.lag("ingested_at").over(Window.partitionBy("report_id").orderBy(*version_order()))
+    versions = judge(reports.withColumn("_replaced_at", later), munis).filter("reason IS NULL")
+    monday_after = lambda ts: F.date_add(monday_start(utc_date(ts)), 7)
+    counted = versions.select(
+        "city_id", monday_start("onset_date").alias("week"), F.coalesce("cases", F.lit(0)).alias("cases"),
+        monday_after("ingested_at").alias("_from"), monday_after("_replaced_at").alias("_to"),
+    )
+
+    final = counted.filter("_to IS NULL").groupBy("city_id", "week").agg(F.sum("cases").alias("cases"))
+    span = final.groupBy("city_id").agg(F.min("week").alias("first"), F.max("week").alias("last"))
+    start, end = F.date_add("first", 7 * lookback), F.date_sub("last", 7 * (horizon - 1))
+    mondays = span.filter(start <= end).select("city_id", F.explode(F.sequence(start, end, F.expr("INTERVAL 7 DAYS"))).alias("date"))
+
+    # How the count of a week changes with its age in weeks; at most one change for each age up to the lookback.
+    age = lambda day: F.when(day.isNotNull(), F.greatest(F.lit(1), (F.datediff(day, "week") / 7).cast("int")))
+    change = lambda day, sign: F.struct(age(day).alias("age"), (F.col("cases") * sign).alias("by"))
+    changes = (
+        counted.select("city_id", "week", F.inline(F.array(change(F.col("_from"), 1), change(F.col("_to"), -1))))
+        .filter(F.col("age").isNotNull() & (F.col("age") <= lookback))
+        .groupBy("city_id", "week", "age")
+        .agg(F.sum("by").alias("by"))
+    )
+    by_age = changes.groupBy("city_id", "week").agg(F.collect_list(F.struct("age", "by")).alias("_changes"))
+    so_far = lambda a: F.aggregate(F.filter("_changes", lambda c: c["age"] <= a), F.lit(0).cast("bigint"), lambda t, c: t + c["by"])
+    known = by_age.select(
+        "city_id", "week", F.explode(F.transform(F.sequence(F.lit(1), F.lit(lookback)), lambda a: F.struct(a.alias("age"), so_far(a).alias("n")))).alias("_k")
+    ).select("city_id", F.date_add("week", 7 * F.col("_k.age")).alias("date"), (lookback - F.col("_k.age")).alias("at"), F.col("_k.n").alias("n"))
+    ahead = final.select("city_id", "week", "cases", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("at")).select(
+        "city_id", F.date_sub("week", 7 * F.col("at")).alias("date"), "at", F.col("cases").alias("n")
+    )
+
+    def in_order(cells: DataFrame, name: str) -> DataFrame:
+        held = F.map_from_entries(F.collect_list(F.struct("at", "n")))
+        return cells.groupBy("city_id", "date").agg(held.alias(name))
+
+    def filled(name: str, length: int):
+        return F.transform(F.sequence(F.lit(0), F.lit(length - 1)), lambda i: F.coalesce(F.try_element_at(name, i), F.lit(0).cast("bigint"))).alias(name)
+
+    return (
+        mondays.join(in_order(known, "known"), ["city_id", "date"], "left")
+        .join(in_order(ahead, "target"), ["city_id", "date"], "left")
+        .select("city_id", "date", filled("known", lookback), filled("target", horizon))
+    )
+
+
 def point_horizon_samples(spark: SparkSession, data_dir: str, window: int = 8, horizon: int = 1) -> DataFrame:
     """Eight climate weeks as input, the case total one week later as target."""
     table = climate_feature_table(spark, data_dir)

@@ -8,14 +8,13 @@ that cannot be loaded are written to a quarantine table next to it.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentinela.functions.numbers import pad_code
 from sentinela.functions.text import canon_key, display_name, nfc, trim_ws
-from sentinela.functions.weeks import iso_week_monday, monday_start, sunday_end
+from sentinela.functions.weeks import iso_week_monday, monday_start, sunday_end, sunday_start
 from sentinela.operators import audit
 from sentinela.operators.merge import (
     coalesce_upsert,
@@ -34,8 +33,6 @@ from sentinela.sources.payloads import decode_weather_archive
 from sentinela.sources.tables import CLIMATE, RAW_CASES, SCHEMAS, read_table
 from sentinela.storage import new_version_path, write_version
 
-log = logging.getLogger(__name__)
-
 KEY = ["city_id", "date"]
 CASE_VALUES = ["cases", "total_cases"]
 WEATHER_VALUES = ["temp", "prec", "umid"]
@@ -57,6 +54,12 @@ def _write_judged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_version(judged, "judged_case_records", partition_by=["loadable"])
 
 
+def _record_inserts(spark: SparkSession, table: str, inserted: Observation) -> None:
+    """Write how many rows a load has added to a table."""
+    row = (table, inserted.get.get("inserted"))
+    write_version(spark.createDataFrame([row], "table string, inserted bigint"), "inserted_rows")
+
+
 def load_case_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean case records, one per record; quarantined records are written aside."""
     return cr.clean_records(_write_judged_records(spark, data_dir).filter("loadable"))
@@ -117,7 +120,7 @@ def rebuild_weekly_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense week-ending-Sunday totals per municipality, replacing the table."""
     clean = cr.load_case_reports(*_records(spark, data_dir))
     weekly = clean.groupBy("city_id", sunday_end("onset_date").alias("date")).agg(F.sum("cases").alias("total_cases"))
-    return write_version(dense_weekly(weekly, ["city_id"], "date", zero_fill=["total_cases"]), "weekly_cases_rebuilt")
+    return write_version(dense_weekly(weekly, ["city_id"], "date", zero_fill=["total_cases"]), "weekly_cases")
 
 
 def weekly_cases_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -140,8 +143,7 @@ def coded_extract_weekly_upsert(spark: SparkSession, data_dir: str, start: dt.da
     ``start`` on, overwriting those weeks in the stored table."""
     reports, munis = _records(spark, data_dir)
     latest = cr.latest_versions(reports)
-    codes = munis.select(F.col("ibge_code").alias("_code"), "city_id")
-    matched = latest.withColumn("_code", pad_code(trim_ws("ibge_code"))).join(codes, "_code")
+    matched = latest.withColumn("_code", pad_code(trim_ws("ibge_code"))).join(cr.unique_codes(munis, "_code"), "_code")
     batch = (
         matched.filter(F.col("onset_date").isNotNull())
         .groupBy("city_id", monday_start("onset_date").alias("date"))
@@ -161,7 +163,7 @@ def feed_weekly_totals_upsert(spark: SparkSession, data_dir: str, start: dt.date
     dated = chosen.withColumn(
         "date", iso_week_monday(F.floor(F.col("se") / 100).cast("int"), (F.col("se") % 100).cast("int"))
     ).filter(F.col("date").isNotNull())
-    munis = read_table(spark, data_dir, "municipalities").select(F.col("ibge_code").alias("geocode"), "city_id")
+    munis = cr.unique_codes(read_table(spark, data_dir, "municipalities"), "geocode")
     batch = (
         dated.join(munis, "geocode")
         .filter(F.col("date") >= F.lit(start))
@@ -173,13 +175,37 @@ def feed_weekly_totals_upsert(spark: SparkSession, data_dir: str, start: dt.date
     return write_version(overwrite_upsert(stored, batch, KEY, CASE_VALUES), "weekly_cases")
 
 
+def case_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly counts of the notification records beside those of the feed, for every municipality, week and disease that the
+    feed covers; a side without rows is null."""
+    extract = read_table(spark, data_dir, "disease_feed")
+    week = ["geocode", "date", "disease"]
+    fed = feed.pick_version(extract, ["geocode", "disease", "data_ini_se"]).select(
+        "geocode", F.col("data_ini_se").alias("date"), "disease", F.col("casos").alias("feed")
+    )
+    covered = extract.groupBy("geocode").agg(F.min("data_ini_se").alias("_from"), F.max("data_ini_se").alias("_to"))
+    reports, munis = _records(spark, data_dir)
+    clean = cr.load_case_reports(reports, munis).filter(F.col("disease").isin(*feed.FEED_DISEASES))
+    recorded = (
+        clean.groupBy("city_id", "disease", sunday_start("onset_date").alias("date"))
+        .agg(F.sum("cases").alias("records"))
+        .join(cr.unique_codes(munis, "geocode"), "city_id")
+        .join(covered, "geocode")
+        .filter(F.col("date").between(F.col("_from"), F.col("_to")))
+        .select(*week, "records")
+    )
+    return recorded.join(fed, week, "full").select(
+        *week, "records", "feed", (F.coalesce("records", F.lit(0)) - F.coalesce("feed", F.lit(0))).alias("difference")
+    )
+
+
 def feed_extract_to_raw_cases(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Pivot the first-fetched feed counts per municipality and week into the raw
     case table, inserting only weeks not yet stored.  Unknown geocodes are
-    written to a quarantine table; the number of inserted rows is logged."""
+    written to a quarantine table, and the number of inserted rows to one of its own."""
     df = read_table(spark, data_dir, "disease_feed")
     chosen = feed.pick_version(df, ["geocode", "disease", "data_ini_se"], latest=False)
-    munis = read_table(spark, data_dir, "municipalities").select(F.col("ibge_code").alias("geocode"), "city_id")
+    munis = cr.unique_codes(read_table(spark, data_dir, "municipalities"), "geocode")
     write_version(
         chosen.join(munis, "geocode", "left_anti").groupBy("geocode").agg(F.count("*").alias("n_rows")),
         "feed_unknown_geocodes",
@@ -200,7 +226,7 @@ def feed_extract_to_raw_cases(spark: SparkSession, data_dir: str, target: str |
     stored = spark.read.schema(RAW_CASES).parquet(target) if target else spark.createDataFrame([], RAW_CASES)
     inserted = Observation("raw_cases_insert")
     out = write_version(insert_if_absent(stored, rows, KEY, inserted), "raw_cases")
-    log.info("raw_cases: %s rows inserted", inserted.get.get("inserted"))
+    _record_inserts(spark, "raw_cases", inserted)
     return out
 
 
@@ -223,7 +249,7 @@ def station_weather_import(spark: SparkSession, data_dir: str, target: str | Non
     stored = spark.read.schema(CLIMATE).parquet(target) if target else spark.createDataFrame([], CLIMATE)
     inserted = Observation("climate_insert")
     out = write_version(insert_if_absent(stored, rows, ["source", "date"], inserted), "climate_data")
-    log.info("climate_data: %s rows inserted", inserted.get.get("inserted"))
+    _record_inserts(spark, "climate_data", inserted)
     return out
 
 

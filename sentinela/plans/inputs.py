@@ -20,6 +20,7 @@ from sentinela.functions.text import (
 )
 from sentinela.functions.weeks import epi_week_start, iso_rule_sunday, monday_start, sunday_end, sunday_start
 from sentinela.sources import feed, payloads, stations
+from sentinela.sources.case_reports import unique_codes
 from sentinela.sources.tables import read_table
 
 # Allow-list of the case-record filter; entries match regardless of accents,
@@ -186,7 +187,7 @@ def municipality_code_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered codes padded to seven digits and matched to the dimension."""
     r = read_table(spark, data_dir, "case_reports").filter("ibge_code IS NOT NULL")
     g = r.groupBy("ibge_code").agg(F.count("*").alias("n_rows")).withColumn("padded", pad_code(trim_ws("ibge_code")))
-    m = read_table(spark, data_dir, "municipalities").select(F.col("ibge_code").alias("padded"), "city_id")
+    m = unique_codes(read_table(spark, data_dir, "municipalities"), "padded")
     return g.join(m, "padded", "left").select("ibge_code", "padded", "city_id", "n_rows")
 
 

@@ -521,7 +521,21 @@ SELECT city_id, measure, lag, count(*) AS n,
   CASE WHEN min(y) < max(y) AND min(v) < max(v) THEN corr(y, v) END AS r
 FROM p GROUP BY 1, 2, 3 HAVING count(*) >= 3"""
 
+CASE_SOURCE_RECONCILIATION_SQL = f"""WITH {_CLEAN_RECORDS},
+fed AS (
+  SELECT geocode, data_ini_se AS date, disease, coalesce(casos, 0) AS feed FROM disease_feed
+  QUALIFY row_number() OVER (PARTITION BY geocode, disease, data_ini_se ORDER BY fetched_at DESC, coalesce(casos, 0) DESC) = 1),
+covered AS (SELECT geocode, min(data_ini_se) AS a, max(data_ini_se) AS b FROM disease_feed GROUP BY 1),
+recorded AS (
+  SELECT geocode, onset_date - CAST(dayofweek(onset_date) AS INT) AS date, disease, CAST(sum(cases) AS BIGINT) AS records
+  FROM clean JOIN municipalities USING (city_id) JOIN covered ON geocode = ibge_code
+  WHERE disease IN ('dengue', 'chikungunya', 'zika') AND onset_date - CAST(dayofweek(onset_date) AS INT) BETWEEN a AND b
+  GROUP BY ALL)
+SELECT geocode, date, disease, records, feed, coalesce(records, 0) - coalesce(feed, 0) AS difference
+FROM recorded FULL JOIN fed USING (geocode, date, disease)"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "case_source_reconciliation": CASE_SOURCE_RECONCILIATION_SQL,
     "weather_from_nearest_city": WEATHER_FROM_NEAREST_CITY_SQL,
     "recent_weeks_nowcast": RECENT_WEEKS_NOWCAST_SQL,
     "epidemiological_bulletin": EPIDEMIOLOGICAL_BULLETIN_SQL,

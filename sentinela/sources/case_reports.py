@@ -97,11 +97,15 @@ def unique_names(municipalities: DataFrame, key: Column) -> DataFrame:
     )
 
 
+def unique_codes(municipalities: DataFrame, code: str, city: str = "city_id") -> DataFrame:
+    """``code`` -> ``city``, the least id where several municipalities have one code."""
+    return municipalities.groupBy(F.col("ibge_code").alias(code)).agg(F.min("city_id").alias(city))
+
+
 def city_lookup(municipalities: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Two small lookup tables: code -> city_id, and name key -> city_id for keys
     held by exactly one municipality."""
-    by_code = municipalities.groupBy(F.col("ibge_code").alias("_code")).agg(F.min("city_id").alias("_code_city"))
-    return by_code, unique_names(municipalities, canon_key("name"))
+    return unique_codes(municipalities, "_code", "_code_city"), unique_names(municipalities, canon_key("name"))
 
 
 def resolve_city(

@@ -9,8 +9,7 @@ Each file's layout (header position, separator, measure positions) comes from
 an aggregation over header lines only, so it is one small row per file; data
 lines are joined to it (a broadcast once Spark measures it) without shuffling
 the lines.  Copied lines are removed after parsing, where the rows are keyed by
-(station, date).  Fields are split by Spark's CSV parser (``from_csv``), which
-honors quotes.
+(station, date).  Fields are split by a regular expression that honors quotes.
 """
 
 from __future__ import annotations
