@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 NAIVE_MODEL = "naive_repeat_last"
@@ -89,3 +89,32 @@ def error_metrics(pairs: DataFrame, group: Sequence[str], y: str = "y", p: str =
         )
         .withColumn("rmse", F.sqrt("mse"))
     )
+
+
+#: Simple forecasters, the first one winning ties.
+SIMPLE_MODELS = ("repeat_last", "recent_mean", "last_year")
+
+
+def simple_forecasts(
+    series: DataFrame, origins: DataFrame, keys: Sequence[str], horizon: int = 12, value: str = "value", date_col: str = "date"
+) -> DataFrame:
+    """What each of :data:`SIMPLE_MODELS` forecasts from the rows up to each origin (``keys``, ``cutoff``).
+
+    The forecasts are the latest value, the mean of the latest four (or of all, if fewer), and the value 52 weeks before
+    the forecast date, or the latest where there is none.  Origins before a key's first row give none.  Columns: keys,
+    cutoff, step, date, model, p.
+    """
+    recent = Window.partitionBy(*keys).orderBy(date_col).rowsBetween(-3, 0)
+    rows = series.select(*keys, date_col, F.col(value).cast("double").alias("_last"), F.avg(value).over(recent).alias("_mean"))
+    at_origin = (
+        rows.join(origins, list(keys))
+        .filter(F.col(date_col) <= F.col("cutoff"))
+        .groupBy(*keys, "cutoff")
+        .agg(F.max_by(F.struct("_last", "_mean"), date_col).alias("_o"))
+    )
+    steps = at_origin.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
+    dated = steps.withColumn(date_col, F.date_add("cutoff", F.col("step") * 7))
+    year_before = rows.select(*keys, F.date_add(date_col, 364).alias(date_col), F.col("_last").alias("_year"))
+    forecasts = (F.col("_o._last"), F.col("_o._mean"), F.coalesce("_year", "_o._last"))
+    named = F.array(*[F.struct(F.lit(m).alias("model"), p.alias("p")) for m, p in zip(SIMPLE_MODELS, forecasts)])
+    return dated.join(year_before, [*keys, date_col], "left").select(*keys, "cutoff", "step", date_col, F.inline(named))

@@ -97,6 +97,32 @@ def error_by_horizon_step(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def best_forecast_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each municipality's forecast by the simple forecaster that erred least there in the backtest, with an error band
+    that holds the middle four fifths of its errors."""
+    series = _weekly_series(spark, data_dir)
+    latest = series.groupBy("city_id").agg(F.max("date").alias("cutoff"))
+    cutoffs = latest.select("city_id", F.explode(F.array(*map(F.lit, BACKTEST_CUTOFFS))).alias("cutoff"))
+    actual = series.select("city_id", "date", F.col("value").cast("double").alias("y"))
+    errors = forecast.simple_forecasts(series, cutoffs, KEY, HORIZON).join(actual, ["city_id", "date"]).withColumn("_e", F.col("y") - F.col("p"))
+    scored = errors.groupBy("city_id", "model").agg(
+        F.avg(F.abs("_e")).alias("mae"), F.percentile("_e", F.array(F.lit(0.1), F.lit(0.9))).alias("_band")
+    )
+    order = F.array_position(F.array(*map(F.lit, forecast.SIMPLE_MODELS)), F.col("model"))
+    best = scored.groupBy("city_id").agg(F.min_by(F.struct("model", "mae", "_band"), F.struct("mae", order)).alias("_best"))
+    chosen = F.coalesce("_best.model", F.lit(forecast.SIMPLE_MODELS[0]))
+    edge = lambda i: F.greatest(F.lit(0.0), F.col("p") + F.col("_best._band")[i])
+    return (
+        forecast.simple_forecasts(series, latest, KEY, HORIZON)
+        .join(best, "city_id", "left")
+        .filter(F.col("model") == chosen)
+        .select(
+            "city_id", "step", "date", "model", F.col("p").alias("yhat"),
+            *[F.when(F.col("_best").isNotNull(), edge(i)).alias(name) for i, name in enumerate(("lower", "upper"))], "_best.mae",
+        )
+    )
+
+
 def ledger_rows(forecasts: DataFrame, run_at: dt.datetime, horizon: int, metrics: DataFrame | None = None) -> DataFrame:
     """One ledger row per (city, model) from long forecast rows (city_id, step, date, yhat, model).
 

@@ -24,6 +24,7 @@ from sentinela.operators.merge import (
     overwrite_upsert,
 )
 from sentinela.operators.rollup import dense_weekly
+from sentinela.operators.spelling import similar
 from sentinela.plans.dashboard import weekly_csv_export
 from sentinela.plans.features import station_cities
 from sentinela.sources import case_files, feed, stations
@@ -91,6 +92,25 @@ def case_record_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return cr.rejected_records(cr.judged_records(reports, munis))
 
 
+def city_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every city name that records could not be placed by, the registered names fewest edits away, two at most.
+
+    ``city_id`` is given where only one municipality comes into question.
+    """
+    reports, munis = _records(spark, data_dir)
+    lost = cr.rejected_records(cr.judged_records(reports, munis)).filter("reason = 'unresolved_city' AND municipality IS NOT NULL")
+    names = lost.groupBy(canon_key("municipality").alias("name")).agg(F.count("*").alias("n_records"))
+    known = munis.groupBy(canon_key("name").alias("known")).agg(F.count("*").alias("n"), F.min("city_id").alias("city_id"))
+    pairs = similar(names.select("name"), known.select("known")).join(known, "known")
+    # Candidates at each distance, and of these the nearest.
+    at_distance = pairs.groupBy("name", "distance").agg(F.sum("n").alias("n"), F.min("city_id").alias("city_id"))
+    nearest = at_distance.groupBy("name").agg(F.min(F.struct("distance", "n", "city_id")).alias("_near"))
+    return names.join(nearest, "name", "left").select(
+        F.col("name").alias("name_key"), "n_records", "_near.distance", F.coalesce("_near.n", F.lit(0)).alias("n_candidates"),
+        F.when(F.col("_near.n") == 1, F.col("_near.city_id")).alias("city_id"),
+    )
+
+
 def weekly_case_batch(clean: DataFrame) -> DataFrame:
     """Monday-start weekly sums over all diseases, with the total mirroring cases."""
     return clean.groupBy("city_id", monday_start("onset_date").alias("date")).agg(

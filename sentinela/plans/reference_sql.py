@@ -534,7 +534,42 @@ recorded AS (
 SELECT geocode, date, disease, records, feed, coalesce(records, 0) - coalesce(feed, 0) AS difference
 FROM recorded FULL JOIN fed USING (geocode, date, disease)"""
 
+CITY_NAME_SUGGESTIONS_SQL = f"""WITH {_CLEAN_RECORDS},
+lost AS (SELECT {_canon('municipality')} AS name_key, count(*) AS n_records FROM res
+  WHERE reason = 'unresolved_city' AND municipality IS NOT NULL GROUP BY 1),
+pairs AS (
+  SELECT name_key, levenshtein(name_key, {_canon('name')}) AS distance, city_id FROM lost, municipalities
+  WHERE levenshtein(name_key, {_canon('name')}) <= 2),
+near AS (SELECT name_key, distance, count(*) AS n, min(city_id) AS city_id FROM pairs GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY name_key ORDER BY distance) = 1)
+SELECT name_key, n_records, CAST(distance AS INT) AS distance, coalesce(n, 0) AS n_candidates,
+  CASE WHEN n = 1 THEN city_id END AS city_id
+FROM lost LEFT JOIN near USING (name_key)"""
+
+BEST_FORECAST_PER_CITY_SQL = f"""WITH s AS (
+  SELECT city_id, date, coalesce({_VALUE}, 0) AS v,
+    avg(coalesce({_VALUE}, 0)) OVER (PARTITION BY city_id ORDER BY date ROWS 3 PRECEDING) AS mean4 FROM weekly_cases),
+o AS (
+  SELECT city_id, c AS cutoff, true AS past FROM (SELECT DISTINCT city_id FROM s),
+    unnest([DATE '2023-07-03', DATE '2024-01-01', DATE '2024-07-01', DATE '2025-01-06']) t(c)
+  UNION ALL SELECT city_id, max(date), false FROM s GROUP BY 1),
+k AS (SELECT o.*, arg_max(v, date) AS last, arg_max(mean4, date) AS mean4 FROM o JOIN s ON s.city_id = o.city_id AND date <= cutoff GROUP BY ALL),
+t AS (SELECT k.*, CAST(i AS INT) AS step, cutoff + 7 * CAST(i AS INT) AS date FROM k, range(1, 13) r(i)),
+f AS (
+  SELECT t.city_id, past, step, t.date, unnest(['repeat_last', 'recent_mean', 'last_year']) AS model, unnest([1, 2, 3]) AS rank,
+    unnest([CAST(last AS DOUBLE), t.mean4, CAST(coalesce(y.v, last) AS DOUBLE)]) AS p
+  FROM t LEFT JOIN s y ON y.city_id = t.city_id AND y.date = t.date - 364),
+e AS (
+  SELECT f.city_id, model, rank, avg(abs(v - p)) AS mae, quantile_cont(v - p, 0.1) AS lo, quantile_cont(v - p, 0.9) AS hi
+  FROM f JOIN s USING (city_id, date) WHERE past GROUP BY ALL),
+b AS (SELECT * FROM e QUALIFY row_number() OVER (PARTITION BY city_id ORDER BY mae, rank) = 1)
+SELECT f.city_id, f.step, f.date, f.model, p AS yhat, CASE WHEN b.model IS NOT NULL THEN greatest(0, p + lo) END AS lower,
+  CASE WHEN b.model IS NOT NULL THEN greatest(0, p + hi) END AS upper, mae
+FROM f LEFT JOIN b USING (city_id) WHERE NOT past AND f.model = coalesce(b.model, 'repeat_last')"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "city_name_suggestions": CITY_NAME_SUGGESTIONS_SQL,
+    "best_forecast_per_city": BEST_FORECAST_PER_CITY_SQL,
     "case_source_reconciliation": CASE_SOURCE_RECONCILIATION_SQL,
     "weather_from_nearest_city": WEATHER_FROM_NEAREST_CITY_SQL,
     "recent_weeks_nowcast": RECENT_WEEKS_NOWCAST_SQL,

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from sentinela.operators.neighbours import nearest
+from sentinela.operators.spelling import similar
 from sentinela.plans import dashboard, epidemiology, features
 from sentinela.sources.tables import FORECASTS, SCHEMAS
 
@@ -111,6 +112,23 @@ def test_bulletin_adds_up(spark, tmp_path):
         assert total("city") == total("state") == total("country")
 
 
+def test_similar_names_equal_comparing_all(spark):
+    """Made-up misspellings of short and long names, against a plain edit distance."""
+    known = ["", "a", "ab", "porto", "porto rini", "nova guaxa", "nova guaxe", "aaaa", "sao bras da ventania alta"]
+    names = ["b", "prto", "portoo", "orpto", "porto riini", "nova guax", "vona guaxa", "aa", "aaaaaaa", "sao bras ventania alta", "sao brs da ventania lata"]
+
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            row, before = [i], row
+            for j, y in enumerate(b, 1):
+                row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+        return row[-1]
+
+    got = similar(spark.createDataFrame([(n,) for n in names], "name string"), spark.createDataFrame([(k,) for k in known], "known string"))
+    assert sorted(tuple(r) for r in got.collect()) == sorted((n, k, edits(n, k)) for n in names for k in known if edits(n, k) <= 2)
+
+
 def test_ledger_keeps_stored_rows_and_records_errors(spark, tmp_path):
     weeks = [dt.date(2024, 1, 1) + dt.timedelta(7 * k) for k in range(4)]
     folder = folder_of(spark, tmp_path, weekly_cases=[(1, d, 5 + k, None) for k, d in enumerate(weeks)] + [(2, weeks[0], 1, None)])
