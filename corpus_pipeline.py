@@ -3,6 +3,8 @@
 Five stages run one after another, each over everything its predecessor kept: quality rules, near-duplicate removal,
 benchmark decontamination, mixing of sources, and sharding.  Each takes (spark, docs, data_dir) and returns a
 DataFrame, which ``run`` writes as Parquet and reads again as the next stage's documents.
+
+Every stage takes an empty table and gives an empty one, and keeps further columns as they are, whatever their names.
 """
 
 from __future__ import annotations
@@ -38,28 +40,37 @@ def _filtered(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataF
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that pass every quality rule."""
+    """Keep the documents that pass every quality rule.  Null and empty texts fail; repeated rows are judged alike."""
     return _filtered(docs, lambda d: with_quality_rules(d).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, that with the least id."""
+    """Keep one document of each group of near duplicates, that with the least id; of rows with that id, one.
+
+    Texts without words, null ones included, are duplicates of each other.  A null id comes last.
+    """
     return _filtered(docs, lambda d: near_duplicate_groups(d, shingle_words=3, distance=2).where("first"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text; the others stay as they are."""
+    """Drop documents of which a twentieth or more is benchmark text; the others, null texts too, stay as they are."""
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
     return _filtered(docs, lambda d: find_contamination(d, benchmark).where(~is_contaminated()))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Bring the sources to their target weights; a document that is taken more than once appears more than once."""
+    """Bring the sources to their target weights; a document that is taken more than once appears more than once.
+
+    Documents without a source form one of their own.  Rows with one id are taken or left together.
+    """
     return _filtered(docs, lambda d: take(mix_sources(d, count_words(F.col("text")))))
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Assign every document its shard and its place there."""
+    """Assign every document its shard and its place there, in order of id with nulls first.
+
+    Null texts count one byte.  Rows with one id keep the order they are read in.
+    """
     return shard_by_bytes(docs, N_SHARDS, text_bytes(F.col("text")))
 
 
