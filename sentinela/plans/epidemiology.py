@@ -12,6 +12,7 @@ from sentinela.operators.neighbours import nearest
 from sentinela.operators.series import series_value
 from sentinela.sources import case_reports as cr
 from sentinela.sources.tables import read_table
+from sentinela.storage import write_version
 
 WEATHER = ("temp", "prec", "umid")
 NOWCAST_AS_OF = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
@@ -19,6 +20,8 @@ NOWCAST_AS_OF = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
 NOWCAST_WEEKS = tuple(dt.date(2024, 12, 2) + dt.timedelta(7 * k) for k in range(12))
 DELAY_WEEKS = 52
 MAX_LAG = 12
+#: The weeks that an outbreak is compared with, the last of them being the latest.
+OUTBREAK_WEEKS = tuple(dt.date(2024, 8, 5) + dt.timedelta(7 * k) for k in range(52))
 
 
 def weather_from_nearest_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,3 +143,35 @@ def climate_lag_correlation(spark: SparkSession, data_dir: str, max_lag: int = M
     spread = F.nullif(F.stddev_pop("cases") * F.stddev_pop("value"), F.lit(0.0))
     r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.covar_pop("cases", "value") / spread))
     return rows.groupBy("city_id", "measure", "lag").agg(F.count("*").alias("n"), F.when(varies, r).alias("r")).filter("n >= 3")
+
+
+def outbreak_clusters(spark: SparkSession, data_dir: str, most_cities: int = 10, most_weeks: int = 8) -> DataFrame:
+    """For every municipality, the group of it and its nearest neighbours whose latest weeks stand out most.
+
+    Groups have up to ``most_cities`` municipalities and the latest 1 to ``most_weeks`` weeks.  Their cases are compared with
+    what their share of the year's cases lets expect, by the likelihood ratio of a Poisson scan.
+    """
+    munis = read_table(spark, data_dir, "municipalities")
+    placed = munis.filter("lat IS NOT NULL AND lon IS NOT NULL").select("city_id", "lat", "lon")
+    clean = cr.load_case_reports(read_table(spark, data_dir, "case_reports"), munis).withColumn("date", monday_start("onset_date"))
+    first, last = OUTBREAK_WEEKS[0], OUTBREAK_WEEKS[-1]
+    since = [F.lit(last - dt.timedelta(7 * k)) for k in range(most_weeks)]
+    recent = [F.sum(F.when(F.col("date") >= day, F.col("cases")).otherwise(0)).alias(f"w{k}") for k, day in enumerate(since, 1)]
+    counts = clean.filter(F.col("date").between(F.lit(first), F.lit(last))).groupBy("city_id").agg(F.sum("cases").alias("year"), *recent)
+    sums = ["year", *(f"w{k}" for k in range(1, most_weeks + 1))]
+    counts = write_version(placed.join(counts, "city_id", "left").fillna(0, subset=sums), "recent_city_cases")
+    total = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums]).first()  # one row
+
+    itself = placed.select("city_id", F.col("city_id").alias("donor_id"), F.lit(0).alias("rank"))
+    members = itself.unionByName(nearest(placed, placed, "city_id", most_cities - 1).select("city_id", "donor_id", "rank"))
+    upto = Window.partitionBy("city_id").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
+    zones = members.join(counts.select(F.col("city_id").alias("donor_id"), *sums), "donor_id").select(
+        "city_id", (F.col("rank") + 1).alias("n_cities"), *[F.sum(c).over(upto).alias(c) for c in sums]
+    )
+    expected = lambda w: F.col("year") * F.lit(float(total[w])) / F.lit(float(max(total["year"], 1)))
+    spans = [F.struct(F.lit(k).alias("n_weeks"), F.col(f"w{k}").alias("observed"), expected(f"w{k}").alias("expected")) for k in range(1, most_weeks + 1)]
+    clusters = zones.select("city_id", "n_cities", F.inline(F.array(*spans))).filter("observed > expected")
+    o, e, c = F.col("observed"), F.col("expected"), F.lit(float(total["year"]))
+    score = o * F.log(o / e) + F.when(o < c, (c - o) * F.log((c - o) / (c - e))).otherwise(0.0)
+    best = F.max_by(F.struct("n_cities", "n_weeks", "observed", "expected", "score"), F.struct("score", -F.col("n_cities"), -F.col("n_weeks")))
+    return clusters.withColumn("score", score).groupBy("city_id").agg(best.alias("_best")).select("city_id", "_best.*")

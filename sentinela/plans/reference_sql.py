@@ -567,7 +567,29 @@ SELECT f.city_id, f.step, f.date, f.model, p AS yhat, CASE WHEN b.model IS NOT N
   CASE WHEN b.model IS NOT NULL THEN greatest(0, p + hi) END AS upper, mae
 FROM f LEFT JOIN b USING (city_id) WHERE NOT past AND f.model = coalesce(b.model, 'repeat_last')"""
 
+OUTBREAK_CLUSTERS_SQL = f"""WITH {_CLEAN_RECORDS},
+placed AS (SELECT city_id, lat, lon FROM municipalities WHERE lat IS NOT NULL AND lon IS NOT NULL),
+c AS (SELECT city_id, {_MONDAY.format(d='onset_date')} AS date, cases FROM clean JOIN placed USING (city_id)
+  WHERE {_MONDAY.format(d='onset_date')} BETWEEN DATE '2024-08-05' AND DATE '2025-07-28'),
+near AS (
+  SELECT p.city_id, d.city_id AS donor_id, row_number() OVER (PARTITION BY p.city_id ORDER BY p.city_id <> d.city_id,
+    2 * 6371 * asin(least(1, sqrt(pow(sin(radians(d.lat - p.lat) / 2), 2)
+      + cos(radians(p.lat)) * cos(radians(d.lat)) * pow(sin(radians(d.lon - p.lon) / 2), 2)))), d.city_id) AS n
+  FROM placed p, placed d),
+w AS (SELECT CAST(k AS INT) AS n_weeks, DATE '2025-08-04' - 7 * CAST(k AS INT) AS since FROM range(1, 9) t(k)),
+a AS (SELECT n_weeks, since, sum(cases) FILTER (date >= since) AS recent, sum(cases) AS total FROM w, c GROUP BY ALL),
+z AS (
+  SELECT s.city_id, CAST(s.n AS INT) AS n_cities, n_weeks, coalesce(sum(cases) FILTER (date >= since), 0) AS observed,
+    sum(cases) * any_value(recent) / any_value(total) AS expected, any_value(total) AS total
+  FROM near s JOIN near m ON m.city_id = s.city_id AND m.n <= s.n JOIN c ON c.city_id = m.donor_id, a WHERE s.n <= 10 GROUP BY ALL),
+r AS (
+  SELECT *, observed * ln(observed / expected) + CASE WHEN observed < total
+    THEN (total - observed) * ln((total - observed) / (total - expected)) ELSE 0 END AS score FROM z WHERE observed > expected)
+SELECT city_id, n_cities, n_weeks, CAST(observed AS BIGINT) AS observed, expected, score FROM r
+QUALIFY row_number() OVER (PARTITION BY city_id ORDER BY round(score, 9) DESC, n_cities, n_weeks) = 1"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "outbreak_clusters": OUTBREAK_CLUSTERS_SQL,
     "city_name_suggestions": CITY_NAME_SUGGESTIONS_SQL,
     "best_forecast_per_city": BEST_FORECAST_PER_CITY_SQL,
     "case_source_reconciliation": CASE_SOURCE_RECONCILIATION_SQL,

@@ -40,6 +40,9 @@ def test_nearest_equals_comparing_all(spark):
     for i, lat, lon in points:
         best = min((round(km((lat, lon), d[1:]), 6), d[0]) for d in donors if d[0] != i)
         assert (round(got[i][1], 6), got[i][0]) == best
+    several = {(r.id, r["rank"]): round(r.distance_km, 6) for r in nearest(table, table, "id", count=5).collect()}
+    for i, lat, lon in points:
+        assert [several[i, k] for k in range(1, 6)] == sorted(round(km((lat, lon), d[1:]), 6) for d in points if d[0] != i)[:5]
 
 
 def test_nearest_without_donors(spark):
