@@ -24,6 +24,7 @@ from pyspark.sql.functions import arrow_udf
 from sentinela.llm import words
 from sentinela.llm.columns import with_fields
 from sentinela.operators.ranking import global_row_number
+from sentinela.storage import write_version
 
 #: Longest run of bytes that the table covers; longer spans are folded in blocks of so many.
 BLOCK = 256
@@ -170,6 +171,7 @@ def draw(weighted: DataFrame, percent: int = 10, min_words: int = 20, seed: int
     empty result.  Columns that have the name of a result are replaced.
     """
     rows = weighted.drop("score", "rank").withColumn("score", F.col("weight") + gumbel_noise(F.col(id_col), seed))
+    rows = write_version(rows, "weighted_documents")  # sorting reads its input twice
     placed = global_row_number(
         rows.select(
             F.struct("*").alias("doc"), (F.col("n_words") < min_words).alias("short"), (-F.col("score")).alias("low"), F.col(id_col).alias("id")
