@@ -8,7 +8,6 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from sentinela.llm import hot_keys, importance, vector_codes
 from sentinela.llm.repeated_lines import drop_repeated_lines
