@@ -1,16 +1,21 @@
 """Scoring documents by masked pseudo-likelihood.
 
 A small network predicts every word of a text from the words on both sides of it, as if it were masked; the sum of the
-log-probabilities of the true words scores the document.  The vocabulary grows with the corpus: its most frequent words
-have a class each, the others share further classes by hash.  A word's class is predicted in two steps, first a group of
-classes and then the class in it, so that the work grows with the square root of the vocabulary only.  Every partition
-trains on all windows of its texts, and Spark sums what the partitions learned.  What the network says of a shared class
-is divided among its words by their share of all words in it, so that a rare word costs more than a common one.
+log-probabilities of the true words scores the document.  The model has two parts, so that no machine holds all of it:
+
+* One network of fixed size knows the most frequent words, and shared classes for all others.  Every partition trains it
+  on the windows of its texts, and Spark averages what the partitions learned.
+* The words of a shared class are divided into blocks, whose number grows with the corpus.  Each block has output layers
+  of its own, which say which of its words stands in a window.  They read the neighbours through the first network.  All
+  windows of a block go to one task, which reads them one after another; nothing about blocks reaches the driver.
+
+A class is predicted in two steps, first a group of classes and then the class in it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,26 +24,71 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from sentinela.llm import words as W
-from sentinela.llm.columns import with_fields
+from sentinela.llm.columns import free_name, with_fields
+from sentinela.storage import write_version
+
+#: Words with a class of their own, and classes that the others share (a power of two).  Class 0 is the edge of a text.
+FREQUENT, SHARED = 4031, 64
+#: Frequent words are looked up by the first bits of their hash; of two in one slot, the more frequent one has it.
+SLOT_BITS = 18
+#: Words that a block can tell apart, and the occurrences that it has on average in a large corpus.
+BLOCK_CLASSES, BLOCK_WORDS = 4096, 2_000_000
+#: Windows of one training step, of the first network and of a block, and parameters that are summed together.
+STEP_WINDOWS, BLOCK_STEP, CHUNK = 16_384, 4096, 1 << 16
+#: Windows that are sorted by block together before they travel.
+PACKED = 1 << 20
+#: Log-probabilities are summed across tasks in whole numbers of this size, as their order must not matter.
+UNIT = 2.0**-20
+
+
+@dataclass
+class Vocabulary:
+    """The class of every word, and how often each class occurs."""
+
+    slot_hash: np.ndarray
+    slot_class: np.ndarray
+    class_counts: np.ndarray
+
+    @classmethod
+    def of(cls, top: np.ndarray, top_counts: np.ndarray, shared_counts: np.ndarray) -> Vocabulary:
+        """From the hashes of the most frequent words, most frequent first, and the counts of all words by shared class."""
+        slots = np.arange(1 << SLOT_BITS, dtype=np.uint64)
+        # An empty slot holds a hash that belongs to another slot.
+        out = cls((slots ^ np.uint64(1)) << np.uint64(64 - SLOT_BITS), np.zeros(len(slots), np.int64), np.zeros(1 + FREQUENT + SHARED, np.int64))
+        at, back = (top >> np.uint64(64 - SLOT_BITS)).astype(np.int64), slice(None, None, -1)
+        out.slot_hash[at[back]] = top[back]
+        out.slot_class[at[back]] = 1 + np.arange(len(top))[back]
+        own = out.classes(top) <= FREQUENT
+        out.class_counts[1 : 1 + len(top)] = top_counts * own
+        out.class_counts[1 + FREQUENT :] = shared_counts
+        np.subtract.at(out.class_counts, 1 + FREQUENT + (top % np.uint64(SHARED)).astype(np.int64), top_counts * own)
+        return out
 
-#: The least number of words with a class of their own, and of classes that the others share.
-FREQUENT, SHARED = 95, 32
-#: Hash buckets, at least, that tell words apart.
-BUCKET_BITS = 16
-#: Windows of one training step, and parameters that are summed together.
-STEP_WINDOWS, CHUNK = 16_384, 1 << 16
+    def classes(self, word: np.ndarray) -> np.ndarray:
+        slot = word >> np.uint64(64 - SLOT_BITS)
+        return np.where(self.slot_hash[slot] == word, self.slot_class[slot], 1 + FREQUENT + (word % np.uint64(SHARED)).astype(np.int64))
 
+    @property
+    def blocks_of_class(self) -> int:
+        """Blocks in each shared class."""
+        return max(1, int(self.class_counts[1 + FREQUENT :].sum()) // (SHARED * BLOCK_WORDS))
 
-def vocabulary_size(n_words: int) -> int:
-    """Words with a class of their own in a corpus of so many words."""
-    return max(FREQUENT, int(n_words ** (2 / 3) / 30))
+    def block(self, word: np.ndarray) -> np.ndarray:
+        """The block of each word of a shared class; ``block % SHARED`` is its class."""
+        inside = (word >> np.uint64(6)) % np.uint64(self.blocks_of_class)
+        return (word % np.uint64(SHARED) + np.uint64(SHARED) * inside).astype(np.int64)
 
 
-def _buckets(text: pa.Array, bits: int) -> Iterator[tuple[np.ndarray, W.Words]]:
+def _place(word: np.ndarray) -> np.ndarray:
+    """The class of each word inside its block."""
+    return (W._mix(word * W.ROLL) % np.uint64(BLOCK_CLASSES)).astype(np.int64)
+
+
+def _hashes(text: pa.Array) -> Iterator[tuple[np.ndarray, W.Words]]:
     for data, at in W.slices(text):
         data = W.LOWER[data]
         w = W.split(data, at, W.NOT_SPACE)
-        yield (W.hashes(data, w) >> np.uint64(64 - bits)).astype(np.int64), w
+        yield W.hashes(data, w), w
 
 
 def _neighbours(own: np.ndarray, w: W.Words) -> tuple[np.ndarray, np.ndarray]:
@@ -51,35 +101,21 @@ def _neighbours(own: np.ndarray, w: W.Words) -> tuple[np.ndarray, np.ndarray]:
     return left, right
 
 
-def _count(texts: DataFrame, size: int, numbers) -> np.ndarray:
-    """How often each number below ``size`` comes up in all texts.  Tasks and driver hold ``size`` counts each."""
+def read_vocabulary(texts: DataFrame) -> Vocabulary:
+    """Count every word of ``texts``.  The driver receives the most frequent ones and a sum for each shared class."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.int64)
         for batch in batches:
-            for found, _ in numbers(batch["text"]):
-                total += np.bincount(found, minlength=size)
-        which = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(which), pa.array(total[which])], ["number", "n"])
-
-    summed = texts.mapInArrow(count, "number long, n long").groupBy("number").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(size, np.int64)
-    out[summed["number"].to_numpy()] = summed["n"].to_numpy()
-    return out
+            for word, _ in _hashes(batch["text"]):
+                word, n = np.unique(word, return_counts=True)
+                yield pa.record_batch([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
-
-def word_classes(bucket_counts: np.ndarray) -> np.ndarray:
-    """The class of each hash bucket; ties in frequency go by bucket number."""
-    frequent = vocabulary_size(int(bucket_counts.sum()))
-    classes = 1 + frequent + np.arange(len(bucket_counts)) % max(SHARED, frequent // 4)
-    classes[np.argsort(-bucket_counts, kind="stable")[:frequent]] = 1 + np.arange(frequent)
-    return classes
-
-
-def log_shares(bucket_counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Log of the share that each bucket has of the words in its class; an unseen bucket counts as seen once."""
-    counts = np.maximum(bucket_counts, 1).astype(float)
-    return np.log(counts / np.bincount(classes, counts)[classes])
+    counts = write_version(texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    by_class = counts.groupBy(F.col("word").bitwiseAND(SHARED - 1).alias("class")).agg(F.sum("n").alias("n")).toArrow()
+    shared = np.zeros(SHARED, np.int64)
+    shared[by_class["class"].to_numpy()] = by_class["n"].to_numpy()
+    return Vocabulary.of(top["word"].to_numpy().view(np.uint64), top["n"].to_numpy(), shared)
 
 
 def _sum_rows(rows: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
@@ -92,26 +128,36 @@ def _sum_rows(rows: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
 
 class WindowNetwork:
     """Predicts a word's class from its neighbours: embeddings of both, summed, through tanh to two softmax layers, one
-    over groups of classes and one over the classes of the group."""
+    over groups of classes and one over the classes of the group.
 
-    def __init__(self, class_counts: np.ndarray, hidden: int = 32, seed: int = 42):
+    With ``embeddings`` given, those of the neighbours are taken as they are, and only the softmax layers learn.
+    """
+
+    def __init__(self, class_counts: np.ndarray, hidden: int = 32, seed: int = 42, embeddings: tuple[np.ndarray, np.ndarray] | None = None):
         rng, n = np.random.default_rng(seed), len(class_counts)
         self.width = int(np.ceil(np.sqrt(n)))
         groups = -(-n // self.width)
-        counts = np.full(groups * self.width, 1e-6)
-        counts[:n] += class_counts
-        counts = counts.reshape(groups, self.width)
         shape = lambda *s: rng.normal(0, 0.1, s).astype(np.float32)
-        self.weights = [
-            shape(n, hidden), shape(n, hidden), shape(hidden, groups), np.log(counts.sum(1) / counts.sum()).astype(np.float32),
-            shape(groups, hidden, self.width), np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32),
-        ]
+        group_bias, class_bias = self._biases(class_counts)
+        self.embeddings = embeddings
+        self.weights = [] if embeddings else [shape(n, hidden), shape(n, hidden)]
+        self.weights += [shape(hidden, groups), group_bias, shape(groups, hidden, self.width), class_bias]
         self.moments = [[np.zeros_like(w) for w in self.weights] for _ in range(2)]
         self.step = 0
 
+    def _biases(self, class_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log of the share of each group, and of each class in its group."""
+        counts = np.full(-(-len(class_counts) // self.width) * self.width, 1e-6)
+        counts[: len(class_counts)] += class_counts
+        counts = counts.reshape(-1, self.width)
+        return np.log(counts.sum(1) / counts.sum()).astype(np.float32), np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32)
+
+    def set_counts(self, class_counts: np.ndarray) -> None:
+        self.weights[-3], self.weights[-1] = self._biases(class_counts)
+
     def log_probabilities(self, left: np.ndarray, right: np.ndarray, own: np.ndarray, gradients: list | None = None) -> np.ndarray:
         """Of each word's class between its neighbours.  ``gradients`` receives those of the mean negative log-likelihood."""
-        lefts, rights, to_group, group_bias, to_class, class_bias = self.weights
+        lefts, rights, to_group, group_bias, to_class, class_bias = *(self.embeddings or ()), *self.weights
         order = np.argsort(own // self.width, kind="stable")
         left, right, own = left[order], right[order], own[order]
         group, n = own // self.width, np.arange(len(own))
@@ -129,19 +175,23 @@ class WindowNetwork:
 
         log, error = softmax(hidden @ to_group + group_bias, group)
         if gradients is not None:
-            inner, of_class, of_bias = error @ to_group.T, np.zeros_like(to_class), np.zeros_like(class_bias)
+            of_class, of_bias = np.zeros_like(to_class), np.zeros_like(class_bias)
             of_group = [hidden.T @ error, error.sum(0)]
+            inner = None if self.embeddings else error @ to_group.T
         edges = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
         for a, b in zip(edges[:-1], edges[1:]):
             g = group[a]
             more, error = softmax(hidden[a:b] @ to_class[g] + class_bias[g], own[a:b] % self.width)
             log[a:b] += more
             if gradients is not None:
-                inner[a:b] += error @ to_class[g].T
+                if inner is not None:
+                    inner[a:b] += error @ to_class[g].T
                 of_class[g], of_bias[g] = hidden[a:b].T @ error, error.sum(0)
         if gradients is not None:
-            inner *= 1 - hidden**2
-            gradients += [_sum_rows(inner, left, len(lefts)), _sum_rows(inner, right, len(rights)), *of_group, of_class, of_bias]
+            if inner is not None:
+                inner *= 1 - hidden**2
+                gradients += [_sum_rows(inner, left, len(lefts)), _sum_rows(inner, right, len(rights))]
+            gradients += [*of_group, of_class, of_bias]
         out = np.empty_like(log)
         out[order] = log
         return out
@@ -157,20 +207,19 @@ class WindowNetwork:
             w -= rate * (m / (1 - 0.9**self.step)) / (np.sqrt(v / (1 - 0.99**self.step)) + 1e-8)
 
 
-def train(texts: DataFrame, classes: np.ndarray, class_counts: np.ndarray, bits: int, steps: int, rate: float = 0.03) -> WindowNetwork:
+def train(texts: DataFrame, vocabulary: Vocabulary, steps: int, rate: float = 0.03) -> WindowNetwork:
     """Train on every window of ``texts``: each partition by itself, then the mean by their number of windows.
 
     A corpus too small for ``steps`` steps is gone through several times.
     """
-    network, n_words = WindowNetwork(class_counts), int(class_counts.sum())
+    network, n_words = WindowNetwork(vocabulary.class_counts), int(vocabulary.class_counts.sum())
     if not n_words:
         return network
     passes = min(steps, max(1, steps * STEP_WINDOWS // n_words))
-    shared = texts.sparkSession.sparkContext.broadcast((classes, class_counts))
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, class_counts = shared.value
-        own_network, seen, kept = WindowNetwork(class_counts), 0, []
+        own_network, seen, kept = WindowNetwork(shared.value.class_counts), 0, []
 
         def learn_from(windows: np.ndarray) -> None:
             mixed = windows[:, np.random.default_rng(seen).permutation(windows.shape[1])]
@@ -178,9 +227,9 @@ def train(texts: DataFrame, classes: np.ndarray, class_counts: np.ndarray, bits:
                 own_network.learn(*mixed[:, k : k + STEP_WINDOWS], rate)
 
         for batch in batches:
-            for bucket, w in _buckets(batch["text"], bits):
-                if len(bucket):
-                    own = classes[bucket]
+            for word, w in _hashes(batch["text"]):
+                if len(word):
+                    own = shared.value.classes(word)
                     windows = np.stack([*_neighbours(own, w), own])
                     seen += len(own)
                     if passes > 1:
@@ -214,37 +263,146 @@ def train(texts: DataFrame, classes: np.ndarray, class_counts: np.ndarray, bits:
     return network
 
 
+def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict]]:
+    for batch in batches:
+        for k, block in enumerate(batch["block"].to_pylist()):
+            yield block, {name: batch[name][k] for name in batch.schema.names}
+
+
+def _block_windows(texts: DataFrame, shared, row: str | None = None) -> DataFrame:
+    """The windows around words of shared classes, packed by block: left and right class, and the word's place in its block.
+
+    With ``row``, also the number of the text that each window is from.
+    """
+
+    def packed(found: list[np.ndarray]) -> pa.RecordBatch:
+        block, left, right, place, rows = np.concatenate(found, 1)
+        order = np.argsort(block, kind="stable")
+        block, rows, windows = block[order], rows[order], np.stack([left, right, place]).astype(np.int16)[:, order]
+        first = np.flatnonzero(np.diff(block, prepend=-1))
+        spans = [slice(a, b) for a, b in zip(first, [*first[1:], len(block)])]
+        columns = {"block": pa.array(block[first]), "windows": pa.array([windows[:, at].tobytes() for at in spans], pa.binary())}
+        if row:
+            columns["rows"] = pa.array([rows[at].tobytes() for at in spans], pa.binary())
+        return pa.record_batch(columns)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
+        for batch in batches:
+            numbers = batch[row].to_numpy() if row else np.zeros(batch.num_rows, np.int64)
+            done = 0
+            for word, w in _hashes(batch["text"]):
+                own, of = shared.value.classes(word), done + w.text_of_word()
+                done += len(w.per_text)
+                rare = np.flatnonzero(own > FREQUENT)
+                left, right = _neighbours(own, w)
+                found.append(np.stack([shared.value.block(word[rare]), left[rare], right[rare], _place(word[rare]), numbers[of[rare]]]))
+                size += len(rare)
+                if size > PACKED:
+                    yield packed(found)
+                    found, size = [], 0
+        if size:
+            yield packed(found)
+
+    return texts.mapInArrow(pack, "block long, windows binary" + ", rows binary" * bool(row))
+
+
+def train_blocks(texts: DataFrame, shared, embeddings: tuple[np.ndarray, np.ndarray], rate: float = 0.03) -> DataFrame:
+    """The output layers of every block, as (block, n, layers), where ``n`` counts the windows it learned from."""
+    reads = texts.sparkSession.sparkContext.broadcast(embeddings)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, network, counts = None, None, np.zeros(BLOCK_CLASSES, np.int64)
+
+        def learned() -> pa.RecordBatch:
+            layers = np.concatenate([w.ravel() for w in network.weights]).tobytes()
+            return pa.record_batch([pa.array([current]), pa.array([int(counts.sum())]), pa.array([layers], pa.binary())], ["block", "n", "layers"])
+
+        for block, record in _by_block(batches):
+            if block != current:
+                if network:
+                    yield learned()
+                counts = np.zeros(BLOCK_CLASSES, np.int64)
+                current, network = block, WindowNetwork(counts, embeddings=reads.value)
+            windows = np.frombuffer(record["windows"].as_buffer(), np.int16).reshape(3, -1).astype(np.int64)
+            windows = windows[:, np.random.default_rng(windows.shape[1]).permutation(windows.shape[1])]
+            # How often each word occurs is counted, not learned.
+            counts += np.bincount(windows[2], minlength=BLOCK_CLASSES)
+            for k in range(0, windows.shape[1], BLOCK_STEP):
+                network.set_counts(counts)
+                network.learn(*windows[:, k : k + BLOCK_STEP], rate)
+            network.set_counts(counts)
+        if network:
+            yield learned()
+
+    dealt = _block_windows(texts, shared).repartition("block").sortWithinPartitions("block")
+    return write_version(dealt.mapInArrow(learn, "block long, n long, layers binary"), "word_blocks")
+
+
+def _score_blocks(numbered: DataFrame, row: str, shared, embeddings: tuple[np.ndarray, np.ndarray], blocks: DataFrame) -> DataFrame:
+    """(row, units): the log-probability, within their classes, of all words of shared classes in each text."""
+    reads = numbered.sparkSession.sparkContext.broadcast(embeddings)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network, share = WindowNetwork(np.zeros(BLOCK_CLASSES), embeddings=reads.value), 0.0
+        for block, record in _by_block(batches):
+            if record["n"].is_valid:  # the layers of a block come before its windows
+                flat, at = np.frombuffer(record["windows"].as_buffer(), np.float32), 0
+                for k, w in enumerate(network.weights):
+                    network.weights[k] = flat[at : at + w.size].reshape(w.shape)
+                    at += w.size
+                share = np.log(record["n"].as_py() / shared.value.class_counts[1 + FREQUENT + block % SHARED])
+                continue
+            windows = np.frombuffer(record["windows"].as_buffer(), np.int16).reshape(3, -1).astype(np.int64)
+            rows = np.frombuffer(record["rows"].as_buffer(), np.int64)
+            log = np.concatenate([network.log_probabilities(*windows[:, k : k + STEP_WINDOWS]) for k in range(0, len(rows), STEP_WINDOWS)])
+            units = np.rint((log + share) / UNIT).astype(np.int64)
+            first = np.flatnonzero(np.diff(rows, prepend=-1))
+            yield pa.record_batch([pa.array(rows[first]), pa.array(np.add.reduceat(units, first))], ["row", "units"])
+
+    windows = _block_windows(numbered, shared, row).withColumn("n", F.lit(None).cast("long"))
+    layers = blocks.select("block", F.col("layers").alias("windows"), F.lit(None).cast("binary").alias("rows"), "n")
+    dealt = layers.unionByName(windows).repartition("block").sortWithinPartitions("block", F.col("n").desc_nulls_last())
+    return dealt.mapInArrow(score, "row long, units long").groupBy("row").agg(F.sum("units").alias("units"))
+
+
 def score_documents(docs: DataFrame, text_col: str = "text", steps: int = 150) -> DataFrame:
     """Add ``n_words``, ``log_likelihood`` (sum over all words) and ``mean_log_likelihood``.
 
-    The network is trained on all of ``docs``.  Null and empty texts have no words, a sum of 0 and a null mean.  Columns
-    that have the name of a result are replaced.
+    The model is trained on all of ``docs``.  Null and empty texts have no words, a sum of 0 and a null mean.  Repeated
+    rows are scored like any other.  Columns that have the name of a result are replaced.
     """
-    texts = docs.select(F.col(text_col).alias("text"))
-    # A word has two bytes at least, with the space behind it.
-    most = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 2
-    bits = max(BUCKET_BITS, (16 * vocabulary_size(most)).bit_length())
-    frequency = _count(texts, 1 << bits, lambda text: _buckets(text, bits))
-    classes = word_classes(frequency)
-    network = train(texts, classes, np.bincount(classes, frequency), bits, steps)
+    row, units = free_name(docs, "_row"), free_name(docs, "_units")
+    # Written once, as the numbers of the rows must be the same each time the texts are read.
+    numbered = write_version(docs.withColumn(row, F.monotonically_increasing_id()), "numbered_documents")
+    texts = numbered.select(F.col(text_col).alias("text"))
+    vocabulary = read_vocabulary(texts)
+    network = train(texts, vocabulary, steps)
     network.moments = []
-    shared = docs.sparkSession.sparkContext.broadcast((classes, network, log_shares(frequency, classes)))
+    context = docs.sparkSession.sparkContext
+    shared, first_network = context.broadcast(vocabulary), context.broadcast(network)
+    embeddings = (network.weights[0], network.weights[1])
+    blocks = train_blocks(texts, shared, embeddings)
+    rest = _score_blocks(numbered.select(F.col(text_col).alias("text"), F.col(row).alias("row")), "row", shared, embeddings, blocks)
 
     @arrow_udf(returnType="n_words long, log_likelihood double")
     def scored(text: pa.Array) -> pa.Array:
-        classes, network, share = shared.value
         n, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
-        for bucket, w in _buckets(text, bits):
-            own, log = classes[bucket], share[bucket]
+        for word, w in _hashes(text):
+            own, log = shared.value.classes(word), np.zeros(len(word))
             left, right = _neighbours(own, w)
             for k in range(0, len(own), STEP_WINDOWS):
                 some = slice(k, k + STEP_WINDOWS)
-                log[some] += network.log_probabilities(left[some], right[some], own[some])
-            before = np.concatenate([[0.0], np.cumsum(log, dtype=np.float64)])
+                log[some] = first_network.value.log_probabilities(left[some], right[some], own[some])
+            before = np.concatenate([[0.0], np.cumsum(log)])
             n.append(w.per_text)
             sums.append(np.diff(before[w.first]))
         return pa.StructArray.from_arrays([pa.array(np.concatenate(n)), pa.array(np.concatenate(sums))], ["n_words", "log_likelihood"])
 
-    return with_fields(docs, scored(F.col(text_col)), ["n_words", "log_likelihood"], drop=["mean_log_likelihood"]).withColumn(
-        "mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))
+    return (
+        with_fields(numbered, scored(F.col(text_col)), ["n_words", "log_likelihood"], drop=["mean_log_likelihood"])
+        .join(rest.toDF(row, units), row, "left")
+        .withColumn("log_likelihood", F.col("log_likelihood") + F.coalesce(F.col(units) * UNIT, F.lit(0.0)))
+        .withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
+        .drop(row, units)
     )

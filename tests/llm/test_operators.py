@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from sentinela.llm import decontaminate
 from sentinela.llm.html_text import extract_main_text, main_text
-from sentinela.llm.language_model import BUCKET_BITS, WindowNetwork, log_shares, score_documents, word_classes
+from sentinela.llm.language_model import FREQUENT, SHARED, Vocabulary, WindowNetwork, read_vocabulary, score_documents
 from sentinela.llm.mixing import count_words, mix_sources, source_targets, take
 from sentinela.llm.quality_classifier import score_quality
 from sentinela.llm.quality_rules import with_quality_rules
@@ -216,19 +216,33 @@ def test_quality_scores_tell_held_out_junk(spark):
 def test_language_model_prefers_word_order(spark):
     real = [" ".join(["the", "cat", "sat", "on", "a", "mat"] * 20)] * 50
     mixed = " ".join(np.random.default_rng(1).permutation(real[0].split()))
-    docs = spark.createDataFrame([(t,) for t in [*real, mixed, "", None]], "text string")
-    rows = score_documents(docs).collect()
+    docs = spark.createDataFrame(list(enumerate([*real, mixed, "", None])), "k long, text string")
+    rows = score_documents(docs).orderBy("k").collect()
     assert rows[0].mean_log_likelihood > -0.2 > -1 > rows[50].mean_log_likelihood
     assert [(r.n_words, r.log_likelihood, r.mean_log_likelihood) for r in rows[51:]] == [(0, 0.0, None)] * 2
 
 
 def test_language_model_charges_rare_words_more(spark):
-    counts = np.zeros(1 << BUCKET_BITS, np.int64)
-    counts[:200] = np.arange(1000, 800, -1)
-    classes = word_classes(counts)
-    share = log_shares(counts, classes)
-    assert np.allclose(np.bincount(classes, np.exp(share))[1:], 1)
-    assert share[0] == 0 > share[150] > share[60_000]
+    """Far more words than have a class of their own: those of shared classes are told apart in their blocks."""
+    rng = np.random.default_rng(3)
+    common = [f"c{k}" for k in range(FREQUENT)]
+    often, seldom = [f"o{k}" for k in range(300)], [f"s{k}" for k in range(3000)]
+    texts = [" ".join(rng.permutation(common * 40 + often * 20 + seldom)) for _ in range(2)]
+    alone = [*common, *often, *seldom]
+    docs = spark.createDataFrame(list(enumerate([*texts, *alone])), "k long, text string")
+    rows = score_documents(docs).orderBy("k").collect()
+    assert [r.n_words for r in rows] == [len(t.split()) for t in texts] + [1] * len(alone)
+    log = np.array([r.log_likelihood for r in rows[2:]])
+    assert np.exp(log).sum() == pytest.approx(1, abs=0.03)  # a few words share a place in their block
+    assert log[FREQUENT:][: len(often)].mean() > log[FREQUENT + len(often) :].mean() + 1
+
+
+def test_vocabulary_counts_every_word_once(spark):
+    texts = [prose(1, 3000), " ".join(f"w{k} w{k % 7}" for k in range(9000)), None, ""]
+    vocabulary = read_vocabulary(spark.createDataFrame([(t,) for t in texts], "text string"))
+    n = Counter(w.lower() for t in texts for w in words(t))
+    assert vocabulary.class_counts.sum() == n.total() and vocabulary.class_counts.min() >= 0
+    assert sorted(vocabulary.class_counts)[-20:] == sorted([*n.values(), *vocabulary.class_counts[1 + FREQUENT :]])[-20:]
 
 
 def test_main_text(spark):
@@ -303,8 +317,10 @@ def test_main_text_of_no_pages(spark):
 
 
 def test_language_model_tells_equally_frequent_words_apart():
-    counts = np.full(1 << BUCKET_BITS, 10)
-    assert len(set(word_classes(counts * 1000))) > 10 * len(set(word_classes(counts))) > 2000
+    hashes = np.random.default_rng(5).integers(0, 1 << 63, 100_000, dtype=np.uint64) * np.uint64(2)
+    hashes += np.arange(len(hashes), dtype=np.uint64) % np.uint64(2)
+    blocks = lambda n: len(set(Vocabulary.of(hashes[:0], np.zeros(0, np.int64), np.full(SHARED, n)).block(hashes)))
+    assert blocks(10**8) > 10 * blocks(10**6) > 500
     own = np.tile(np.arange(1, 301), 20)
     network = WindowNetwork(np.bincount(own))
     for _ in range(150):

@@ -71,7 +71,7 @@ def test_network_gives_probabilities_and_their_gradients():
 
 def test_language_model_takes_long_and_repeated_rows(spark):
     long = made_up(1, 300_000, False)
-    rows = score_documents(spark.createDataFrame([(1, long), (1, long), (None, "the river")], SCHEMA)).collect()
+    rows = score_documents(spark.createDataFrame([(1, long), (1, long), (None, "the river")], SCHEMA)).orderBy(F.desc("n_words")).collect()
     assert rows[0] == rows[1] and rows[0].n_words == len(long.split()) and rows[0].log_likelihood < 0
 
 
