@@ -118,8 +118,13 @@ def read_vocabulary(texts: DataFrame) -> Vocabulary:
     return Vocabulary.of(top["word"].to_numpy().view(np.uint64), top["n"].to_numpy(), shared)
 
 
+def _order(classes: np.ndarray) -> np.ndarray:
+    """A stable order of small numbers, which NumPy finds in linear time if they have 16 bits."""
+    return np.argsort(classes.astype(np.uint16), kind="stable")
+
+
 def _sum_rows(rows: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
-    out, order = np.zeros((size, rows.shape[1]), np.float32), np.argsort(at, kind="stable")
+    out, order = np.zeros((size, rows.shape[1]), np.float32), _order(at)
     at = at[order]
     first = np.flatnonzero(np.diff(at, prepend=-1))
     out[at[first]] = np.add.reduceat(rows[order], first)
@@ -158,22 +163,24 @@ class WindowNetwork:
     def log_probabilities(self, left: np.ndarray, right: np.ndarray, own: np.ndarray, gradients: list | None = None) -> np.ndarray:
         """Of each word's class between its neighbours.  ``gradients`` receives those of the mean negative log-likelihood."""
         lefts, rights, to_group, group_bias, to_class, class_bias = *(self.embeddings or ()), *self.weights
-        order = np.argsort(own // self.width, kind="stable")
+        order = _order(own // self.width)
         left, right, own = left[order], right[order], own[order]
         group, n = own // self.width, np.arange(len(own))
         hidden = np.tanh(lefts[left] + rights[right])
 
-        def softmax(logits: np.ndarray, true: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def softmax(logits: np.ndarray, bias: np.ndarray, true: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             """Log-probability of the true column, and the error of each."""
-            logits -= logits.max(1, keepdims=True)
+            logits += bias
+            if logits.max() > 80 or logits.min() < -80:  # else no exponential leaves the range of its type
+                logits -= logits.max(1, keepdims=True)
             picked, at = logits[n[: len(true)], true], np.exp(logits, out=logits)
-            total = at.sum(1, keepdims=True)
+            total = at @ np.ones((at.shape[1], 1), at.dtype)
             if gradients is not None:
                 at /= total * len(own)
                 at[n[: len(true)], true] -= 1 / len(own)
             return picked - np.log(total[:, 0]), at
 
-        log, error = softmax(hidden @ to_group + group_bias, group)
+        log, error = softmax(hidden @ to_group, group_bias, group)
         if gradients is not None:
             of_class, of_bias = np.zeros_like(to_class), np.zeros_like(class_bias)
             of_group = [hidden.T @ error, error.sum(0)]
@@ -181,7 +188,7 @@ class WindowNetwork:
         edges = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
         for a, b in zip(edges[:-1], edges[1:]):
             g = group[a]
-            more, error = softmax(hidden[a:b] @ to_class[g] + class_bias[g], own[a:b] % self.width)
+            more, error = softmax(hidden[a:b] @ to_class[g], class_bias[g], own[a:b] % self.width)
             log[a:b] += more
             if gradients is not None:
                 if inner is not None:
