@@ -15,14 +15,14 @@ from __future__ import annotations
 import json
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +53,11 @@ class WindowModel:
         return F.array(*preds)
 
 
+def _matrix(rows: pa.Array) -> np.ndarray:
+    """Arrays of equal length as the rows of a matrix."""
+    return rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
+
+
 def flat(x: Column) -> Column:
     """Flatten an array of feature rows into one input array."""
     return F.flatten(x)
@@ -109,6 +114,71 @@ def _solve(a: np.ndarray, b: np.ndarray, tolerance: float = 1e-10) -> np.ndarray
     return x
 
 
+@dataclass
+class Moments:
+    """Number of rows, their mean, and sums of products of their distances from it: all columns with those of ``part``."""
+
+    n: int
+    mean: np.ndarray
+    products: np.ndarray
+    part: slice = slice(None)
+
+    def add(self, other: Moments) -> None:
+        apart, n = other.mean - self.mean, self.n + other.n
+        self.products = self.products + other.products + np.outer(apart[self.part], apart) * (self.n * other.n / n)
+        self.mean, self.n = self.mean + apart * (other.n / n), n
+
+
+#: Columns whose products are summed together across tasks.
+PART = 64
+
+
+def moments(rows: DataFrame) -> Moments | None:
+    """Moments of all columns of ``x`` and ``y``, two arrays of fixed length; None without rows.
+
+    Each task reads its rows once.  Tasks then add up a part of the columns each, and the driver receives one matrix.
+    """
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if batch.num_rows:
+                z = np.hstack([_matrix(batch["x"]), _matrix(batch["y"])])
+                mean = z.mean(0)
+                z -= mean
+                own = Moments(len(z), mean, z.T @ z)
+                if total:
+                    total.add(own)
+                else:
+                    total = own
+        if total:
+            for k in range(0, len(total.mean), PART):
+                yield record(k, Moments(total.n, total.mean, total.products[k : k + PART]))
+
+    def record(k: int, m: Moments) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([k]), pa.array([m.n]), pa.array([m.mean.tobytes()]), pa.array([m.products.tobytes()])], ["part", "n", "mean", "products"])
+
+    def read(k: int, n: int, mean: bytes, products: bytes) -> Moments:
+        mean = np.frombuffer(mean)
+        return Moments(n, mean, np.frombuffer(products).reshape(-1, len(mean)), slice(k, k + PART))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, Moments] = {}
+        for batch in batches:
+            for values in zip(*(c.to_pylist() for c in batch.columns)):
+                if values[0] in totals:
+                    totals[values[0]].add(read(*values))
+                else:
+                    totals[values[0]] = read(*values)
+        for k, m in totals.items():
+            yield record(k, m)
+
+    kind = "part long, n long, mean binary, products binary"
+    parts = rows.select("x", "y").mapInArrow(gather, kind).repartition("part").mapInArrow(add, kind).toArrow().sort_by("part")
+    found = [read(*values) for values in zip(*(c.to_pylist() for c in parts.columns))]
+    return Moments(found[0].n, found[0].mean, np.concatenate([m.products for m in found])) if found else None
+
+
 def fit_multi_output(
     train: DataFrame,
     x: Column,
@@ -121,27 +191,21 @@ def fit_multi_output(
 ) -> WindowModel:
     """Ridge regression of all ``horizon`` targets at once.
 
-    The first and second moments of [x, y] come from MLlib's distributed
-    summarizer and correlation (tree aggregations over the executors); the
-    driver receives a (d+h)² matrix, bounded by the feature count, and solves
-    (Σxx + λI) β = Σxy.  One set of passes serves every horizon step.
+    The moments of [x, y] are summed by the executors in one pass over the
+    samples; the driver receives a (d+h)² matrix, bounded by the feature count,
+    and solves (Σxx + λI) β = Σxy.  One pass serves every horizon step.
     """
-    data = train.select(array_to_vector(F.concat(x, y)).alias("z")).persist(StorageLevel.MEMORY_AND_DISK)
-    summary = data.select(Summarizer.metrics("mean", "variance", "count").summary(F.col("z")).alias("s")).first().s
-    n = int(summary["count"])
-    mean = summary["mean"].toArray()
-    d = len(mean) - horizon
-    if n < 2:
-        data.unpersist()
-        return WindowModel(name, lookback, horizon, list(features), [float(v) for v in mean[d:]],
+    m = moments(train.select(x.alias("x"), y.alias("y")))
+    if m is None:
+        raise ValueError("no samples to train on")
+    d = len(m.mean) - horizon
+    if m.n < 2:
+        return WindowModel(name, lookback, horizon, list(features), [float(v) for v in m.mean[d:]],
                            [[0.0] * d for _ in range(horizon)], {"reg_param": reg_param, "solver": "moments"})
-    sd = np.sqrt(summary["variance"].toArray() * (n - 1) / n)
-    corr = np.nan_to_num(Correlation.corr(data, "z").first()[0].toArray())
-    data.unpersist()
-    cov = corr * np.outer(sd, sd)
-    sxx, sxy = cov[:d, :d], cov[:d, d:]
-    beta = _solve(sxx + reg_param * np.eye(d), sxy)
-    intercepts = mean[d:] - mean[:d] @ beta
+    cov = m.products / m.n
+    beta = _solve(cov[:d, :d] + reg_param * np.eye(d), cov[:d, d:])
+    # Not a matrix product, for the reason that _solve gives.
+    intercepts = m.mean[d:] - np.einsum("i,ih->h", m.mean[:d], beta)
     return WindowModel(name, lookback, horizon, list(features), [float(b) for b in intercepts],
                        [[float(v) for v in beta[:, h]] for h in range(horizon)],
                        {"reg_param": reg_param, "solver": "moments"})

@@ -120,10 +120,13 @@ def _model_table(joined: DataFrame, origin: dt.date | None) -> DataFrame:
     return weekly_features(filled, origin).dropna()
 
 
-def _train_multi_horizon(spark: SparkSession, data_dir: str, lookback: int, horizon: int) -> tuple[DataFrame, WindowModel, dict, str]:
-    """Fit and save the model; returns its samples, the model, its scalers and the folder of its bundle."""
+def _train_multi_horizon(spark: SparkSession, data_dir: str, lookback: int, horizon: int) -> tuple[DataFrame, DataFrame, WindowModel, dict, str]:
+    """Fit and save the model; returns its samples, the cached table they are cut from, the model, its scalers and the
+    folder of its bundle.
+
+    Samples repeat each row of the table up to ``lookback`` times, so they are cut anew for each pass and never kept."""
     origin = earliest_date(read_table(spark, data_dir, "weekly_cases"))
-    table = _model_table(cases_with_weather(spark, data_dir), origin)
+    cached = table = _model_table(cases_with_weather(spark, data_dir), origin).persist(StorageLevel.MEMORY_AND_DISK)
     inputs = model_inputs(table)
     # Chronological cut at the 80th percentile date: scalers and fits see only
     # rows before it, and no training target reaches past it.
@@ -136,7 +139,7 @@ def _train_multi_horizon(spark: SparkSession, data_dir: str, lookback: int, hori
     s = s.withColumn(
         "split",
         F.when(F.col("end_date") <= F.lit(cutoff), "train").when(F.col("start_date") > F.lit(cutoff), "validation"),
-    ).filter(F.col("split").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    ).filter(F.col("split").isNotNull())
     # 24 x 42 standardized inputs: a unit ridge penalty keeps the fit stable
     # when samples are few relative to inputs.
     model = fit_multi_output(
@@ -147,7 +150,7 @@ def _train_multi_horizon(spark: SparkSession, data_dir: str, lookback: int, hori
         [(c, float(m), float(sd)) for c, (m, sd) in stats.items()], "feature string, mean double, sd double"
     )
     extra = {"target": "cases", "cutoff": cutoff, "seasonal_origin": origin}
-    return s, model, stats, save_bundle(spark, model, scalers, extra)
+    return s, cached, model, stats, save_bundle(spark, model, scalers, extra)
 
 
 def _unscale(c: Column, stats: tuple[float, float]) -> Column:
@@ -158,7 +161,7 @@ def _unscale(c: Column, stats: tuple[float, float]) -> Column:
 def multi_horizon_model_training(spark: SparkSession, data_dir: str, lookback: int = 24, horizon: int = 12) -> DataFrame:
     """One pooled model: 24 weeks of 42 standardized features to the next 12
     weekly counts.  Saves the bundle and returns validation error by step."""
-    s, model, stats, path = _train_multi_horizon(spark, data_dir, lookback, horizon)
+    s, table, model, stats, path = _train_multi_horizon(spark, data_dir, lookback, horizon)
     scored = s.withColumn("p", _unscale(model.predict_column(flat(F.col("x"))), stats["target"])).withColumn(
         "ya", _unscale(F.col("y"), stats["target"])
     )
@@ -166,7 +169,7 @@ def multi_horizon_model_training(spark: SparkSession, data_dir: str, lookback: i
     out = metrics(pairs, ["split", "step"]).withColumn("bundle", F.lit(path)).select(
         "split", F.col("step").cast("int").alias("step"), "n", "mae", "rmse", "smape", "bundle"
     )
-    return _reported(out, "multi_horizon_metrics", s)
+    return _reported(out, "multi_horizon_metrics", table)
 
 
 def latest_window_scoring(
@@ -177,8 +180,8 @@ def latest_window_scoring(
     bundle): one row per (city, step) with the forecast date; counts are never
     below 0.  Without ``bundle`` the model is trained and saved first."""
     if bundle is None:
-        s, _, _, bundle = _train_multi_horizon(spark, data_dir, lookback, horizon)
-        s.unpersist()
+        _, table, _, _, bundle = _train_multi_horizon(spark, data_dir, lookback, horizon)
+        table.unpersist()
     model = load_bundle(spark, bundle)
     stats = {r.feature: (r.mean, r.sd) for r in spark.read.parquet(f"{bundle}/scalers").collect()}
     # The season is counted from where it was in training, whatever the table holds now.

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from sentinela.models.linear import fit_multi_output, fit_window_model
+from sentinela.models.linear import fit_multi_output, fit_window_model, moments
 
 
 def synthetic(spark, n=400, d=5, h=3, seed=7):
@@ -24,6 +24,25 @@ def test_multi_output_matches_numpy_least_squares(spark):
     assert np.allclose(m.intercepts, sol[-1], atol=1e-6)
 
 
+def test_moments_are_read_once_and_keep_their_precision(spark):
+    """Columns far from zero, over more tasks than rows of some, against NumPy; the samples are neither kept nor read again."""
+    rng = np.random.default_rng(3)
+    z = rng.normal(size=(500, 70)) + np.where(np.arange(70) % 2, 1e6, 0)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([(r[:67].tolist(), r[67:].tolist()) for r in z], "x array<double>, y array<double>").repartition(7)
+    m = moments(rows.mapInArrow(counted, rows.schema))
+    assert (m.n, reads.value) == (500, 500)
+    assert np.allclose(m.mean, z.mean(0)) and np.allclose(m.products / 500, np.cov(z.T, bias=True), atol=1e-6)
+    fit_multi_output(rows.mapInArrow(counted, rows.schema), F.col("x"), F.col("y"), 3, "t", 1, ["a"])
+    assert reads.value == 1000
+
+
 def test_step_models_and_scoring_expression(spark):
     df, x, y, w = synthetic(spark, h=2)
     m = fit_window_model(df, F.col("x"), F.col("y"), 2, "t", 1, ["a"], reg_param=0.0)
