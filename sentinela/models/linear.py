@@ -4,7 +4,7 @@ The model maps a window of feature rows (flattened) to one or more future
 values, with one regularized linear regression per horizon step.  Fitting is
 MLlib's distributed least squares (a tree aggregation of the normal equations),
 so the data never leaves the executors; the driver only receives coefficients.
-Scoring applies the coefficients as a JVM column expression.
+Scoring multiplies batches of windows by the coefficients.
 
 The learner is linear; a recurrent learner can replace it behind the same
 sample building, scaling, splits, bundle layout and scoring interface.
@@ -25,6 +25,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from sentinela.operators.forecast import error_metrics
 from sentinela.storage import new_version_path
@@ -44,13 +45,16 @@ class WindowModel:
     params: dict = field(default_factory=dict)
 
     def predict_column(self, x: Column) -> Column:
-        """array<double> of the ``horizon`` predictions for a flat input array ``x``."""
-        preds = []
-        for b, w in zip(self.intercepts, self.coefficients):
-            coef = F.array(*[F.lit(float(v)) for v in w])
-            dot = F.aggregate(F.zip_with(x, coef, lambda a, c: a * c), F.lit(0.0), lambda acc, v: acc + v)
-            preds.append(F.lit(float(b)) + dot)
-        return F.array(*preds)
+        """array<double> of the ``horizon`` predictions for a flat input array ``x`` without nulls."""
+        weights, intercepts = np.array(self.coefficients).T, np.array(self.intercepts)
+
+        @arrow_udf(returnType="array<double>")
+        def predict(x: pa.Array) -> pa.Array:
+            predictions = _matrix(x) @ weights + intercepts if len(x) else np.zeros((0, len(intercepts)))
+            ends = np.arange(len(x) + 1, dtype=np.int32) * len(intercepts)
+            return pa.ListArray.from_arrays(pa.array(ends), pa.array(predictions.ravel()))
+
+        return predict(x)
 
 
 def _matrix(rows: pa.Array) -> np.ndarray:

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from sentinela.models.linear import fit_multi_output, fit_window_model, moments
+from sentinela.models.linear import WindowModel, fit_multi_output, fit_window_model, moments
 
 
 def synthetic(spark, n=400, d=5, h=3, seed=7):
@@ -43,6 +43,16 @@ def test_moments_are_read_once_and_keep_their_precision(spark):
     assert reads.value == 1000
 
 
+def test_predictions_of_wide_windows_are_one_product(spark):
+    """A thousand inputs and twelve steps: the plan holds no literal for each coefficient."""
+    rng = np.random.default_rng(4)
+    w, x = rng.normal(size=(12, 1000)), rng.normal(size=(30, 1000))
+    model = WindowModel("t", 1, 12, ["a"], [float(k) for k in range(12)], w.tolist())
+    got = spark.createDataFrame([(k, r.tolist()) for k, r in enumerate(x)], "k int, x array<double>").select("k", model.predict_column(F.col("x")).alias("p"))
+    assert len(got._jdf.queryExecution().optimizedPlan().toString()) < 10_000
+    assert np.allclose([r.p for r in got.orderBy("k").collect()], x @ w.T + np.arange(12))
+
+
 def test_step_models_and_scoring_expression(spark):
     df, x, y, w = synthetic(spark, h=2)
     m = fit_window_model(df, F.col("x"), F.col("y"), 2, "t", 1, ["a"], reg_param=0.0)
