@@ -9,14 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel, inheritable_thread_target
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sentinela.models.boosted import bin_edges, boosted_tree_errors
 from sentinela.models.linear import (
     WindowModel,
     bundle_metadata,
@@ -51,13 +49,14 @@ def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     return wc.select("city_id", "date", series_value(null_as_zero=True).cast("double").alias("value"))
 
 
-def _tail_split(df: DataFrame, date_col: str, share: float = 0.2) -> DataFrame:
-    """Per city, the last ceil(share·n) rows are 'validation', the rest 'train'."""
+def _tail_split(df: DataFrame, date_col: str, lookback: int, share: float = 0.2) -> DataFrame:
+    """Per city, the ``position`` of each row and the number of ``rows``.  Of those with ``lookback`` rows before them, the
+    last ceil(share·n) are 'validation', the rest 'train'."""
     n = F.count("*").over(Window.partitionBy(*KEY))
     pos = F.row_number().over(Window.partitionBy(*KEY).orderBy(date_col))
-    return df.withColumn(
-        "split", F.when(pos > n - F.ceil(F.lit(share) * n), "validation").otherwise("train")
-    )
+    held_out = F.col("position") > F.col("rows") - F.ceil(F.lit(share) * (F.col("rows") - lookback))
+    split = F.when(F.col("position") > lookback, F.when(held_out, "validation").otherwise("train"))
+    return df.withColumns({"rows": n, "position": pos}).withColumn("split", split)
 
 
 def _reported(result: DataFrame, table: str, *cached: DataFrame) -> DataFrame:
@@ -214,61 +213,41 @@ def latest_window_scoring(
 # --- tuned model search --------------------------------------------------------------
 
 
-def _tuned_samples(spark: SparkSession, data_dir: str, max_lookback: int) -> DataFrame:
+def _tuned_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     wc = read_table(spark, data_dir, "weekly_cases").select("city_id", "date", F.col("cases").cast("double"))
     ww = read_table(spark, data_dir, "weekly_weather")
     rows = wc.filter(F.col("cases").isNotNull()).join(ww, ["city_id", "date"], "left")
-    rows = fill_gaps(rows, KEY, ["temp", "prec", "umid"])
-    w = Window.partitionBy(*KEY).orderBy("date")
-    row = F.array("cases", "temp", "prec", "umid")
-    x = F.collect_list(row).over(w.rowsBetween(-max_lookback, -1))
-    return rows.select(*KEY, "date", x.alias("x"), F.col("cases").alias("y")).filter(F.size("x") == max_lookback)
-
-
-def boosted_tree_error(train: DataFrame, validation: DataFrame, x: Column, trial: dict, n_trees: int, seed: int) -> float | None:
-    """Mean absolute validation error of boosted trees with the parameters of ``trial``."""
-    rows = lambda df: df.select(array_to_vector(x).alias("features"), F.col("y").alias("label"))
-    trees = GBTRegressor(
-        maxIter=n_trees, maxDepth=trial["max_depth"], subsamplingRate=trial["row_share"], stepSize=trial["learning_rate"],
-        seed=seed,
-    ).fit(rows(train))
-    return trees.transform(rows(validation)).agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0]
+    return fill_gaps(rows, KEY, WEATHER).withColumn("y", F.col("cases"))
 
 
 def hyperparameter_search(
-    spark: SparkSession, data_dir: str, n_trials: int = 25, seed: int = 42, n_trees: int = 10, at_once: int = 4
+    spark: SparkSession, data_dir: str, n_trials: int = 25, seed: int = 42, n_trees: int = 10
 ) -> DataFrame:
     """Seeded search for the boosted trees with the least validation error (weeks of cases and weather in, next week's
     cases out) over lookback, depth, row share and learning rate.
 
     A trial uses only cities with more than lookback + 16 rows and is pruned when fewer than 64 training or 32
-    validation samples remain, or when its error is not finite.  ``at_once`` trials run side by side.  Returns every
-    trial; ``is_best`` marks the kept one.
+    validation samples remain, or when its error is not finite.  All trials are fitted together.  Returns every trial;
+    ``is_best`` marks the kept one.
     """
     max_lb = 24
-    base = _tail_split(_tuned_samples(spark, data_dir, max_lb), "date")
-    base = base.withColumn("_rows", F.count("*").over(Window.partitionBy(*KEY)) + max_lb)
-    base = base.persist(StorageLevel.MEMORY_AND_DISK)
+    weeks = _tail_split(_tuned_weeks(spark, data_dir), "date", max_lb).filter(F.col("rows") > max_lb)
+    weeks = weeks.persist(StorageLevel.MEMORY_AND_DISK)
     trials = trial_table(n_trials, seed)
-    lookbacks = sorted({t["lookback"] for t in trials})
     # Samples of each split for every lookback, from one pass.
-    enough = base.agg(*[
-        (F.count_if((F.col("_rows") > lb + 16) & (F.col("split") == split)) >= least).alias(f"{split}_{lb}")
-        for lb in lookbacks for split, least in (("train", 64), ("validation", 32))
+    enough = weeks.agg(F.count("*").alias("n"), *[
+        (F.count_if((F.col("rows") > lb + 16) & (F.col("split") == split)) >= least).alias(f"{split}_{lb}")
+        for lb in sorted({t["lookback"] for t in trials}) for split, least in (("train", 64), ("validation", 32))
     ]).first()
-
-    def run(t: dict) -> float | None:
-        lb = t["lookback"]
-        if not (enough[f"train_{lb}"] and enough[f"validation_{lb}"]):
-            return None
-        usable = base.filter(F.col("_rows") > lb + 16)
-        train, validation = (usable.filter(F.col("split") == split) for split in ("train", "validation"))
-        mae = boosted_tree_error(train, validation, flat(F.slice("x", max_lb - lb + 1, lb)), t, n_trees, seed)
-        return mae if mae is not None and math.isfinite(mae) else None
-
-    with ThreadPoolExecutor(at_once) as pool:
-        errors = list(pool.map(inheritable_thread_target(spark)(run), trials))
-    base.unpersist()
+    fitted = [t for t in trials if enough[f"train_{t['lookback']}"] and enough[f"validation_{t['lookback']}"]]
+    errors: list[float | None] = [None] * n_trials
+    if fitted:
+        measures = ["cases", *WEATHER]
+        seen = weeks.filter(F.col("split").isNull() | (F.col("split") == "train"))
+        edges = seen.agg(*bin_edges(measures)).first().asDict()
+        for t, mae in zip(fitted, boosted_tree_errors(weeks, KEY, edges, max_lb, fitted, n_trees, seed, enough["n"])):
+            errors[t["trial"]] = mae if math.isfinite(mae) else None
+    weeks.unpersist()
     best = min((e for e in errors if e is not None), default=None)
     kept = errors.index(best) if best is not None else None
     rows = [

@@ -54,6 +54,19 @@ def test_search_keeps_the_best_trial(spark, weekly):
     assert len(trials) == 3 and len(best) == 1 and best[0].val_mae == min(t.val_mae for t in trials if t.val_mae is not None)
 
 
+def test_search_reads_the_samples_once_for_all_trials(spark, weekly):
+    """More trials of the same greatest depth take no more passes, and a rerun finds the same errors."""
+
+    def search(n_trials):
+        spark.sparkContext.setJobGroup(group := f"search {n_trials}", "")
+        errors = [t.val_mae for t in models.hyperparameter_search(spark, weekly, n_trials=n_trials, n_trees=1).orderBy("trial").collect()]
+        return errors, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    (few, jobs), (many, more_jobs) = search(3), search(12)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert many[:3] == pytest.approx(few) and more_jobs < jobs + 5
+
+
 @pytest.fixture(scope="module")
 def stations(spark, tmp_path_factory):
     """Two cities with a reading of every measure each Wednesday for 60 weeks, and a case in every second week."""

@@ -1,8 +1,12 @@
 """Model fits recover known linear relations and reproduce NumPy least squares."""
 
 import numpy as np
+import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
+from sentinela.models.boosted import bin_edges, boosted_tree_errors
 from sentinela.models.linear import WindowModel, fit_multi_output, fit_window_model, moments
 
 
@@ -72,3 +76,27 @@ def test_bundle_round_trip(spark):
     assert (back.name, back.lookback, back.horizon, back.features) == ("roundtrip", 4, 2, ["a", "b"])
     assert np.allclose(back.intercepts, m.intercepts) and np.allclose(back.coefficients, m.coefficients)
     assert spark.read.parquet(f"{path}/scalers").count() == 1
+
+
+def test_boosted_trees_of_all_trials_are_those_of_mllib(spark):
+    """Series of two measures with few values, so that bins are the values themselves; one is too short for the longer window."""
+    rng = np.random.default_rng(5)
+    weeks, windows = [], {6: [], 3: []}
+    for city, rows in [(1, 300), (2, 21), (3, 400), (None, 90)]:
+        a, b = rng.integers(0, 6, rows), rng.integers(0, 9, rows)
+        y = np.concatenate([np.zeros(6), [3.0 * a[k - 1] * (b[k - 2] > 4) + b[k - 6] for k in range(6, rows)]]) + rng.normal(size=rows)
+        for k in range(rows):
+            split = None if k < 6 else "train" if k < 0.8 * rows else "validation"
+            weeks.append((city, k + 1, rows, split, float(y[k]), float(a[k]), float(b[k])))
+            for lookback, found in windows.items():
+                if k >= 6 and rows > lookback + 16:
+                    found.append((split, np.stack([a, b], 1)[k - lookback : k].ravel().astype(float).tolist(), float(y[k])))
+    table = spark.createDataFrame(weeks, "city_id long, position int, rows long, split string, y double, a double, b double").repartition(5)
+    trials = [{"trial": k, "lookback": n, "max_depth": d, "row_share": 1.0, "learning_rate": r} for k, (n, d, r) in enumerate([(6, 3, 0.1), (3, 2, 0.4)])]
+    edges = table.agg(*bin_edges(["a", "b"])).first().asDict()
+    got = boosted_tree_errors(table, ["city_id"], edges, 6, trials, 4, 1, len(weeks))
+    for t, mae in zip(trials, got):
+        samples = spark.createDataFrame(windows[t["lookback"]], "split string, x array<double>, label double").select("split", array_to_vector("x").alias("features"), "label")
+        trees = GBTRegressor(maxIter=4, maxDepth=t["max_depth"], stepSize=t["learning_rate"]).fit(samples.filter("split = 'train'"))
+        expected = trees.transform(samples.filter("split = 'validation'")).agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0]
+        assert mae == pytest.approx(expected, rel=1e-5)
